@@ -26,9 +26,35 @@ def union_live_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
     return live.unionByName(archive.select(*[F.col(f"`{c}`") for c in live.columns]))
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    The answer is remembered per logical plan for the life of the process, so
+    a dimension used by several reports of one run is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
+def run_concurrently(fn, items, max_workers: int = 8) -> list:
+    """Apply ``fn`` to independent ``items`` from several driver threads.
+
+    Each call submits its own Spark jobs; running them side by side lets the
+    cluster work on several small tables at once instead of one after another.
+    Results keep the order of ``items``; the first error is raised.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(item) for item in items]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def lookup_join(

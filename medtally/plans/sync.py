@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from medtally import config
 from medtally.functions.dates import as_datetime, as_interval, in_range, trailing_window, ts_lit
 from medtally.functions.values import count_when, empty_to_null
+from medtally.operators.relational import run_concurrently
 from medtally.schemas import SYNC_OUTCOME_SCHEMA
 from medtally.plans.runlog import RunLog
 from medtally.sources.sinks import fanout_write, read_or_empty, replace_partitions
@@ -253,12 +254,11 @@ def catalog_sync(
     as_of = as_datetime(as_of)
     key = window_key(as_of)
     source_columns = {name: len(df.columns) for name, df in sources.items()}
-    outcomes: list[tuple] = []
     target_errors: dict[str, list[str]] = {t: [] for t in targets.names}
-    for entry in catalog_plan(catalog, source_columns):
+
+    def copy(entry: CatalogEntry) -> list[tuple]:
         if entry.status is not None:
-            outcomes += [(t, entry.table_name, entry.status, 0) for t in targets.names]
-            continue
+            return [(t, entry.table_name, entry.status, 0, None) for t in targets.names]
         window = append_by_catalog(recent_rows(sources[entry.table_name], as_of, lookback), entry.columns)
         written = fanout_write(
             window,
@@ -267,12 +267,19 @@ def catalog_sync(
             partition={"sync_window": key},
             skip_empty=True,
         )
-        for w in written:
-            if not w.ok:
-                outcomes.append((w.target, entry.table_name, STATUS_FAILED, 0))
-                target_errors[w.target].append(f"{entry.table_name}: {w.error}")
-            else:
-                outcomes.append((w.target, entry.table_name, STATUS_COPIED if w.rows else STATUS_EMPTY, w.rows))
+        return [
+            (w.target, entry.table_name, STATUS_FAILED, 0, w.error)
+            if not w.ok
+            else (w.target, entry.table_name, STATUS_COPIED if w.rows else STATUS_EMPTY, w.rows, None)
+            for w in written
+        ]
+
+    outcomes = []
+    for result in run_concurrently(copy, catalog_plan(catalog, source_columns)):
+        for target, table, status, rows, error in result:
+            outcomes.append((target, table, status, rows))
+            if error is not None:
+                target_errors[target].append(f"{table}: {error}")
     if log is not None:
         for target, errors in target_errors.items():
             task = f"copy_to_{target}"
@@ -322,17 +329,17 @@ def catalog_sync_backfill(
     Returns the names of the copied tables.
     """
     source_columns = {name: len(df.columns) for name, df in sources.items()}
-    copied = []
-    for entry in catalog_plan(catalog, source_columns):
-        if entry.status is not None:
-            continue
+    entries = [e for e in catalog_plan(catalog, source_columns) if e.status is None]
+
+    def copy(entry: CatalogEntry) -> str:
         shaped = append_by_catalog(sources[entry.table_name], entry.columns)
         tagged = backfill_windows(shaped, start, end, lookback)
         staged = parquet_stage_write(tagged, f"{staging_root}/{entry.table_name}")
         for path in targets.paths(entry.table_name).values():
             replace_partitions(staged, path, ["sync_window"])
-        copied.append(entry.table_name)
-    return copied
+        return entry.table_name
+
+    return run_concurrently(copy, entries)
 
 
 class HighWaterMarks:
@@ -372,29 +379,34 @@ def catalog_sync_incremental(
     """
     run_ts = as_datetime(run_ts)
     source_columns = {name: len(df.columns) for name, df in sources.items()}
-    outcomes = []
     errors: dict[str, list[str]] = {t: [] for t in targets.names}
-    for entry in catalog_plan(catalog, source_columns):
-        if entry.status is not None:
-            continue
+
+    def copy(entry: CatalogEntry) -> list:
         mark = marks.get(entry.table_name)
         if mark is not None and mark >= run_ts:
-            continue
+            return []
         rows = sources[entry.table_name].where(F.col("entry_ts") <= ts_lit(run_ts))
         if mark is not None:
             rows = rows.where(F.col("entry_ts") > ts_lit(mark))
         shaped = append_by_catalog(rows, entry.columns)
         key = window_key(mark) if mark is not None else "start"
         written = fanout_write(
-            shaped, targets.paths(entry.table_name), f"{staging_root}/{entry.table_name}-{window_key(run_ts)}",
+            shaped,
+            targets.paths(entry.table_name),
+            f"{staging_root}/{entry.table_name}-{window_key(run_ts)}",
             partition={"from_mark": key},
         )
         if all(w.ok for w in written):
             marks.commit(entry.table_name, run_ts)
-        for w in written:
-            outcomes.append((w.target, entry.table_name, w.ok, w.rows))
+        return [(w, entry.table_name) for w in written]
+
+    outcomes = []
+    entries = [e for e in catalog_plan(catalog, source_columns) if e.status is None]
+    for written in run_concurrently(copy, entries):
+        for w, table in written:
+            outcomes.append((w.target, table, w.ok, w.rows))
             if not w.ok:
-                errors[w.target].append(f"{entry.table_name}: {w.error}")
+                errors[w.target].append(f"{table}: {w.error}")
     if log is not None:
         for target, errs in errors.items():
             if errs:

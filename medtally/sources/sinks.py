@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from medtally.operators.relational import run_concurrently
 from medtally.sources.staging import parquet_stage_write
 
 
@@ -81,15 +82,17 @@ def fanout_write(
     rows = staged.count()
     if skip_empty and rows == 0:
         return [WriteOutcome(name, True, 0) for name in targets]
-    outcomes = []
-    for name, path in targets.items():
+
+    def write(item: tuple[str, str]) -> WriteOutcome:
+        name, path = item
         try:
             if partition:
                 out = staged.select(*staged.columns, *[F.lit(v).alias(k) for k, v in partition.items()])
                 replace_partitions(out, path, list(partition))
             else:
                 staged.write.mode("append").parquet(path)
-            outcomes.append(WriteOutcome(name, True, rows))
+            return WriteOutcome(name, True, rows)
         except Exception as exc:
-            outcomes.append(WriteOutcome(name, False, 0, f"{type(exc).__name__}: {exc}"))
-    return outcomes
+            return WriteOutcome(name, False, 0, f"{type(exc).__name__}: {exc}")
+
+    return run_concurrently(write, list(targets.items()))

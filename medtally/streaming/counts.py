@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from medtally import config
-from medtally.functions.values import count_when
 from medtally.plans.inpatient import final_summaries
 from medtally.plans.lab import lab_counts
 from medtally.plans.outpatient import visit_counts
@@ -221,20 +220,6 @@ def run_discharge_summaries(spark: SparkSession, tables: SourceTables, out: str,
     return log.summed(spark, SUMMARY_SCHEMA, ["facility_code", "year", "month"])
 
 
-__all__ = [
-    "outpatient_counts",
-    "lab_daily",
-    "admissions",
-    "discharge_summary_events",
-    "summary_deltas",
-    "run_outpatient_counts",
-    "run_lab_counts",
-    "run_admissions",
-    "run_discharge_summaries",
-    "count_when",
-]
-
-
 # Check query: final monthly visit counts of the live table.
 OUTPATIENT_COUNTS_STREAM_SQL = """
 SELECT facility_code, CAST(year(entry_ts) AS INTEGER) AS year, CAST(month(entry_ts) AS INTEGER) AS month,

@@ -10,13 +10,11 @@ rewrites its own partitions, so targets never hold a row twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medtally import config
 from medtally.plans import sync
 from medtally.sources.sinks import replace_partitions
 from medtally.sources.tables import SourceTables
-from medtally.streaming.changelog import run_available
-from pyspark.sql import functions as F
 
 
 class FanoutBatch:
@@ -51,20 +49,27 @@ def run_catalog_sync_stream(
     sources = {n: tables.read(n) for n in names if tables.exists(n)}
     plan = sync.catalog_plan(tables["sync_catalog"], {n: len(df.columns) for n, df in sources.items()})
     targets = sync.SyncTargets(spark, f"{out}/targets")
-    delivered = []
+    queries, delivered = [], []
     for entry in plan:
         if entry.status is not None:
             continue
         stream = sync.append_by_catalog(tables.stream(entry.table_name, max_files_per_trigger), entry.columns)
-        writer = stream.writeStream.foreachBatch(FanoutBatch(targets.paths(entry.table_name)))
-        run_available(writer, f"{out}/checkpoints/{entry.table_name}")
+        queries.append(
+            stream.writeStream.foreachBatch(FanoutBatch(targets.paths(entry.table_name)))
+            .option("checkpointLocation", f"{out}/checkpoints/{entry.table_name}")
+            .trigger(availableNow=True)
+            .start()
+        )
         delivered.append(entry.table_name)
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
     schemas = {n: sources[n].schema for n in delivered}
     return sync.delivered_counts(targets, delivered, schemas, name="rows_delivered")
 
 
-__all__ = ["FanoutBatch", "run_catalog_sync_stream", "config"]
-
 # Check query: every row of each qualifying table reaches both targets once.
 CATALOG_SYNC_STREAM_SQL = (
     "WITH "

@@ -3,7 +3,6 @@
 import tempfile
 from datetime import date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows

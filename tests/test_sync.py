@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from helpers import rows, ts
+from helpers import ts
 from medtally import config
 from medtally.functions.sqltext import render_sql
 from medtally.plans import sync
