@@ -9,18 +9,12 @@ nor double-count rows.
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from medtally import config
-from medtally.plans.inpatient import final_summaries
+from medtally.plans.inpatient import MATCH_KEYS, final_summaries
 from medtally.plans.lab import lab_counts
 from medtally.plans.outpatient import visit_counts
 from medtally.sources.tables import SourceTables
@@ -114,110 +108,70 @@ def run_admissions(spark: SparkSession, tables: SourceTables, out: str, max_file
     return log.latest(spark, ADMISSIONS_SCHEMA, ["facility_code", "year", "month"])
 
 
-_EVENT_SCHEMA = "kind string, facility_code int, admission_no bigint, patient_id bigint, dept_code int, discharge_date string"
-_DELTA_SCHEMA = "facility_code int, year int, month int, discharges long, summarised long"
-_STATE_SCHEMA = "state string"
+def discharge_tuples(stays: DataFrame) -> DataFrame:
+    """Distinct (department, admission, discharge day, facility) of valid discharged stays."""
+    return (
+        stays.where((F.col("is_valid") == config.VALID) & F.col("discharge_ts").isNotNull())
+        .select("dept_code", "admission_no", F.to_date("discharge_ts").alias("discharge_date"), "facility_code")
+        .dropDuplicates(["dept_code", "admission_no", "discharge_date", "facility_code"])
+    )
 
 
-def _match_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (facility, admission): distinct discharge tuples and whether a summary matches.
+def summarised_tuples(stays: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Distinct discharge tuples with a matching final summary, whichever side arrives first.
 
-    The state holds the patients with a final summary for this admission and,
-    per (department, discharge day), the patients seen with it and whether it
-    is already matched.  Output rows are count deltas per discharge month.
+    A stream-stream inner join keeps both sides in state, so a summary entered
+    months after the discharge (or before it) still matches; the
+    de-duplication after it emits each tuple once however many rows match.
     """
-    facility, admission = key
-    saved = json.loads(state.get[0]) if state.exists else {"p": [], "t": {}}
-    summarised_patients = set(saved["p"])
-    tuples = {k: [v[0], set(v[1])] for k, v in saved["t"].items()}
-    deltas: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    stay_rows = []
-    new_patients = set()
-    for pdf in batches:
-        profiles = pdf[pdf["kind"] == "profile"]
-        new_patients.update(int(p) for p in profiles["patient_id"].dropna())
-        stay_rows.append(pdf[pdf["kind"] == "stay"])
-    can_match = admission is not None and not pd.isna(admission)
-    if can_match:
-        for patient in new_patients - summarised_patients:
-            for tkey, entry in tuples.items():
-                if not entry[0] and patient in entry[1]:
-                    entry[0] = True
-                    deltas[tkey.split("|", 1)[1][:7]][1] += 1
-        summarised_patients |= new_patients
-    for pdf in stay_rows:
-        for dept, day, patient in zip(pdf["dept_code"], pdf["discharge_date"], pdf["patient_id"]):
-            tkey = f"{'' if pd.isna(dept) else int(dept)}|{day}"
-            entry = tuples.get(tkey)
-            if entry is None:
-                entry = tuples[tkey] = [False, set()]
-                deltas[day[:7]][0] += 1
-            if not pd.isna(patient):
-                entry[1].add(int(patient))
-            if can_match and not entry[0] and not pd.isna(patient) and int(patient) in summarised_patients:
-                entry[0] = True
-                deltas[day[:7]][1] += 1
-    state.update((json.dumps({"p": sorted(summarised_patients), "t": {k: [v[0], sorted(v[1])] for k, v in tuples.items()}}),))
-    if deltas:
-        yield pd.DataFrame(
-            {
-                "facility_code": [facility] * len(deltas),
-                "year": [int(m[:4]) for m in deltas],
-                "month": [int(m[5:7]) for m in deltas],
-                "discharges": [v[0] for v in deltas.values()],
-                "summarised": [v[1] for v in deltas.values()],
-            }
-        )
-
-
-def discharge_summary_events(stays: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Discharged valid stays and final summaries as one event stream."""
-    stay_events = stays.where((F.col("is_valid") == config.VALID) & F.col("discharge_ts").isNotNull()).select(
-        F.lit("stay").alias("kind"),
-        "facility_code",
-        "admission_no",
-        "patient_id",
-        "dept_code",
-        F.date_format("discharge_ts", "yyyy-MM-dd").alias("discharge_date"),
-    )
-    profile_events = final_summaries(profiles).where(F.col("admission_no").isNotNull()).select(
-        F.lit("profile").alias("kind"),
-        "facility_code",
-        "admission_no",
-        "patient_id",
-        F.lit(None).cast("int").alias("dept_code"),
-        F.lit(None).cast("string").alias("discharge_date"),
+    discharged = stays.where((F.col("is_valid") == config.VALID) & F.col("discharge_ts").isNotNull()).select(
+        *MATCH_KEYS, "dept_code", F.to_date("discharge_ts").alias("discharge_date")
     )
-    return stay_events.unionByName(profile_events)
-
-
-def summary_deltas(events: DataFrame) -> DataFrame:
-    return events.groupBy("facility_code", "admission_no").applyInPandasWithState(
-        _match_state, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    matched = discharged.join(final_summaries(profiles), MATCH_KEYS, "inner")
+    return matched.select("dept_code", "admission_no", "discharge_date", "facility_code").dropDuplicates(
+        ["dept_code", "admission_no", "discharge_date", "facility_code"]
     )
 
 
-class _DeltaSink:
-    """Aggregates a batch's deltas per group, then writes them keyed by batch id."""
+class _MonthlyTupleCounts:
+    """``foreachBatch`` body: count a batch's new tuples per facility and month, keyed by batch id."""
 
-    def __init__(self, log: BatchChangelog):
+    def __init__(self, log: BatchChangelog, name: str):
         self.log = log
+        self.name = name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("facility_code", "year", "month").agg(
-            F.sum("discharges").cast("long").alias("discharges"), F.sum("summarised").cast("long").alias("summarised")
-        )
-        self.log(summed, batch_id)
+        counted = batch.groupBy(
+            "facility_code", F.year("discharge_date").alias("year"), F.month("discharge_date").alias("month")
+        ).agg(F.count(F.lit(1)).alias(self.name))
+        self.log(counted, batch_id)
 
 
 def run_discharge_summaries(spark: SparkSession, tables: SourceTables, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    log = BatchChangelog(f"{out}/result")
-    events = discharge_summary_events(
-        tables.stream("stays", max_files_per_trigger), tables.stream("profiles", max_files_per_trigger)
-    )
-    writer = summary_deltas(events).writeStream.outputMode("append").foreachBatch(_DeltaSink(log))
-    run_available(writer, f"{out}/checkpoint")
-    return log.summed(spark, SUMMARY_SCHEMA, ["facility_code", "year", "month"])
+    """Two concurrent queries: distinct discharges, and distinct summarised discharges."""
+    dis_log, sum_log = BatchChangelog(f"{out}/discharges"), BatchChangelog(f"{out}/summarised")
+    stays = tables.stream("stays", max_files_per_trigger)
+    profiles = tables.stream("profiles", max_files_per_trigger)
+    queries = [
+        discharge_tuples(stays).writeStream.outputMode("append").foreachBatch(_MonthlyTupleCounts(dis_log, "discharges"))
+        .option("checkpointLocation", f"{out}/checkpoint/discharges").trigger(availableNow=True).start(),
+        summarised_tuples(stays, profiles).writeStream.outputMode("append")
+        .foreachBatch(_MonthlyTupleCounts(sum_log, "summarised"))
+        .option("checkpointLocation", f"{out}/checkpoint/summarised").trigger(availableNow=True).start(),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+    keys = ["facility_code", "year", "month"]
+    dis = dis_log.summed(spark, _schema(keys, "discharges"), keys)
+    summ = sum_log.summed(spark, _schema(keys, "summarised"), keys)
+    return dis.join(summ, keys, "left").select(*keys, "discharges", F.coalesce("summarised", F.lit(0)).cast("long").alias("summarised"))
+
+
+def _schema(keys, measure) -> T.StructType:
+    return T.StructType([SUMMARY_SCHEMA[k] for k in keys] + [T.StructField(measure, T.LongType())])
 
 
 # Check query: final monthly visit counts of the live table.

@@ -87,7 +87,7 @@ def test_discharge_summary_stream_either_side_first(spark, tables, landing):
     _write(stays.where(F.col("facility_code") % 2 == 1), f"{root}/stays.parquet")
     _write(profiles.where(F.col("facility_code") % 2 == 0), f"{root}/profiles.parquet")
     counts.run_discharge_summaries(spark, src, out, max_files_per_trigger=1)
-    _drop_last_commit(f"{out}/checkpoint")
+    _drop_last_commit(f"{out}/checkpoint/summarised")
     result = counts.run_discharge_summaries(spark, src, out, max_files_per_trigger=1)
     compliance = inpatient.summary_compliance_by_department(stays, profiles)
     want = compliance.groupBy("facility_code", "year", "month").agg(
