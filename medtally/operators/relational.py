@@ -95,9 +95,23 @@ def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right.select(*keys), on=list(keys), how="left_semi")
 
 
+def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``(rows with every key set, rows with a null key)``.
+
+    Rows with a null key can never match an equi-join, and in an outer or anti
+    join they would all hash to one shuffle partition; splitting them off keeps
+    them out of the shuffle entirely.
+    """
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    return df.where(complete), df.where(~complete)
+
+
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` without an equal-keyed row in ``right`` (null keys are kept)."""
-    return left.join(right.select(*keys), on=list(keys), how="left_anti")
+    """Rows of ``left`` without an equal-keyed row in ``right``; null keys never match, so they are kept."""
+    keyed, unkeyed = split_null_keys(left, keys)
+    return keyed.join(right.select(*keys), on=list(keys), how="left_anti").unionByName(unkeyed)
 
 
 def distinct_rows(df: DataFrame, cols: Iterable[Column | str]) -> DataFrame:

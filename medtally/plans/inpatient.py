@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from medtally import config
 from medtally.functions.dates import in_range, is_last_day_of_month, report_window
 from medtally.functions.values import rounded_percent
-from medtally.operators.relational import lookup_join, semi_join
+from medtally.operators.relational import anti_join, lookup_join, semi_join, split_null_keys
 
 MATCH_KEYS = ["facility_code", "patient_id", "admission_no"]
 PART_KEYS = ["facility_code", "year", "month"]
@@ -170,7 +170,7 @@ def discharges_without_summary(
 ) -> DataFrame:
     """Discharges entered last month with no final summary, one row per distinct case."""
     discharged = stays_entered(stays, as_of, facility).where(F.col("discharge_ts").isNotNull())
-    missing = discharged.join(final_summaries(profiles), MATCH_KEYS, "left_anti")
+    missing = anti_join(discharged, final_summaries(profiles), MATCH_KEYS)
     return missing.select(
         "facility_code", "dept_code", "admission_no", "patient_id", F.to_date("discharge_ts").alias("discharge_date")
     ).distinct()
@@ -179,18 +179,23 @@ def discharges_without_summary(
 def summary_compliance_by_department(stays: DataFrame, profiles: DataFrame) -> DataFrame:
     """Share of discharges with a final summary per facility, department and month.
 
-    One pass: every discharged valid stay is flagged by a left-semi probe
-    (kept as a boolean through a left join on distinct match keys), then the
-    distinct tuples carry the flag ``max``-ed over their rows.
+    One pass: every discharged valid stay is flagged by a left join on the
+    distinct match keys (rows with a null key skip the join: they never
+    match), then the distinct tuples carry the flag ``max``-ed over their rows.
     """
     discharged = valid_stays(stays).where(F.col("discharge_ts").isNotNull())
+    keyed, unkeyed = split_null_keys(discharged, MATCH_KEYS)
     keys = final_summaries(profiles).distinct().withColumn("matched", F.lit(True))
-    flagged = discharged.join(keys, MATCH_KEYS, "left").select(
-        "facility_code",
-        "dept_code",
-        "admission_no",
-        F.to_date("discharge_ts").alias("discharge_date"),
-        F.coalesce("matched", F.lit(False)).cast("int").alias("matched"),
+    flagged = (
+        keyed.join(keys, MATCH_KEYS, "left")
+        .unionByName(unkeyed.withColumn("matched", F.lit(None).cast("boolean")))
+        .select(
+            "facility_code",
+            "dept_code",
+            "admission_no",
+            F.to_date("discharge_ts").alias("discharge_date"),
+            F.coalesce("matched", F.lit(False)).cast("int").alias("matched"),
+        )
     )
     tuples = flagged.groupBy("facility_code", "dept_code", "admission_no", "discharge_date").agg(
         F.max("matched").alias("matched")

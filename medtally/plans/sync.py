@@ -301,8 +301,8 @@ def backfill_windows(df: DataFrame, start, end, lookback, ts: str = "entry_ts")
     step = int(as_interval(lookback).total_seconds() * 1_000_000)
     span = int((end - start).total_seconds() * 1_000_000)
     last = max((span + step - 1) // step - 1, 0)
-    offset = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{start.isoformat(sep=' ')}', `{ts}`)")
-    k = F.least(F.floor(offset / F.lit(step)).cast("long"), F.lit(last))
+    offset = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{start.isoformat(sep=' ')}', `{ts}`) div {step}")
+    k = F.least(offset.cast("long"), F.lit(last))
     window_start = ts_lit(start)
     rows = df.where(in_range(ts, start, end, closed_right=True)).withColumn("_k", k)
     return rows.withColumn(
