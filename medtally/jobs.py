@@ -152,6 +152,14 @@ def lab_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return lab.lab_daily_counts(_tables(spark, source_dir)["requisitions"])
 
 
+def lab_turnaround_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lab.lab_turnaround_monthly(_tables(spark, source_dir)["requisitions"])
+
+
+def length_of_stay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inpatient.length_of_stay_monthly(_tables(spark, source_dir)["stays"])
+
+
 def lab_distinct_requisitions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return lab.lab_distinct_requisitions_monthly(t["requisitions"], _as_of(spark), _facility(spark))

@@ -206,6 +206,42 @@ def summary_compliance_by_department(stays: DataFrame, profiles: DataFrame) -> D
     return out.withColumn("summary_pct", rounded_percent("summarised", "discharges"))
 
 
+def length_of_stay_monthly(stays: DataFrame) -> DataFrame:
+    """Discharged admissions per facility and discharge month with their length of stay.
+
+    An admission recorded under several departments is one admission: its
+    stay runs from the earliest admission to the latest discharge of its
+    valid rows.  Admissions discharged before they were admitted are left out
+    (they are reported by the stay anomaly check).  The first aggregation is
+    keyed by admission, so a busy facility spreads over many tasks.
+    """
+    per_admission = (
+        valid_stays(stays)
+        .where(F.col("admission_no").isNotNull() & F.col("discharge_ts").isNotNull())
+        .groupBy("facility_code", "admission_no")
+        .agg(F.min("admit_ts").alias("admit_ts"), F.max("discharge_ts").alias("discharge_ts"))
+        .where(F.col("discharge_ts") >= F.col("admit_ts"))
+        .select(
+            "facility_code",
+            F.year("discharge_ts").alias("year"),
+            F.month("discharge_ts").alias("month"),
+            F.expr("timestampdiff(MICROSECOND, admit_ts, discharge_ts)").alias("micros"),
+        )
+    )
+    day = F.lit(86_400_000_000)
+    out = per_admission.groupBy("facility_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("admissions"), F.sum("micros").alias("_sum"), F.max("micros").alias("_max")
+    )
+    return out.select(
+        "facility_code",
+        "year",
+        "month",
+        "admissions",
+        (F.col("_sum") / (F.col("admissions") * day)).alias("mean_stay_days"),
+        (F.col("_max") / day).alias("max_stay_days"),
+    )
+
+
 _PARTS_SQL = """
 bounds AS (
   SELECT CAST(date_trunc('month', {as_of}) AS TIMESTAMP) - INTERVAL 1 MONTH AS m1,
@@ -336,3 +372,20 @@ SELECT facility_code, dept_code, CAST(year(d) AS INTEGER) AS year, CAST(month(d)
        CAST((200 * count(*) FILTER (WHERE matched) + count(*)) // (2 * count(*)) AS INTEGER) AS summary_pct
 FROM tuples GROUP BY ALL
 """
+
+# Check query: discharged admissions and their length of stay per discharge month.
+LENGTH_OF_STAY_MONTHLY_SQL = """
+WITH adm AS (
+  SELECT facility_code, admission_no, min(admit_ts) AS admit_ts, max(discharge_ts) AS discharge_ts
+  FROM stays WHERE is_valid = 1 AND admission_no IS NOT NULL AND discharge_ts IS NOT NULL
+  GROUP BY ALL
+), kept AS (
+  SELECT facility_code, CAST(year(discharge_ts) AS INTEGER) AS year, CAST(month(discharge_ts) AS INTEGER) AS month,
+         epoch_us(discharge_ts) - epoch_us(admit_ts) AS micros
+  FROM adm WHERE discharge_ts >= admit_ts
+)
+SELECT facility_code, year, month, CAST(count(*) AS BIGINT) AS admissions,
+       CAST(sum(micros) AS DOUBLE) / (count(*) * 86400000000) AS mean_stay_days,
+       CAST(max(micros) AS DOUBLE) / 86400000000 AS max_stay_days
+FROM kept GROUP BY ALL
+"""

@@ -91,6 +91,37 @@ def lab_distinct_requisitions_monthly(requisitions: DataFrame, as_of, facility:
     )
 
 
+def lab_turnaround_monthly(requisitions: DataFrame) -> DataFrame:
+    """Hours from request to validated result per facility, test and request month.
+
+    Rows with a result validated at or after the request count; the mean is
+    the exact microsecond sum divided once, so it does not depend on the order
+    in which partial sums were combined.
+    """
+    micros = F.expr("timestampdiff(MICROSECOND, requested_ts, validated_ts)")
+    rows = requisitions.where(
+        F.col("validated_ts").isNotNull() & F.col("requested_ts").isNotNull() & (F.col("validated_ts") >= F.col("requested_ts"))
+    ).select(
+        "facility_code",
+        "test_code",
+        F.year("requested_ts").alias("year"),
+        F.month("requested_ts").alias("month"),
+        micros.alias("micros"),
+    )
+    out = rows.groupBy("facility_code", "test_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("results"), F.sum("micros").alias("_sum"), F.max("micros").alias("_max")
+    )
+    return out.select(
+        "facility_code",
+        "test_code",
+        "year",
+        "month",
+        "results",
+        (F.col("_sum") / (F.col("results") * F.lit(3_600_000_000))).alias("mean_turnaround_hours"),
+        (F.col("_max") / F.lit(3_600_000_000)).alias("max_turnaround_hours"),
+    )
+
+
 # Check query: the previous month's lab report (whole month).
 LAB_MONTHLY_SQL = """
 WITH bounds AS (
@@ -166,3 +197,17 @@ SELECT facility_code, CAST(count(*) AS BIGINT) AS requisitions,
        CAST(count(*) FILTER (WHERE all_validated) AS BIGINT) AS fully_reported
 FROM per_req GROUP BY facility_code
 """
+
+# Check query: request-to-result hours per facility, test and request month.
+LAB_TURNAROUND_MONTHLY_SQL = """
+WITH r AS (
+  SELECT facility_code, test_code, CAST(year(requested_ts) AS INTEGER) AS year,
+         CAST(month(requested_ts) AS INTEGER) AS month, epoch_us(validated_ts) - epoch_us(requested_ts) AS micros
+  FROM requisitions
+  WHERE validated_ts IS NOT NULL AND requested_ts IS NOT NULL AND validated_ts >= requested_ts
+)
+SELECT facility_code, test_code, year, month, CAST(count(*) AS BIGINT) AS results,
+       CAST(sum(micros) AS DOUBLE) / (count(*) * 3600000000) AS mean_turnaround_hours,
+       CAST(max(micros) AS DOUBLE) / 3600000000 AS max_turnaround_hours
+FROM r GROUP BY ALL
+"""

@@ -195,6 +195,8 @@ def _oracle_cases(t):
         (inpatient.inpatient_monthly_history(s, p, f), inpatient.INPATIENT_MONTHLY_HISTORY_SQL, {}),
         (inpatient.discharges_without_summary(s, p, AS_OF), inpatient.DISCHARGES_WITHOUT_SUMMARY_SQL, PARAMS),
         (inpatient.summary_compliance_by_department(s, p), inpatient.SUMMARY_COMPLIANCE_BY_DEPARTMENT_SQL, {}),
+        (inpatient.length_of_stay_monthly(s), inpatient.LENGTH_OF_STAY_MONTHLY_SQL, {}),
+        (lab.lab_turnaround_monthly(r), lab.LAB_TURNAROUND_MONTHLY_SQL, {}),
     ]
 
 
