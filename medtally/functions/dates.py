@@ -135,3 +135,39 @@ def next_month_start(col: Column | str) -> Column:
 def days_between(start_day, end_day) -> list[date]:
     start, end = as_date(start_day), as_date(end_day)
     return [start + timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def trunc_day(col: Column | str) -> Column:
+    """The calendar day of a timestamp."""
+    return F.to_date(F.col(col) if isinstance(col, str) else col)
+
+
+def trunc_month(col: Column | str) -> Column:
+    """The first day of the value's month."""
+    return F.trunc(trunc_day(col), "month")
+
+
+def add_months_col(col: Column | str, months: int) -> Column:
+    return F.add_months(trunc_day(col), months)
+
+
+def minus_days(col: Column | str, days: int) -> Column:
+    return F.date_sub(trunc_day(col), days)
+
+
+def minus_interval(col: Column | str, interval) -> Column:
+    """A timestamp moved back by ``interval`` (a timedelta or text such as ``'10 minutes'``)."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = int(as_interval(interval).total_seconds() * 1_000_000)
+    return F.timestamp_add("MICROSECOND", F.lit(-seconds), c)
+
+
+def month_and_year(col: Column | str) -> tuple[Column, Column]:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.month(c), F.year(c)
+
+
+def format_and_cast(col: Column | str, pattern: str, to: str = "int") -> Column:
+    """Format a date or timestamp with a Spark pattern (``'MM'``, ``'yyyy'``) and cast it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(c, pattern).cast(to)

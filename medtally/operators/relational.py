@@ -69,6 +69,24 @@ def lookup_join(
     return fact.join(side, on=list(on) if not isinstance(on, str) else on, how=how)
 
 
+def project_alias(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
+    """Select, compute and rename: ``{output name: column or expression}``."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+
+
+def multi_key_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join several frames on the same keys, left to right."""
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.join(other, list(keys), how)
+    return out
+
+
+def order_by_month(df: DataFrame) -> DataFrame:
+    """Ascending month number, ignoring the year, nulls last."""
+    return df.orderBy(F.asc_nulls_last("month"))
+
+
 def filter_equals(df: DataFrame, **values) -> DataFrame:
     """Conjunction of equalities; a ``None`` value means no condition."""
     cond = F.lit(True)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.dates import date_lit
+
 
 def update_keyed(
     target_day: DataFrame,
@@ -63,3 +65,27 @@ def update_unkeyed(
             for c in target_day.columns
         ]
     )
+
+
+def update_current_day(
+    target: DataFrame,
+    updates: DataFrame,
+    columns: Sequence[str],
+    as_of,
+    keys: Sequence[str] = (),
+    order_by: Sequence[str] | None = None,
+    day_column: str = "snapshot_date",
+) -> DataFrame:
+    """The whole target after updating the rows dated ``as_of``'s day.
+
+    With ``keys``, rows take the update row with equal keys; without, every row
+    of the day takes the last update row by ``order_by``.  Rows of other days
+    pass through unchanged and nothing is inserted.
+    """
+    today = F.col(day_column) == date_lit(as_of)
+    day_rows, other_rows = target.where(today), target.where(~today | F.col(day_column).isNull())
+    if keys:
+        new_day = update_keyed(day_rows, updates, columns, keys, order_by)
+    else:
+        new_day = update_unkeyed(day_rows, updates, columns, order_by or list(columns))
+    return other_rows.unionByName(new_day)
