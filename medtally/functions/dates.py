@@ -93,6 +93,25 @@ def in_range(col: Column | str, lo, hi, closed_right: bool = False) -> Column:
     return (c >= ts_lit(lo)) & upper
 
 
+def month_column(ts: str) -> str:
+    """Name of the month partition column a table may carry for ``ts``."""
+    return f"{ts}_month"
+
+
+def where_between(df: DataFrame, ts: str, lo, hi, closed_right: bool = False) -> DataFrame:
+    """Rows with ``lo <= ts < hi`` (or ``<= hi``).
+
+    When the table is laid out by month of ``ts`` (a ``<ts>_month`` partition
+    column, see :func:`medtally.sources.tables.write_by_month`), the same range
+    also prunes partitions, so only the needed months are listed and read.
+    """
+    rows = df.where(in_range(ts, lo, hi, closed_right))
+    part = month_column(ts)
+    if part in df.columns:
+        rows = rows.where(F.col(part).between(date_lit(month_start(lo)), date_lit(month_start(hi))))
+    return rows
+
+
 def previous_month_full(df: DataFrame, ts: str, as_of) -> DataFrame:
     """Rows whose ``ts`` falls in the whole month before ``as_of``'s month."""
     lo, hi = report_window(as_of, include_last_day=True)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import in_range, is_last_day_of_month, report_window
+from medtally.functions.dates import is_last_day_of_month, report_window, where_between
 from medtally.functions.values import rounded_percent
 from medtally.operators.relational import anti_join, lookup_join, semi_join, split_null_keys
 
@@ -35,7 +35,7 @@ def valid_stays(stays: DataFrame, facility: int | None = None) -> DataFrame:
 
 def stays_entered(stays: DataFrame, as_of, facility: int | None = None, include_last_day: bool = False) -> DataFrame:
     lo, hi = report_window(as_of, include_last_day)
-    return valid_stays(stays, facility).where(in_range("entry_ts", lo, hi))
+    return where_between(valid_stays(stays, facility), "entry_ts", lo, hi)
 
 
 def final_summaries(profiles: DataFrame) -> DataFrame:

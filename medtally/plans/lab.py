@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.functions.dates import in_range, report_window
+from medtally.functions.dates import report_window, where_between
 from medtally.operators.relational import lookup_join
 
 LAB_MEASURES = ("requests", "samples", "results")
@@ -29,7 +29,7 @@ def lab_counts(df: DataFrame, keys: Sequence) -> DataFrame:
 
 def requests_of_month(requisitions: DataFrame, as_of, facility: int | None = None) -> DataFrame:
     lo, hi = report_window(as_of, include_last_day=True)
-    rows = requisitions.where(in_range("requested_ts", lo, hi))
+    rows = where_between(requisitions, "requested_ts", lo, hi)
     if facility is not None:
         rows = rows.where(F.col("facility_code") == F.lit(facility))
     return rows

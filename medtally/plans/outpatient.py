@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import in_range, is_last_day_of_month, report_month, report_window
+from medtally.functions.dates import is_last_day_of_month, report_month, report_window, where_between
 from medtally.functions.values import count_when
 from medtally.operators.relational import lookup_join, union_live_archive
 
@@ -72,7 +72,7 @@ def outpatient_monthly(
     """
     lo, hi = report_window(as_of, include_last_day)
     m1, _ = report_month(as_of)
-    kept = reportable_visits(visits, archive, facility).where(in_range("entry_ts", lo, hi))
+    kept = where_between(reportable_visits(visits, archive, facility), "entry_ts", lo, hi)
     counts = visit_counts(kept, ["facility_code", *by])
     names = facilities.select("facility_code", "facility_name")
     return lookup_join(counts, names, "facility_code").select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import as_datetime, as_interval, in_range, trailing_window, ts_lit
+from medtally.functions.dates import as_datetime, as_interval, in_range, trailing_window, ts_lit, where_between
 from medtally.functions.values import count_when, empty_to_null
 from medtally.operators.relational import run_concurrently
 from medtally.schemas import SYNC_OUTCOME_SCHEMA
@@ -128,7 +128,7 @@ def catalog_plan(
 def recent_rows(df: DataFrame, as_of, lookback=config.DEFAULT_LOOKBACK, ts: str = "entry_ts") -> DataFrame:
     """Rows with ``as_of - lookback <= ts <= as_of``; null times never match."""
     lo, hi = trailing_window(as_of, lookback)
-    return df.where(in_range(ts, lo, hi, closed_right=True))
+    return where_between(df, ts, lo, hi, closed_right=True)
 
 
 def positional_rename(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -75,3 +75,23 @@ class SourceTables:
     @cached_property
     def facilities(self) -> DataFrame:
         return self.read("facilities")
+
+
+def write_by_month(df: DataFrame, path: str, ts: str = "entry_ts", mode: str = "overwrite") -> None:
+    """Lay a table out in one folder per month of ``ts`` (column ``<ts>_month``).
+
+    Reports then list and read only the months their window needs; within a
+    month, rows are sorted by ``ts`` so Parquet row-group statistics skip the
+    rest.  Rows without a time go to the null partition.
+    """
+    from pyspark.sql import functions as F
+
+    part = f"{ts}_month"
+    laid_out = df.withColumn(part, F.trunc(F.to_date(F.col(ts)), "month"))
+    (
+        laid_out.repartition(part)
+        .sortWithinPartitions(part, ts)
+        .write.mode(mode)
+        .partitionBy(part)
+        .parquet(path)
+    )

@@ -37,3 +37,20 @@ def test_quality_checks_shuffle_once(tables):
     text = plan_text(quality.visits_repeated_rows(tables["visits"], tables["visits_archive"]))
     assert text.count("+- Exchange") == 1
     assert "partial_count" in text
+
+
+def test_month_layout_prunes_partitions(spark, tables):
+    import tempfile
+
+    from helpers import bag
+    from medtally.sources.tables import SourceTables, write_by_month
+
+    root = tempfile.mkdtemp(prefix="medtally-layout-")
+    for name in ("visits", "visits_archive"):
+        write_by_month(tables[name], f"{root}/{name}.parquet")
+    tables["facilities"].write.parquet(f"{root}/facilities.parquet")
+    laid = SourceTables(spark, root)
+    report = outpatient.outpatient_monthly(laid["visits"], laid["visits_archive"], laid["facilities"], AS_OF)
+    assert "PartitionFilters: [isnotnull(entry_ts_month" in plan_text(report)
+    plain = outpatient.outpatient_monthly(tables["visits"], tables["visits_archive"], tables["facilities"], AS_OF)
+    assert bag(report) == bag(plain)
