@@ -45,12 +45,21 @@ def _configured_root(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output, read from ``spark.checkpoint.dir``."""
+    """The shared folder for job output, read from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting gets a private folder of its
+    own (there is only one machine); a cluster session without it is an
+    error, since a machine-local folder would not be shared by executors.
+    """
     root = _configured_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="medtally-local-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

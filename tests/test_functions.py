@@ -72,3 +72,18 @@ def test_update_current_day_keeps_other_days(spark):
     }
     nothing_today = update_current_day(target, updates, ["admissions"], datetime(2024, 3, 20), order_by=["month"])
     assert bag(nothing_today) == bag(target)
+
+
+def test_rounded_percent_against_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(0, d), d) for d in (rng.randint(1, 10**12) for _ in range(300))]
+    pairs += [(n, d) for d in range(1, 41) for n in range(0, d + 1)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = {(r.n, r.d): r.p for r in df.select("n", "d", values.rounded_percent("n", "d").alias("p")).collect()}
+    for n, d_ in pairs:
+        x = Fraction(n, d_) * 100
+        want = int(x + Fraction(1, 2))  # half away from zero for non-negative values
+        assert got[(n, d_)] == want, (n, d_)

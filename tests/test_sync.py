@@ -159,3 +159,30 @@ def test_empty_to_null_keeps_spaces(spark):
     df = spark.createDataFrame([("", " ", " a ", Decimal("1.25"))], "a string, b string, c string, m decimal(20,2)")
     assert tuple(empty_to_null(df).collect()[0]) == (None, " ", " a ", Decimal("1.25"))
     assert decimal_to_double(df).collect()[0].m == 1.25
+
+
+def test_copy_jobs_on_the_given_tables_match_check_sql(spark, tables, duck):
+    out = tempfile.mkdtemp(prefix="medtally-test-")
+    catalog = tables["sync_catalog"]
+    sources = {n: tables[n] for n in config.SOURCE_TABLES}
+    window = {"as_of": datetime(2024, 3, 15), "lookback": timedelta(days=1)}
+    outcome = sync.catalog_sync(spark, catalog, sources, sync.SyncTargets(spark, f"{out}/daily"), f"{out}/s1", **window)
+    assert_same_rows(outcome, duck, render_sql(sync.CATALOG_SYNC_SQL, **window))
+
+    targets = sync.SyncTargets(spark, f"{out}/backfill")
+    start, end = datetime(2024, 3, 14, 12), datetime(2024, 3, 15)
+    copied = sync.catalog_sync_backfill(spark, catalog, sources, targets, f"{out}/s2", start, end, timedelta(minutes=10))
+    schemas = {n: sources[n].schema for n in copied}
+    assert_same_rows(
+        sync.delivered_counts(targets, copied, schemas), duck, render_sql(sync.CATALOG_SYNC_RANGE_SQL, start=start, end=end)
+    )
+
+    targets = sync.SyncTargets(spark, f"{out}/incremental")
+    marks = sync.HighWaterMarks(spark, f"{out}/marks")
+    for run in ("2023-06-01 00:00:00", "2024-01-01 00:00:00", "2024-03-15 00:00:00"):
+        sync.catalog_sync_incremental(spark, catalog, sources, targets, marks, f"{out}/s3", run)
+    assert_same_rows(
+        sync.delivered_counts(targets, copied, schemas),
+        duck,
+        render_sql(sync.CATALOG_SYNC_RANGE_SQL, start=None, end=datetime(2024, 3, 15)),
+    )
