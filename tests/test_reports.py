@@ -172,7 +172,7 @@ def test_rounded_percent(spark, num, den, want):
     assert got == want
 
 
-def _oracle_cases(t):
+def _check_cases(t):
     v, a, f, s, p, r = t["visits"], t["visits_archive"], t["facilities"], t["stays"], t["profiles"], t["requisitions"]
     return [
         (outpatient.outpatient_monthly(v, a, f, AS_OF), outpatient.OUTPATIENT_MONTHLY_SQL, PARAMS),
@@ -201,7 +201,7 @@ def _oracle_cases(t):
 
 
 def test_reports_match_check_sql(tables, duck):
-    for df, sql, params in _oracle_cases(tables):
+    for df, sql, params in _check_cases(tables):
         assert_same_rows(df, duck, render_sql(sql, **params) if params else sql)
 
 
@@ -211,7 +211,7 @@ def test_reports_on_odd_rows(spark):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd}/{name}.parquet')")
-    for df, sql, params in _oracle_cases(t):
+    for df, sql, params in _check_cases(t):
         assert_same_rows(df, con, render_sql(sql, **params) if params else sql)
 
 
