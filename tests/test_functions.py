@@ -87,3 +87,12 @@ def test_rounded_percent_against_exact_fractions(spark):
         x = Fraction(n, d_) * 100
         want = int(x + Fraction(1, 2))  # half away from zero for non-negative values
         assert got[(n, d_)] == want, (n, d_)
+
+
+def test_command_line_lists_every_job(capsys):
+    from medtally import __main__ as cli
+
+    assert cli.main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "facility_snapshot" in names and "catalog_sync_stream" in names
+    assert cli.main(["no_such_job", "a", "b"]) == 2
