@@ -225,16 +225,14 @@ class SyncTargets:
                         F.lit(target).alias("target"), F.lit(table).alias("table_name"), "rows"
                     )
                 )
+        if not parts:
+            return self.spark.createDataFrame([], "target string, table_name string, rows bigint")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
 
-def _renamed_schema(df: DataFrame, columns: Sequence[str]):
-    return positional_rename(df.limit(0), columns).schema
-
-
 def catalog_sync(
     spark: SparkSession,
     catalog: DataFrame,
