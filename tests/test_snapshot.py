@@ -112,3 +112,27 @@ def test_backfill_rerun_replaces_days_and_final_stats(spark, tables, duck):
     assert stats.read().count() == total
     final = snapshot.monthly_final_stats(stats.read())
     assert_same_rows(final, duck, render_sql(snapshot.MONTHLY_FINAL_STATS_SQL, **params))
+
+
+def test_empty_report_inserts_nothing_and_succeeds(spark, tables):
+    out, stats, log = fresh(spark)
+    later = datetime(2031, 5, 15)
+    assert snapshot.outpatient_report_load(spark, tables, stats, log, out, later).count() == 0
+    assert log.successes().count() == 1 and log.failures().count() == 0
+    # An update on a day without rows changes nothing and inserts nothing.
+    assert snapshot.inpatient_report_update(spark, tables, stats, log, out, later).count() == 0
+    assert snapshot.lab_report_update(spark, tables, stats, log, out, later).count() == 0
+
+
+def test_failed_run_logs_a_failure(spark, tables):
+    out, stats, log = fresh(spark)
+    broken = dict((n, tables[n]) for n in ("visits_archive", "facilities"))
+    broken["visits"] = tables["visits"].drop("reg_flag")
+    try:
+        snapshot.outpatient_report_load(spark, broken, stats, log, out, AS_OF)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("a report over a table without reg_flag must fail")
+    failures = log.failures().collect()
+    assert len(failures) == 1 and failures[0].job == "outpatient_monthly" and log.successes().count() == 0
