@@ -41,6 +41,16 @@ class BatchChangelog:
         return self.read(spark, schema).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write the current result (one row per key) as a table of its own and read it back.
+
+    The result is computed from the changelog folder and written to another
+    folder, so no plan overwrites files it is reading.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available now, in as many batches as the source allows, then stop."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -18,7 +18,7 @@ from medtally.plans.inpatient import MATCH_KEYS, final_summaries
 from medtally.plans.lab import lab_counts
 from medtally.plans.outpatient import visit_counts
 from medtally.sources.tables import SourceTables
-from medtally.streaming.changelog import BatchChangelog, run_available
+from medtally.streaming.changelog import BatchChangelog, materialize, run_available
 
 OUTPATIENT_SCHEMA = T.StructType(
     [
@@ -91,21 +91,21 @@ def run_outpatient_counts(spark: SparkSession, tables: SourceTables, out: str, m
     log = BatchChangelog(f"{out}/result")
     writer = outpatient_counts(tables.stream("visits", max_files_per_trigger)).writeStream.outputMode("update").foreachBatch(log)
     run_available(writer, f"{out}/checkpoint")
-    return log.latest(spark, OUTPATIENT_SCHEMA, ["facility_code", "year", "month"])
+    return materialize(log.latest(spark, OUTPATIENT_SCHEMA, ["facility_code", "year", "month"]), f"{out}/current")
 
 
 def run_lab_counts(spark: SparkSession, tables: SourceTables, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     log = BatchChangelog(f"{out}/result")
     writer = lab_daily(tables.stream("requisitions", max_files_per_trigger)).writeStream.outputMode("update").foreachBatch(log)
     run_available(writer, f"{out}/checkpoint")
-    return log.latest(spark, LAB_SCHEMA, ["facility_code", "request_date"])
+    return materialize(log.latest(spark, LAB_SCHEMA, ["facility_code", "request_date"]), f"{out}/current")
 
 
 def run_admissions(spark: SparkSession, tables: SourceTables, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     log = BatchChangelog(f"{out}/result")
     writer = admissions(tables.stream("stays", max_files_per_trigger)).writeStream.outputMode("update").foreachBatch(log)
     run_available(writer, f"{out}/checkpoint")
-    return log.latest(spark, ADMISSIONS_SCHEMA, ["facility_code", "year", "month"])
+    return materialize(log.latest(spark, ADMISSIONS_SCHEMA, ["facility_code", "year", "month"]), f"{out}/current")
 
 
 def discharge_tuples(stays: DataFrame) -> DataFrame:
@@ -167,7 +167,10 @@ def run_discharge_summaries(spark: SparkSession, tables: SourceTables, out: str,
     keys = ["facility_code", "year", "month"]
     dis = dis_log.summed(spark, _schema(keys, "discharges"), keys)
     summ = sum_log.summed(spark, _schema(keys, "summarised"), keys)
-    return dis.join(summ, keys, "left").select(*keys, "discharges", F.coalesce("summarised", F.lit(0)).cast("long").alias("summarised"))
+    current = dis.join(summ, keys, "left").select(
+        *keys, "discharges", F.coalesce("summarised", F.lit(0)).cast("long").alias("summarised")
+    )
+    return materialize(current, f"{out}/current")
 
 
 def _schema(keys, measure) -> T.StructType:
