@@ -37,6 +37,7 @@ def visit(entry, valid=1, vtype=1, reg=1, conf=2):
 
 @pytest.fixture(scope="module")
 def visit_case(spark, schemas):
+    # Invented visits around the February 2024 report window.
     live = rows(
         spark,
         schemas["visits"],
@@ -117,6 +118,8 @@ def stay_case(spark, schemas):
             "is_valid": 1,
         }
 
+    # Invented stays and documents: a repeat, a second department, an open stay,
+    # a discharge next month, an admission the month before and a last-day entry.
     stays = rows(
         spark,
         schemas["stays"],
