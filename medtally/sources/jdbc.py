@@ -55,3 +55,28 @@ def jdbc_append(
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def jdbc_append_missing(
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: list[str],
+    batch_size: int = 10_000,
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Append only rows whose ``keys`` the target does not hold yet.
+
+    A database target has no partitions to replace, so a repeatable load
+    reads the target's key columns (only those columns are fetched), removes
+    rows already present with a left-anti join, and appends the rest.  Rows
+    with a null key are appended, as they can never be matched.
+    """
+    spark = df.sparkSession
+    existing = table_scan(spark, url, table, properties=properties).select(*keys).distinct()
+    complete = None
+    for k in keys:
+        cond = df[k].isNotNull()
+        complete = cond if complete is None else complete & cond
+    fresh = df.where(complete).join(existing, keys, "left_anti").unionByName(df.where(~complete))
+    jdbc_append(fresh, url, table, batch_size, properties)
