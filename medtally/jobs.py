@@ -9,7 +9,9 @@ deployment sets them with ``--conf``:
 * ``medtally.lookback``: the copy window, such as ``10 minutes``;
 * ``medtally.start_day`` / ``medtally.end_day``: a backfill range;
 * ``medtally.output``: where jobs write tables, logs and staging (default: a
-  fresh run folder under ``spark.checkpoint.dir``).
+  fresh run folder under ``spark.checkpoint.dir``);
+* ``medtally.max_files_per_trigger``: how many new source files a stream
+  takes per micro-batch (default: all available).
 
 Without settings the jobs run a reproducible example day, listed in
 ``DEFAULTS``, so every job's output can be compared across runs.
@@ -49,6 +51,7 @@ DEFAULTS = {
     "sync_window": "10 minutes",
     "run_times": "2024-03-01 00:00:00,2024-03-08 00:00:00,2024-03-15 00:00:00",
     "update_facility": 41207,
+    "max_files_per_trigger": None,
 }
 
 
@@ -70,6 +73,11 @@ def _lookback(spark):
     return as_interval(param(spark, "lookback"))
 
 
+def _files_per_trigger(spark):
+    value = param(spark, "max_files_per_trigger")
+    return None if value in (None, "") else int(value)
+
+
 def _output(spark: SparkSession, job: str) -> str:
     base = spark.conf.get("medtally.output", None)
     return f"{base.rstrip('/')}/{job}" if base else new_run_dir(spark, job)
@@ -499,24 +507,26 @@ def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outpatient_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "outpatient_counts_stream")
-    return stream_counts.run_outpatient_counts(spark, _tables(spark, source_dir), out)
+    return stream_counts.run_outpatient_counts(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def lab_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "lab_counts_stream")
-    return stream_counts.run_lab_counts(spark, _tables(spark, source_dir), out)
+    return stream_counts.run_lab_counts(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def admissions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "admissions_stream")
-    return stream_counts.run_admissions(spark, _tables(spark, source_dir), out)
+    return stream_counts.run_admissions(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def discharge_summary_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "discharge_summary_stream")
-    return stream_counts.run_discharge_summaries(spark, _tables(spark, source_dir), out)
+    return stream_counts.run_discharge_summaries(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def catalog_sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "catalog_sync_stream")
-    return stream_sync.run_catalog_sync_stream(spark, _tables(spark, source_dir), out)
+    return stream_sync.run_catalog_sync_stream(
+        spark, _tables(spark, source_dir), out, max_files_per_trigger=_files_per_trigger(spark)
+    )
