@@ -115,3 +115,20 @@ def test_catalog_stream_delivers_each_row_once(spark, tables, landing):
     }
     a = spark.read.parquet(f"{out}/targets/target_a/patients").drop("batch_id")
     assert a.exceptAll(patients.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in patients.dtypes])).count() == 0
+
+
+def test_catalog_stream_recovers_after_a_failing_target(spark, tables, landing):
+    root, src = landing
+    _write(tables["sync_catalog"], f"{root}/sync_catalog.parquet", parts=1)
+    patients = tables["patients"]
+    _write(patients, f"{root}/patients.parquet")
+    out = tempfile.mkdtemp(prefix="medtally-stream-out-")
+    os.makedirs(f"{out}/targets/target_a")
+    with open(f"{out}/targets/target_a/patients", "w") as fh:
+        fh.write("a file where the target folder should be\n")
+    with pytest.raises(Exception):
+        stream_sync.run_catalog_sync_stream(spark, src, out, names=("patients",), max_files_per_trigger=1)
+    os.remove(f"{out}/targets/target_a/patients")
+    result = stream_sync.run_catalog_sync_stream(spark, src, out, names=("patients",), max_files_per_trigger=1)
+    n = patients.count()
+    assert {(r.target, r.rows_delivered) for r in result.collect()} == {("target_a", n), ("target_b", n)}
