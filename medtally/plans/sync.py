@@ -149,9 +149,11 @@ def recent_row_counts(
     """Rows in the trailing window for every catalog name that is a given table."""
     lo, hi = trailing_window(as_of, lookback)
     names = sorted({r.table_name for r in catalog_tables(catalog).collect()} & set(sources))
+    # The window is a filter, not a conditional count, so it reaches the scan;
+    # a global count over no rows still yields one row with 0.
     parts = [
-        sources[name]
-        .agg(count_when(in_range("entry_ts", lo, hi, closed_right=True)).alias("recent_rows"))
+        where_between(sources[name], "entry_ts", lo, hi, closed_right=True)
+        .agg(F.count(F.lit(1)).alias("recent_rows"))
         .select(F.lit(name).alias("table_name"), "recent_rows")
         for name in names
     ]

@@ -54,3 +54,11 @@ def test_month_layout_prunes_partitions(spark, tables):
     assert "PartitionFilters: [isnotnull(entry_ts_month" in plan_text(report)
     plain = outpatient.outpatient_monthly(tables["visits"], tables["visits_archive"], tables["facilities"], AS_OF)
     assert bag(report) == bag(plain)
+
+
+def test_window_counts_push_the_window_into_the_scan(tables):
+    from medtally.plans import sync
+
+    sources = {n: tables[n] for n in ("patients", "stays")}
+    text = plan_text(sync.recent_row_counts(tables["sync_catalog"], sources, datetime(2024, 3, 15), "10 minutes"))
+    assert text.count("GreaterThanOrEqual(entry_ts,2024-03-14T23:50)") == 2
