@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medtally.functions.dates import as_date, as_datetime, date_lit, days_between, report_month, shift_months, ts_lit
+from medtally.functions.dates import as_date, as_datetime, date_lit, days_between, report_month, shift_months, where_between
 from medtally.operators.relational import first_row
 from medtally.operators.update import update_keyed, update_unkeyed
 from medtally.plans import inpatient, lab, outpatient
@@ -97,12 +97,10 @@ def facility_snapshot_backfill(
     first_report = report_month(days[0])[0]
     last_report = report_month(days[-1])[0]
     lo, hi = first_report, shift_months(last_report, 1)
-    visits = tables["visits"].where((F.col("entry_ts") >= ts_lit(lo)) & (F.col("entry_ts") < ts_lit(hi)))
-    archive = tables["visits_archive"].where((F.col("entry_ts") >= ts_lit(lo)) & (F.col("entry_ts") < ts_lit(hi)))
-    stays = tables["stays"].where((F.col("entry_ts") >= ts_lit(lo)) & (F.col("entry_ts") < ts_lit(hi)))
-    reqs = tables["requisitions"].where(
-        (F.col("requested_ts") >= ts_lit(lo)) & (F.col("requested_ts") < ts_lit(hi))
-    )
+    visits = where_between(tables["visits"], "entry_ts", lo, hi)
+    archive = where_between(tables["visits_archive"], "entry_ts", lo, hi)
+    stays = where_between(tables["stays"], "entry_ts", lo, hi)
+    reqs = where_between(tables["requisitions"], "requested_ts", lo, hi)
     op = outpatient.outpatient_monthly_history(visits, archive, tables["facilities"], facility)
     inp = (
         inpatient.inpatient_monthly_history(stays, tables["profiles"], tables["facilities"], facility)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import as_datetime, as_interval, in_range, trailing_window, ts_lit, where_between
+from medtally.functions.dates import as_datetime, as_interval, trailing_window, ts_lit, where_between
 from medtally.functions.values import count_when, empty_to_null
 from medtally.operators.relational import run_concurrently
 from medtally.schemas import SYNC_OUTCOME_SCHEMA
@@ -304,7 +304,7 @@ def backfill_windows(df: DataFrame, start, end, lookback, ts: str = "entry_ts")
     offset = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{start.isoformat(sep=' ')}', `{ts}`) div {step}")
     k = F.least(offset.cast("long"), F.lit(last))
     window_start = ts_lit(start)
-    rows = df.where(in_range(ts, start, end, closed_right=True)).withColumn("_k", k)
+    rows = where_between(df, ts, start, end, closed_right=True).withColumn("_k", k)
     return rows.withColumn(
         "sync_window",
         F.date_format(
