@@ -95,11 +95,13 @@ def _sources(tables: SourceTables) -> dict[str, DataFrame]:
 
 
 def outpatient_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last month's new, returning, total and prescription visits per facility (month's last day left out)."""
     t = _tables(spark, source_dir)
     return outpatient.outpatient_monthly(t["visits"], t["visits_archive"], t["facilities"], _as_of(spark), _facility(spark))
 
 
 def outpatient_monthly_full_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outpatient report with the previous month's last day included."""
     t = _tables(spark, source_dir)
     return outpatient.outpatient_monthly(
         t["visits"], t["visits_archive"], t["facilities"], _as_of(spark), _facility(spark), include_last_day=True
@@ -107,6 +109,7 @@ def outpatient_monthly_full_month(spark: SparkSession, source_dir: str) -> DataF
 
 
 def outpatient_monthly_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outpatient report split by department."""
     t = _tables(spark, source_dir)
     return outpatient.outpatient_monthly(
         t["visits"], t["visits_archive"], t["facilities"], _as_of(spark), _facility(spark), by=["dept_code"]
@@ -114,84 +117,102 @@ def outpatient_monthly_by_department(spark: SparkSession, source_dir: str) -> Da
 
 
 def outpatient_monthly_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outpatient report for every month of the data at once."""
     t = _tables(spark, source_dir)
     return outpatient.outpatient_monthly_history(t["visits"], t["visits_archive"], t["facilities"])
 
 
 def outpatient_yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sums of the monthly outpatient reports, with the number of months summed."""
     return outpatient.outpatient_yearly_totals(outpatient_monthly_history(spark, source_dir))
 
 
 def outpatient_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outpatient visit counts per facility and entry day over the whole history."""
     t = _tables(spark, source_dir)
     return outpatient.outpatient_daily_counts(t["visits"], t["visits_archive"])
 
 
 def distinct_patients_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct outpatients per facility and calendar month."""
     t = _tables(spark, source_dir)
     return outpatient.distinct_patients_monthly(t["visits"], t["visits_archive"])
 
 
 def distinct_patients_monthly_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct outpatients per facility and month, for large histories."""
     t = _tables(spark, source_dir)
     return outpatient.distinct_patients_monthly_approx(t["visits"], t["visits_archive"])
 
 
 def first_row_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facility code and name that label an outpatient run's log rows."""
     return first_row(outpatient_monthly(spark, source_dir), ["facility_code"], ["facility_code", "facility_name"])
 
 
 def lab_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last month's lab requests, collected samples and validated results per facility."""
     t = _tables(spark, source_dir)
     return lab.lab_monthly(t["requisitions"], t["facilities"], _as_of(spark), _facility(spark))
 
 
 def lab_monthly_by_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lab report split by test code."""
     t = _tables(spark, source_dir)
     return lab.lab_monthly(t["requisitions"], t["facilities"], _as_of(spark), _facility(spark), by=["test_code"])
 
 
 def lab_monthly_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lab report for every month of request times."""
     t = _tables(spark, source_dir)
     return lab.lab_monthly_history(t["requisitions"], t["facilities"])
 
 
 def lab_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab requests, samples and results per facility and request day."""
     return lab.lab_daily_counts(_tables(spark, source_dir)["requisitions"])
 
 
 def lab_turnaround_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request-to-result hours per facility, test and request month."""
     return lab.lab_turnaround_monthly(_tables(spark, source_dir)["requisitions"])
 
 
 def length_of_stay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharged admissions and their length of stay per facility and discharge month."""
     return inpatient.length_of_stay_monthly(_tables(spark, source_dir)["stays"])
 
 
 def lab_distinct_requisitions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last month's distinct requisitions, with how many have a sample and how many are fully reported."""
     t = _tables(spark, source_dir)
     return lab.lab_distinct_requisitions_monthly(t["requisitions"], _as_of(spark), _facility(spark))
 
 
 def admissions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct admissions entered last month, by admission month."""
     return inpatient.admissions_monthly(_tables(spark, source_dir)["stays"], _as_of(spark), _facility(spark))
 
 
 def discharges_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharge rows entered last month, by discharge month."""
     return inpatient.discharges_monthly(_tables(spark, source_dir)["stays"], _as_of(spark), _facility(spark))
 
 
 def discharge_summaries_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct discharges entered last month that have a final summary."""
     t = _tables(spark, source_dir)
     return inpatient.discharge_summaries_monthly(t["stays"], t["profiles"], _as_of(spark), _facility(spark))
 
 
 def inpatient_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last month's admissions, discharges, summaries and summary percentage."""
     t = _tables(spark, source_dir)
     return inpatient.inpatient_monthly(t["stays"], t["profiles"], t["facilities"], _as_of(spark), _facility(spark))
 
 
 def inpatient_monthly_full_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inpatient report with the previous month's last day included."""
     t = _tables(spark, source_dir)
     return inpatient.inpatient_monthly(
         t["stays"], t["profiles"], t["facilities"], _as_of(spark), _facility(spark), include_last_day=True
@@ -199,16 +220,19 @@ def inpatient_monthly_full_month(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def inpatient_monthly_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inpatient report for every report month at once."""
     t = _tables(spark, source_dir)
     return inpatient.inpatient_monthly_history(t["stays"], t["profiles"], t["facilities"])
 
 
 def discharges_without_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges entered last month that still lack a final summary, for records staff."""
     t = _tables(spark, source_dir)
     return inpatient.discharges_without_summary(t["stays"], t["profiles"], _as_of(spark), _facility(spark))
 
 
 def summary_compliance_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of discharges with a final summary per facility, department and month."""
     t = _tables(spark, source_dir)
     return inpatient.summary_compliance_by_department(t["stays"], t["profiles"])
 
@@ -217,39 +241,47 @@ def summary_compliance_by_department(spark: SparkSession, source_dir: str) -> Da
 
 
 def visits_live_archive_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits stored in both the live and the archive table (counted twice by the reports)."""
     t = _tables(spark, source_dir)
     return quality.visits_live_archive_overlap(t["visits"], t["visits_archive"])
 
 
 def visits_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated visit rows within each table."""
     t = _tables(spark, source_dir)
     return quality.visits_repeated_rows(t["visits"], t["visits_archive"])
 
 
 def unknown_facility_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per table whose facility code the dimension lacks (dropped by joined reports)."""
     t = _tables(spark, source_dir)
     names = ["visits", "visits_archive", "stays", "profiles", "requisitions", "patients", "task_runs"]
     return quality.unknown_facility_rows(t["facilities"], {n: t[n] for n in names})
 
 
 def stays_multi_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admissions recorded under more than one department."""
     return quality.stays_multi_department(_tables(spark, source_dir)["stays"])
 
 
 def stay_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stay rows with impossible or missing values, one row per reason."""
     return quality.stay_time_anomalies(_tables(spark, source_dir)["stays"])
 
 
 def lab_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab rows whose times contradict the request, sample and result order."""
     return quality.lab_time_anomalies(_tables(spark, source_dir)["requisitions"])
 
 
 def late_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows entered after their event's month had closed, per table, facility and month."""
     t = _tables(spark, source_dir)
     return quality.late_entries(t["stays"], t["requisitions"])
 
 
 def union_live_archive_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live and archived visits read as one table, every row kept."""
     t = _tables(spark, source_dir)
     return union_live_archive(t["visits"], t["visits_archive"])
 
@@ -274,10 +306,12 @@ def run_failure_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def failed_task_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome counts and last failure per job and task."""
     return audit.failed_task_summary(_tables(spark, source_dir)["task_runs"])
 
 
 def run_outcome_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily success, failure and other counts per job."""
     return audit.run_outcome_daily(_tables(spark, source_dir)["task_runs"])
 
 
@@ -289,6 +323,7 @@ def _stats(spark: SparkSession, out: str) -> tuple[snapshot.StatsTable, RunLog]:
 
 
 def outpatient_report_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert last month's outpatient report as today's statistics rows; returns the day's rows."""
     out = _output(spark, "outpatient_report_load")
     stats, log = _stats(spark, out)
     return snapshot.outpatient_report_load(spark, _tables(spark, source_dir), stats, log, out, _as_of(spark), _facility(spark))
@@ -303,6 +338,7 @@ def _two_day_target(spark: SparkSession, tables, out: str):
 
 
 def inpatient_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill today's statistics rows with last month's inpatient counts, keyed on facility and month."""
     out = _output(spark, "inpatient_report_update")
     t = _tables(spark, source_dir)
     stats, log, as_of = _two_day_target(spark, t, out)
@@ -310,6 +346,7 @@ def inpatient_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lab_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill today's statistics rows with last month's lab counts, keyed on facility."""
     out = _output(spark, "lab_report_update")
     t = _tables(spark, source_dir)
     stats, log, as_of = _two_day_target(spark, t, out)
@@ -317,6 +354,7 @@ def lab_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def update_current_day_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed update of today's rows from the inpatient report; every target row returned."""
     out = _output(spark, "update_current_day_keyed")
     t = _tables(spark, source_dir)
     stats, log, as_of = _two_day_target(spark, t, out)
@@ -324,6 +362,7 @@ def update_current_day_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def update_current_day_unkeyed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The original unkeyed update: every row of today takes the last inpatient row by month."""
     out = _output(spark, "update_current_day_unkeyed")
     t = _tables(spark, source_dir)
     stats, log, as_of = _two_day_target(spark, t, out)
@@ -334,12 +373,14 @@ def update_current_day_unkeyed(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def facility_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write today's wide statistics rows (outpatient, inpatient, lab) in one plan."""
     out = _output(spark, "facility_snapshot")
     stats, log = _stats(spark, out)
     return snapshot.write_snapshot(spark, _tables(spark, source_dir), stats, log, _as_of(spark), _facility(spark))
 
 
 def facility_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the daily snapshots of a day range, one partition per day."""
     out = _output(spark, "facility_snapshot_backfill")
     stats, _ = _stats(spark, out)
     return snapshot.write_backfill(
@@ -349,6 +390,7 @@ def facility_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def monthly_final_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last snapshot of each facility and report month over a backfilled range."""
     out = _output(spark, "monthly_final_stats")
     stats, _ = _stats(spark, out)
     snapshots = snapshot.write_backfill(
@@ -361,30 +403,36 @@ def monthly_final_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct tables the copy job must process."""
     return sync.catalog_tables(_tables(spark, source_dir)["sync_catalog"])
 
 
 def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered target columns of each catalog table for the copy scope."""
     return sync.catalog_columns(_tables(spark, source_dir)["sync_catalog"], config.SYNC_SCOPE)
 
 
 def catalog_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalog name, whether the copy job can process it and why not."""
     t = _tables(spark, source_dir)
     counts = {name: len(df.columns) for name, df in _sources(t).items()}
     return sync.catalog_validation(t["sync_catalog"], counts)
 
 
 def recent_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in the trailing copy window per listed table (the gate that skips empty tables)."""
     t = _tables(spark, source_dir)
     return sync.recent_row_counts(t["sync_catalog"], _sources(t), _as_of(spark), _lookback(spark))
 
 
 def sync_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows a daily midnight copy with a 10-minute look-back reaches and misses."""
     t = _tables(spark, source_dir)
     return sync.sync_coverage_gaps(t["sync_catalog"], _sources(t))
 
 
 def recent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All columns of the patients rows entered in the trailing window."""
     return sync.recent_rows(_tables(spark, source_dir)["patients"], _as_of(spark), _lookback(spark))
 
 
@@ -403,6 +451,7 @@ def _catalog_list(catalog: DataFrame, table: str) -> list[str]:
 
 
 def append_by_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the patients window, shaped by its catalog column list, to a target."""
     t = _tables(spark, source_dir)
     columns = _catalog_list(t["sync_catalog"], "patients")
     shaped = sync.append_by_catalog(sync.recent_rows(t["patients"], _as_of(spark), _lookback(spark)), columns)
@@ -412,14 +461,17 @@ def append_by_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def empty_to_null_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with empty strings turned into nulls, nothing trimmed."""
     return empty_to_null(_tables(spark, source_dir)["patients"])
 
 
 def decimal_to_double_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient balances converted to doubles (opt-in, loses digits past about 15)."""
     return decimal_to_double(_tables(spark, source_dir)["patients"].select("patient_id", "balance_amount"))
 
 
 def staging_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients staged as delimited text with a header and read back unchanged."""
     patients = _tables(spark, source_dir)["patients"]
     path = f"{_output(spark, 'staging_roundtrip')}/patients-csv"
     csv_stage_write(patients, path)
@@ -459,6 +511,7 @@ def fanout_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily copy of every listed table's trailing window to both targets, with outcomes."""
     t = _tables(spark, source_dir)
     out = _output(spark, "catalog_sync")
     targets = sync.SyncTargets(spark, f"{out}/targets")
@@ -478,6 +531,7 @@ def _schemas(t: SourceTables, names) -> dict:
 
 
 def catalog_sync_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy a time range in consecutive windows, each boundary row once; rows held per target."""
     t = _tables(spark, source_dir)
     out = _output(spark, "catalog_sync_backfill")
     targets = sync.SyncTargets(spark, f"{out}/targets")
@@ -489,6 +543,7 @@ def catalog_sync_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy from each table's high-water mark at every run time; rows held per target."""
     t = _tables(spark, source_dir)
     out = _output(spark, "catalog_sync_incremental")
     targets = sync.SyncTargets(spark, f"{out}/targets")
@@ -506,26 +561,31 @@ def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def outpatient_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly outpatient counts kept current as visit files arrive."""
     out = _output(spark, "outpatient_counts_stream")
     return stream_counts.run_outpatient_counts(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def lab_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily lab counts kept current as requisition files arrive."""
     out = _output(spark, "lab_counts_stream")
     return stream_counts.run_lab_counts(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def admissions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct admissions per month kept current, repeats ignored."""
     out = _output(spark, "admissions_stream")
     return stream_counts.run_admissions(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def discharge_summary_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges matched to final summaries as both arrive, counted per month."""
     out = _output(spark, "discharge_summary_stream")
     return stream_counts.run_discharge_summaries(spark, _tables(spark, source_dir), out, _files_per_trigger(spark))
 
 
 def catalog_sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every new row of each listed table delivered to both targets once."""
     out = _output(spark, "catalog_sync_stream")
     return stream_sync.run_catalog_sync_stream(
         spark, _tables(spark, source_dir), out, max_files_per_trigger=_files_per_trigger(spark)
