@@ -56,6 +56,7 @@ DEFAULTS = {
 
 
 def param(spark: SparkSession, name: str):
+    """A run parameter from the session configuration, else its example default."""
     value = spark.conf.get(f"medtally.{name}", None)
     return DEFAULTS.get(name) if value in (None, "") else value
 

@@ -186,3 +186,19 @@ def test_copy_jobs_on_the_given_tables_match_check_sql(spark, tables, duck):
         duck,
         render_sql(sync.CATALOG_SYNC_RANGE_SQL, start=None, end=datetime(2024, 3, 15)),
     )
+
+
+def test_fanout_targets_identical_and_repeat_changes_nothing(spark, tables):
+    from medtally.sources.sinks import fanout_write
+
+    out = tempfile.mkdtemp(prefix="medtally-test-")
+    targets = sync.SyncTargets(spark, f"{out}/targets")
+    window = sync.recent_rows(tables["patients"], datetime(2024, 3, 15), timedelta(days=5))
+    for attempt in range(2):
+        outcomes = fanout_write(window, targets.paths("patients"), f"{out}/staging-{attempt}", partition={"sync_window": "w1"})
+        assert all(o.ok for o in outcomes)
+    a = targets.read("target_a", "patients").drop("sync_window")
+    b = targets.read("target_b", "patients").drop("sync_window")
+    assert a.count() == window.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.exceptAll(window).count() == 0
