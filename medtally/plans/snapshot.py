@@ -12,10 +12,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medtally.functions.dates import as_date, as_datetime, date_lit, days_between, report_month, shift_months, where_between
+from medtally.functions.dates import (
+    as_date,
+    as_datetime,
+    date_lit,
+    days_between,
+    report_month,
+    shift_months,
+    where_between,
+)
 from medtally.operators.relational import first_row
 from medtally.operators.update import update_keyed, update_unkeyed
 from medtally.plans import inpatient, lab, outpatient
