@@ -22,6 +22,12 @@ def _hadoop_status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath)
 
 
+# Table schemas seen in this process, by path.  Reading a table with a known
+# schema skips footer inference; its files are still listed on every read, so
+# newly appended files are always included.
+_SCHEMAS: dict[str, object] = {}
+
+
 class SourceTables:
     """Named Parquet tables under ``root``."""
 
@@ -46,7 +52,12 @@ class SourceTables:
             if path is None:
                 raise KeyError(f"no table {name!r} under {self.root}")
             try:
-                self._cache[name] = self.spark.read.parquet(path)
+                if path in _SCHEMAS:
+                    df = self.spark.read.schema(_SCHEMAS[path]).parquet(path)
+                else:
+                    df = self.spark.read.parquet(path)
+                    _SCHEMAS[path] = df.schema
+                self._cache[name] = df
             except AnalysisException as exc:
                 raise KeyError(f"table {name!r} cannot be read: {exc}") from exc
         return self._cache[name]
