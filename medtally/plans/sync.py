@@ -281,15 +281,18 @@ def catalog_sync(
             if error is not None:
                 target_errors[target].append(f"{table}: {error}")
     if log is not None:
-        for target, errors in target_errors.items():
-            task = f"copy_to_{target}"
-            if errors:
-                log.failure(job, task, as_of, "\n".join(errors))
-            else:
-                log.success(job, task, as_of)
+        _log_targets(log, job, as_of, target_errors)
     return spark.createDataFrame(outcomes, SYNC_OUTCOME_SCHEMA)
 
 
+def _log_targets(log: RunLog, job: str, run_ts, errors: dict[str, list[str]]) -> None:
+    """One success or failure log row per target, written together."""
+    log.record(
+        successes=[(job, f"copy_to_{t}", run_ts, None, None) for t, errs in errors.items() if not errs],
+        failures=[(job, f"copy_to_{t}", run_ts, "\n".join(errs), 0, None, None) for t, errs in errors.items() if errs],
+    )
+
+
 def backfill_windows(df: DataFrame, start, end, lookback, ts: str = "entry_ts") -> DataFrame:
     """Rows with ``start <= ts <= end``, each tagged with exactly one window.
 
@@ -408,11 +411,7 @@ def catalog_sync_incremental(
             if not w.ok:
                 errors[w.target].append(f"{table}: {w.error}")
     if log is not None:
-        for target, errs in errors.items():
-            if errs:
-                log.failure(job, f"copy_to_{target}", run_ts, "\n".join(errs))
-            else:
-                log.success(job, f"copy_to_{target}", run_ts)
+        _log_targets(log, job, run_ts, errors)
     return outcomes
 
 

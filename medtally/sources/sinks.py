@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from medtally.operators.relational import run_concurrently
-from medtally.sources.staging import parquet_stage_write
+from medtally.sources.staging import parquet_stage_counted
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -78,8 +78,7 @@ def fanout_write(
     rows are appended.  With ``skip_empty``, an empty extract writes nothing.
     Errors are caught per target and reported.
     """
-    staged = parquet_stage_write(df, staging_path)
-    rows = staged.count()
+    staged, rows = parquet_stage_counted(df, staging_path)
     if skip_empty and rows == 0:
         return [WriteOutcome(name, True, 0) for name in targets]
 

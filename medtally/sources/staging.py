@@ -40,6 +40,21 @@ def csv_stage_read(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
+def parquet_stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Stage ``df`` as Parquet and return the staged copy with its row count.
+
+    The count is an observed metric of the write itself, so no second job
+    scans the staged rows to count them.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation("staged")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = int(seen.get.get("rows", 0))
+    return df.sparkSession.read.schema(df.schema).parquet(path), rows
+
+
 def parquet_stage_write(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return a DataFrame over the staged copy.
 
