@@ -25,7 +25,6 @@ from medtally.functions.dates import (
     shift_months,
     where_between,
 )
-from medtally.operators.relational import first_row
 from medtally.operators.update import update_keyed, update_unkeyed
 from medtally.plans import inpatient, lab, outpatient
 from medtally.plans.runlog import RunLog
@@ -137,15 +136,21 @@ def monthly_final_stats(snapshots: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in STATS_COLUMNS])
 
 
-def _labels(report: DataFrame) -> tuple:
-    row = first_row(report, ["facility_code"], ["facility_code", "facility_name"]).collect()
-    return (row[0].facility_code, row[0].facility_name) if row else (None, None)
+def _stage_report(spark: SparkSession, report: DataFrame, staging_dir: str) -> tuple[DataFrame, tuple]:
+    """Stage report rows as text with one header line and read them back typed.
 
+    The facility code and name of the first row by code, which label the
+    run's log row, are observed while the rows are written, so no further
+    job reads them.
+    """
+    from pyspark.sql import Observation
 
-def _stage_report(spark: SparkSession, report: DataFrame, staging_dir: str) -> DataFrame:
-    """Stage report rows as text with one header line and read them back typed."""
-    csv_stage_write(report, staging_dir)
-    return csv_stage_read(spark, staging_dir, report.schema)
+    seen = Observation("labels")
+    first = F.min_by(F.struct("facility_code", "facility_name"), F.col("facility_code")).alias("first")
+    csv_stage_write(report.observe(seen, first), staging_dir)
+    label = seen.get.get("first")
+    labels = (label["facility_code"], label["facility_name"]) if label is not None else (None, None)
+    return csv_stage_read(spark, staging_dir, report.schema), labels
 
 
 def outpatient_report_load(
@@ -171,8 +176,9 @@ def outpatient_report_load(
             outpatient.outpatient_monthly(tables["visits"], tables["visits_archive"], tables["facilities"], as_of, facility),
             day,
         )
-        staged = _stage_report(spark, report, f"{run_dir}/staging/outpatient-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
-        labels = _labels(staged)
+        staged, labels = _stage_report(
+            spark, report, f"{run_dir}/staging/outpatient-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+        )
         kept = stats.read_day(day).join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
         stats.replace_days(kept.unionByName(staged))
         log.success(job, "load_report", as_of, *labels)
@@ -197,8 +203,7 @@ def _update_day(
     as_of = as_datetime(as_of)
     day = as_of.date()
     try:
-        staged = _stage_report(spark, updates, f"{run_dir}/staging/{job}-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
-        labels = _labels(staged) if "facility_name" in staged.columns else (None, None)
+        staged, labels = _stage_report(spark, updates, f"{run_dir}/staging/{job}-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
         target_day = stats.read_day(day)
         if keys:
             new_day = update_keyed(target_day, staged, columns, keys, order_by)
