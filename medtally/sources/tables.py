@@ -106,3 +106,40 @@ def write_by_month(df: DataFrame, path: str, ts: str = "entry_ts", mode: str = "
         .partitionBy(part)
         .parquet(path)
     )
+
+
+class CatalogTables:
+    """Named tables of the session catalog (a metastore database or temporary views).
+
+    The same interface as :class:`SourceTables`, for deployments whose source
+    tables are registered by name rather than addressed by folder.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self.spark = spark
+        self.database = database
+
+    def _name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(name))
+
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise KeyError(f"no table {self._name(name)!r} in the catalog")
+        return self.spark.table(self._name(name))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a stream, for tables whose format supports streaming reads."""
+        reader = self.spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.table(self._name(name))
+
+    @property
+    def facilities(self) -> DataFrame:
+        return self.read("facilities")

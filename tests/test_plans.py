@@ -62,3 +62,16 @@ def test_window_counts_push_the_window_into_the_scan(tables):
     sources = {n: tables[n] for n in ("patients", "stays")}
     text = plan_text(sync.recent_row_counts(tables["sync_catalog"], sources, datetime(2024, 3, 15), "10 minutes"))
     assert text.count("GreaterThanOrEqual(entry_ts,2024-03-14T23:50)") == 2
+
+
+def test_catalog_tables_feed_the_same_reports(spark, tables):
+    from helpers import bag
+    from medtally.sources.tables import CatalogTables
+
+    for name in ("visits", "visits_archive", "facilities"):
+        tables[name].createOrReplaceTempView(name)
+    cat = CatalogTables(spark)
+    assert cat.exists("visits") and not cat.exists("no_such_table")
+    via_catalog = outpatient.outpatient_monthly(cat["visits"], cat["visits_archive"], cat["facilities"], AS_OF)
+    direct = outpatient.outpatient_monthly(tables["visits"], tables["visits_archive"], tables["facilities"], AS_OF)
+    assert bag(via_catalog) == bag(direct)
