@@ -99,13 +99,15 @@ def catalog_plan(
     """Decide, per distinct catalog name, whether it can be copied.
 
     The status is the first that applies of bad name, no column list, missing
-    table and arity mismatch; ``None`` means the table can be copied.  This is
-    the only place where catalog rows reach the driver.
+    table and arity mismatch; ``None`` means the table can be copied.  Should a
+    name have several lists for the scope, the greatest is used, so the choice
+    never depends on row order.  This is the only place where catalog rows
+    reach the driver.
     """
     in_scope = (F.col("scope_code") == scope) & F.col("column_names").isNotNull()
     rows = (
         catalog.groupBy("table_name")
-        .agg(F.first(F.when(in_scope, F.col("column_names")), ignorenulls=True).alias("columns"))
+        .agg(F.max(F.when(in_scope, F.col("column_names"))).alias("columns"))
         .collect()
     )
     plan = []
