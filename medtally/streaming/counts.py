@@ -2,9 +2,10 @@
 
 Rows may arrive in any order and months late; nothing is dropped as late, so
 the queries run without a watermark and keep one state entry per group (for
-running counts) or per distinct tuple (for de-duplication).  Source offsets,
-state and the batch-keyed result table together make a restart neither lose
-nor double-count rows.
+running counts), per distinct tuple (for de-duplication), or per waiting row
+of either side (for the discharge-summary join).  Source offsets, state and
+the batch-keyed result table together make a restart neither lose nor
+double-count rows.
 """
 
 from __future__ import annotations
