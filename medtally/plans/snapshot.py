@@ -63,16 +63,23 @@ class StatsTable:
     def read_day(self, day) -> DataFrame:
         return self.read().where(F.col("snapshot_date") == date_lit(day))
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def has_day(self, day) -> bool:
+        """Whether the day's partition exists (a metadata lookup, no job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/snapshot_date={as_date(day).isoformat()}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def replace_days(self, rows: DataFrame, reads_table: bool = True) -> None:
         """Make ``rows`` the whole content of the days they cover.
 
-        The rows are first written to staging, so the plan that computed them
-        from the table has finished reading before any day is replaced.
+        When ``rows`` were computed from this table they are first written to
+        staging, so the plan has finished reading before any day is replaced;
+        rows computed from the sources alone are written directly.
         """
-        staged = parquet_stage_write(
-            as_stats_rows(rows), f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}"
-        )
-        replace_partitions(staged, self.path, ["snapshot_date"])
+        rows = as_stats_rows(rows)
+        if reads_table:
+            rows = parquet_stage_write(rows, f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}")
+        replace_partitions(rows, self.path, ["snapshot_date"])
 
 
 def facility_snapshot(
@@ -179,8 +186,11 @@ def outpatient_report_load(
         staged, labels = _stage_report(
             spark, report, f"{run_dir}/staging/outpatient-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
         )
-        kept = stats.read_day(day).join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
-        stats.replace_days(kept.unionByName(staged))
+        if stats.has_day(day):
+            kept = stats.read_day(day).join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
+            stats.replace_days(kept.unionByName(staged))
+        else:
+            stats.replace_days(staged, reads_table=False)
         log.success(job, "load_report", as_of, *labels)
     except Exception as exc:
         log.failure(job, "load_report", as_of, f"{type(exc).__name__}: {exc}")
@@ -204,12 +214,13 @@ def _update_day(
     day = as_of.date()
     try:
         staged, labels = _stage_report(spark, updates, f"{run_dir}/staging/{job}-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
-        target_day = stats.read_day(day)
-        if keys:
-            new_day = update_keyed(target_day, staged, columns, keys, order_by)
-        else:
-            new_day = update_unkeyed(target_day, staged, columns, order_by or columns)
-        stats.replace_days(new_day)
+        if stats.has_day(day):
+            target_day = stats.read_day(day)
+            if keys:
+                new_day = update_keyed(target_day, staged, columns, keys, order_by)
+            else:
+                new_day = update_unkeyed(target_day, staged, columns, order_by or columns)
+            stats.replace_days(new_day)
         log.success(job, "load_report", as_of, *labels)
     except Exception as exc:
         log.failure(job, "load_report", as_of, f"{type(exc).__name__}: {exc}")
@@ -263,7 +274,7 @@ def write_snapshot(
     as_of = as_datetime(as_of)
     try:
         snap = facility_snapshot(tables, as_of, facility)
-        stats.replace_days(snap)
+        stats.replace_days(snap, reads_table=False)
         log.success("facility_snapshot", "write_snapshot", as_of)
     except Exception as exc:
         log.failure("facility_snapshot", "write_snapshot", as_of, f"{type(exc).__name__}: {exc}")
@@ -275,7 +286,7 @@ def write_backfill(
     spark: SparkSession, tables: Mapping[str, DataFrame], stats: StatsTable, start_day, end_day, facility: int | None = None
 ) -> DataFrame:
     """Replace the partitions of every day in the range; rerunning is idempotent."""
-    stats.replace_days(facility_snapshot_backfill(spark, tables, start_day, end_day, facility))
+    stats.replace_days(facility_snapshot_backfill(spark, tables, start_day, end_day, facility), reads_table=False)
     lo, hi = as_date(start_day), as_date(end_day)
     return stats.read().where((F.col("snapshot_date") >= date_lit(lo)) & (F.col("snapshot_date") <= date_lit(hi)))
 
