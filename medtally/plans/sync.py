@@ -354,7 +354,15 @@ class HighWaterMarks:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _exists(self, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def get(self, table: str) -> datetime | None:
+        """The latest committed mark of ``table``, or None before its first copy."""
+        if not self._exists(table):
+            return None
         marks = read_or_empty(self.spark, f"{self.root}/{table}", "hwm timestamp_ntz")
         row = marks.agg(F.max("hwm").alias("hwm")).collect()[0]
         return row.hwm
