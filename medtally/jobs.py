@@ -522,11 +522,6 @@ def catalog_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _qualifying(t: SourceTables) -> list[str]:
-    counts = {name: len(df.columns) for name, df in _sources(t).items()}
-    return [e.table_name for e in sync.catalog_plan(t["sync_catalog"], counts) if e.status is None]
-
-
 def _schemas(t: SourceTables, names) -> dict:
     return {n: t[n].schema for n in names}
 
@@ -550,11 +545,13 @@ def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = sync.SyncTargets(spark, f"{out}/targets")
     marks = sync.HighWaterMarks(spark, f"{out}/high_water_marks")
     log = RunLog(spark, f"{out}/logs")
+    sources = _sources(t)
+    plan = sync.catalog_plan(t["sync_catalog"], {n: len(df.columns) for n, df in sources.items()})
     for run_ts in str(param(spark, "run_times")).split(","):
         sync.catalog_sync_incremental(
-            spark, t["sync_catalog"], _sources(t), targets, marks, f"{out}/staging", run_ts, log=log
+            spark, t["sync_catalog"], sources, targets, marks, f"{out}/staging", run_ts, log=log, plan=plan
         )
-    names = _qualifying(t)
+    names = [e.table_name for e in plan if e.status is None]
     return sync.delivered_counts(targets, names, _schemas(t, names))
 
 

@@ -383,12 +383,14 @@ def catalog_sync_incremental(
     run_ts,
     log: RunLog | None = None,
     job: str = "catalog_sync_incremental",
+    plan: list[CatalogEntry] | None = None,
 ) -> list[tuple]:
     """One incremental run: copy rows entered after each table's mark up to ``run_ts``.
 
     The mark advances only after every target committed.  The target partition
     is keyed by the mark the run started from, so a failed or repeated run
-    rewrites the same partition and nothing is lost or doubled.
+    rewrites the same partition and nothing is lost or doubled.  A caller
+    running several times in a row may pass the catalog ``plan`` once.
     """
     run_ts = as_datetime(run_ts)
     source_columns = {name: len(df.columns) for name, df in sources.items()}
@@ -414,7 +416,7 @@ def catalog_sync_incremental(
         return [(w, entry.table_name) for w in written]
 
     outcomes = []
-    entries = [e for e in catalog_plan(catalog, source_columns) if e.status is None]
+    entries = [e for e in (plan or catalog_plan(catalog, source_columns)) if e.status is None]
     for written in run_concurrently(copy, entries):
         for w, table in written:
             outcomes.append((w.target, table, w.ok, w.rows))
