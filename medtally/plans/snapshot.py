@@ -125,8 +125,11 @@ def facility_snapshot_backfill(
     lb = lab.lab_monthly_history(reqs, tables["facilities"], facility).select(
         "facility_code", "year", "month", *LAB_COLUMNS
     )
-    rows = [(d, report_month(d)[0].year, report_month(d)[0].month) for d in days]
-    calendar = spark.createDataFrame(rows, "snapshot_date date, year int, month int")
+    calendar = spark.range(1).select(
+        F.explode(F.sequence(date_lit(days[0]), date_lit(days[-1]), F.expr("INTERVAL 1 DAY"))).alias("snapshot_date")
+    )
+    report = F.add_months(F.trunc("snapshot_date", "month"), -1)
+    calendar = calendar.select("snapshot_date", F.year(report).alias("year"), F.month(report).alias("month"))
     joined = (
         op.join(inp, ["facility_code", "year", "month"], "left")
         .join(lb, ["facility_code", "year", "month"], "left")

@@ -75,3 +75,14 @@ def test_catalog_tables_feed_the_same_reports(spark, tables):
     via_catalog = outpatient.outpatient_monthly(cat["visits"], cat["visits_archive"], cat["facilities"], AS_OF)
     direct = outpatient.outpatient_monthly(tables["visits"], tables["visits_archive"], tables["facilities"], AS_OF)
     assert bag(via_catalog) == bag(direct)
+
+
+def test_backfill_reads_only_the_needed_months(spark, tables):
+    from datetime import date
+
+    from medtally.plans import snapshot
+
+    text = plan_text(snapshot.facility_snapshot_backfill(spark, tables, date(2024, 2, 20), date(2024, 4, 5)))
+    assert "GreaterThanOrEqual(entry_ts,2024-01-01T00:00)" in text and "LessThan(entry_ts,2024-04-01T00:00)" in text
+    assert "GreaterThanOrEqual(requested_ts,2024-01-01T00:00)" in text
+    assert "BroadcastExchange" in text and "Python" not in text
