@@ -96,3 +96,17 @@ def test_command_line_lists_every_job(capsys):
     names = capsys.readouterr().out.split()
     assert "facility_snapshot" in names and "catalog_sync_stream" in names
     assert cli.main(["no_such_job", "a", "b"]) == 2
+
+
+def test_command_line_runs_a_job(spark):
+    import os
+    import tempfile
+
+    from medtally import __main__ as cli
+
+    out = tempfile.mkdtemp(prefix="medtally-cli-") + "/result"
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert cli.main(["lab_monthly", source, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["facility_code", "facility_name", "requests", "samples", "results"]
+    assert written.count() > 0
