@@ -179,6 +179,11 @@ def lab_turnaround_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return lab.lab_turnaround_monthly(_tables(spark, source_dir)["requisitions"])
 
 
+def lab_turnaround_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile request-to-result hours per facility and test."""
+    return lab.lab_turnaround_percentiles(_tables(spark, source_dir)["requisitions"])
+
+
 def length_of_stay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discharged admissions and their length of stay per facility and discharge month."""
     return inpatient.length_of_stay_monthly(_tables(spark, source_dir)["stays"])

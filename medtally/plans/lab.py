@@ -122,6 +122,25 @@ def lab_turnaround_monthly(requisitions: DataFrame) -> DataFrame:
     )
 
 
+def lab_turnaround_percentiles(requisitions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th-percentile request-to-result hours per facility and test.
+
+    Uses Spark's mergeable quantile sketch (``percentile_approx``), so a busy
+    facility's values are never gathered in one task; each returned value is
+    one of the group's own values whose rank is within about ``1/accuracy`` of
+    the group size from the exact rank.
+    """
+    hours = F.expr("timestampdiff(MICROSECOND, requested_ts, validated_ts)") / F.lit(3_600_000_000)
+    rows = requisitions.where(
+        F.col("validated_ts").isNotNull() & F.col("requested_ts").isNotNull() & (F.col("validated_ts") >= F.col("requested_ts"))
+    ).select("facility_code", "test_code", hours.alias("hours"))
+    return rows.groupBy("facility_code", "test_code").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
+        F.percentile_approx("hours", 0.9, accuracy).alias("p90_hours"),
+    )
+
+
 # Check query: the previous month's lab report (whole month).
 LAB_MONTHLY_SQL = """
 WITH bounds AS (

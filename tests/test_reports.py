@@ -265,3 +265,28 @@ def test_approx_distinct_patients_accuracy(tables):
     errors = [abs(r.patients_estimate - r.patients) / r.patients for r in joined]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_turnaround_percentiles_are_close_in_rank(tables):
+    import bisect
+    import math
+    from collections import defaultdict
+
+    reqs = tables["requisitions"]
+    approx = {(r.facility_code, r.test_code): r for r in lab.lab_turnaround_percentiles(reqs).collect()}
+    values = defaultdict(list)
+    hours = F.expr("timestampdiff(MICROSECOND, requested_ts, validated_ts)") / F.lit(3_600_000_000)
+    kept = reqs.where(F.col("validated_ts").isNotNull() & (F.col("validated_ts") >= F.col("requested_ts")))
+    for r in kept.select("facility_code", "test_code", hours.alias("h")).collect():
+        values[(r.facility_code, r.test_code)].append(r.h)
+    assert set(approx) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        got = approx[key]
+        assert got.results == n
+        for q, v in ((0.5, got.median_hours), (0.9, got.p90_hours)):
+            target = max(math.ceil(q * n), 1)
+            lo, hi = bisect.bisect_left(vals, v) + 1, bisect.bisect_right(vals, v)
+            assert lo <= hi, "the estimate is one of the group's values"
+            assert lo - 1 - n / 10_000 <= target <= hi + 1 + n / 10_000
