@@ -53,3 +53,18 @@ def test_streams_on_odd_tables(spark, odd):
     out = tempfile.mkdtemp(prefix="medtally-odd-")
     assert_same_rows(counts.run_admissions(spark, t, f"{out}/adm"), con, counts.ADMISSIONS_STREAM_SQL)
     assert_same_rows(counts.run_discharge_summaries(spark, t, f"{out}/dis"), con, counts.DISCHARGE_SUMMARY_STREAM_SQL)
+
+
+def test_percentiles_on_odd_tables(odd):
+    from medtally.plans import lab
+
+    t, con = odd
+    got = {(r.facility_code, r.test_code): r.results for r in lab.lab_turnaround_percentiles(t["requisitions"]).collect()}
+    want = dict(
+        ((f, tc), n)
+        for f, tc, n in con.sql(
+            "SELECT facility_code, test_code, count(*) FROM requisitions "
+            "WHERE validated_ts IS NOT NULL AND requested_ts IS NOT NULL AND validated_ts >= requested_ts GROUP BY ALL"
+        ).fetchall()
+    )
+    assert got == want
