@@ -34,7 +34,7 @@ _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Byte b is written as the character with code 256 + b.
 _TO_CHARACTERS = {b: 256 + b for b in range(256)}
 #: Distinct stretches of text whose ids a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 #: Characters of text that are encoded together, which bounds a task's memory.
 _GROUP_CHARACTERS = 2_000_000
 
@@ -82,7 +82,7 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size() - 1))
         self.tokens = [to_bytes(piece) for piece in pieces]
-        self.whole = {token: [i] for i, token in enumerate(self.tokens)}
+        self.whole = {to_characters(token): (i,) for i, token in enumerate(self.tokens)}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -90,21 +90,18 @@ class ByteBpe:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         stretches = [_STRETCH.findall(text) for text in texts]
-        self._learn(set().union(*stretches) - self.known.keys())
+        self._learn({x for x in set().union(*stretches) if x not in self.known})
         return [b"".join(map(self.known.__getitem__, found)) for found in stretches]
 
     def _learn(self, stretches: set[str]) -> None:
-        parts = {stretch: self.pattern.findall(stretch) for stretch in stretches}
-        ids, merged = {}, {}
-        for part in {part for found in parts.values() for part in found}:
-            data = part.encode("utf-8", "surrogatepass")
-            if data in self.whole:  # a part that is a token needs no merging
-                ids[part] = self.whole[data]
-            else:
-                merged[part] = to_characters(data)
+        parts = {x: (x,) if x.lstrip(" ").isalpha() and x[1:2] != " " else self.pattern.findall(x) for x in stretches}
+        pieces = {part: to_characters(part.encode("utf-8", "surrogatepass")) for found in parts.values() for part in found}
+        # A part that is a token needs no merging.
+        ids = {part: self.whole[piece] for part, piece in pieces.items() if piece in self.whole}
+        merged = {part: piece for part, piece in pieces.items() if part not in ids}
         ids.update(zip(merged, self.model.encode(list(merged.values()), num_threads=1), strict=True))
         for stretch, found in parts.items():
-            self.known[stretch] = array("I", [i for part in found for i in ids[part]]).tobytes()
+            self.known[stretch] = array("I", ids[found[0]] if len(found) == 1 else [i for part in found for i in ids[part]]).tobytes()
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -24,7 +24,7 @@ from medtally.llm.storage import staged
 from medtally.llm.words import WordHashes, mix, sequence_hashes, split_words
 
 #: Texts of a block; the n-gram sets of two blocks are compared in one task.
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 #: N-grams that are counted at a time when two blocks are compared.
 _COLUMNS = 4096
 
