@@ -34,7 +34,7 @@ _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Byte b is written as the character with code 256 + b.
 _TO_CHARACTERS = {b: 256 + b for b in range(256)}
 #: Distinct stretches of text whose ids a task remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 #: Characters of text that are encoded together, which bounds a task's memory.
 _GROUP_CHARACTERS = 2_000_000
 

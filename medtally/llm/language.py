@@ -34,7 +34,7 @@ def codewords(languages: int) -> np.ndarray:
     splits = (1 << max(languages - 1, 0)) - 1
     draw = Random(languages)
     chosen = range(1, splits + 1) if splits <= MAX_BITS else [draw.randint(1, splits) for _ in range(MAX_BITS)]
-    return np.array([[1 if split >> i & 1 else -1 for split in chosen] for i in range(languages)]).reshape(languages, -1)
+    return np.array([[1 if split >> i & 1 else -1 for split in chosen] for i in range(languages)]).reshape(languages, len(chosen))
 
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
@@ -102,8 +102,10 @@ def train(labelled: DataFrame, check: Column, text: str = "text", lang: str = "l
     codes = codewords(len(languages))
     smooth = shares + 0.01 / FEATURES
     mean = lambda side: side.T.astype(float) @ smooth / np.maximum(side.sum(axis=0), 1)[:, None]
-    odds = (np.log(mean(codes > 0)) - np.log(mean(codes < 0))).T if codes.size else np.zeros((FEATURES, 0))
+    odds = (np.log(mean(codes > 0)) - np.log(mean(codes < 0))).T
     model = LanguageModel(languages, codes, odds, np.full(codes.shape, 1 / max(codes.shape[1], 1)))
+    if not codes.size:
+        return model
 
     def right_answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         right, seen = np.zeros(codes.shape), np.zeros(len(languages))
@@ -124,7 +126,7 @@ def train(labelled: DataFrame, check: Column, text: str = "text", lang: str = "l
     trust = np.full(codes.shape, 0.5)
     for language, bit, right, seen in found.itertuples(index=False):
         trust[languages.index(language), bit] = (right + 1) / (seen + 2)
-    model.trust = trust / trust.sum(axis=1, keepdims=True) if codes.size else trust
+    model.trust = trust / trust.sum(axis=1, keepdims=True)
     return model
 
 

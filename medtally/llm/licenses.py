@@ -109,8 +109,9 @@ def with_licenses(docs: DataFrame, text: str = "text", notices: list[tuple[str,
     """Add word counts, phrase places, ``base_labels``, ``labels`` and ``score``.
 
     ``score`` is the greatest share of a notice that a line holds, and 0 if none is
-    found.  A null text counts as empty.
+    found.  A null text counts as empty.  New columns replace old ones of the same name.
     """
+    docs = docs.drop("n_words", "n_base", "first_word", "last_word", "base", "base_labels", "labels", "score")
     notices = notices or NOTICES
     vocabulary = {word for _, notice in notices for word in notice.split()}
     frequency = word_frequencies(docs, text, vocabulary)

@@ -77,8 +77,9 @@ def with_draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep
     ``keep`` is the share of all tokens to draw.  A probability cannot pass 1, so
     where a cell would need more than it has, the sample falls short of its target.
     Nulls form groups of their own.  Rows without tokens weigh nothing and are drawn
-    like the rest of their cell.
+    like the rest of their cell.  New columns replace old ones of the same name.
     """
+    docs = docs.drop("weight", "probability", "drawn")
     cells = staged(docs.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing-tokens")
     weights = rake(cells, targets or flattened_targets(cells)).select(*[F.col(m).alias(f"__{m}") for m in MARGINS], "weight")
     same = [docs[m].eqNullSafe(weights[f"__{m}"]) for m in MARGINS]

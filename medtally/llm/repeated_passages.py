@@ -184,8 +184,9 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str
 
     A word goes if a window that covers it also starts earlier.  Null texts have no
     words.  Rows without an id are kept whole and are not compared; repeated rows
-    (same id and text) count as one document.
+    (same id and text) count as one document.  New columns replace old ones of the same name.
     """
+    docs = docs.drop("n_words", "n_removed", "kept_words")
     named = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     spans = repeated_spans(named, window).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("__spans"))
     joined = docs.join(spans.withColumnRenamed("id", "__id"), F.col(doc_id).cast("long") == F.col("__id"), "left").drop("__id")

@@ -94,14 +94,15 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
         _spread(F.min("source")).alias("source"),
         _spread(F.min("lang")).alias("language"),
     )
+    docs = docs.drop("shard", "slot")
     placed = docs.join(grow_tree(staged(texts, "shard-texts"), shards), "text_crc32")
-    placed = staged(placed.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_GROUPS)).cast("int")), "shards")
-    counts = placed.groupBy("shard", "group").agg(F.count("*").alias("rows"))
-    before = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "group", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    order = Window.partitionBy("shard", "group").orderBy("doc_id", "text_crc32")
-    numbered = placed.withColumn("number", F.row_number().over(order))
-    return numbered.join(starts, ["shard", "group"]).withColumn("slot", F.col("start") + F.col("number") - 1).drop("group", "start", "number")
+    placed = staged(placed.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_GROUPS)).cast("int")), "shards")
+    counts = placed.groupBy("shard", "__group").agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("shard").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "__group", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__start"))
+    order = Window.partitionBy("shard", "__group").orderBy("doc_id", "text_crc32")
+    numbered = placed.withColumn("__number", F.row_number().over(order))
+    return numbered.join(starts, ["shard", "__group"]).withColumn("slot", F.col("__start") + F.col("__number") - 1).drop("__group", "__start", "__number")
 
 
 def document_shards(spark: SparkSession, source_dir: str, shards: int = 24) -> DataFrame:
