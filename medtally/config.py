@@ -31,6 +31,3 @@ SYNC_TARGETS = ("target_a", "target_b")
 
 # Source tables the copy job may read.
 SOURCE_TABLES = ("visits", "visits_archive", "stays", "profiles", "requisitions", "patients")
-
-# Largest dimension, in rows, that is shipped to every executor for a join.
-MAX_BROADCAST_ROWS = 200_000

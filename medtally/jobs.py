@@ -31,7 +31,6 @@ from medtally.operators.relational import first_row, union_live_archive
 from medtally.plans import audit, inpatient, lab, outpatient, quality, snapshot, sync
 from medtally.plans.runlog import RunLog
 from medtally.session import new_run_dir
-from medtally.sources.sinks import append_rows, read_or_empty
 from medtally.sources.sinks import fanout_write as write_all
 from medtally.sources.staging import csv_stage_read, csv_stage_write
 from medtally.sources.tables import SourceTables
@@ -298,17 +297,13 @@ def union_live_archive_visits(spark: SparkSession, source_dir: str) -> DataFrame
 def run_success_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append success log rows for the outcome table and return what was appended."""
     rows = audit.run_success_log(_tables(spark, source_dir)["task_runs"])
-    path = f"{_output(spark, 'run_success_log')}/run_success"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _replaced(rows, f"{_output(spark, 'run_success_log')}/run_success", _as_of(spark))
 
 
 def run_failure_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append failure log rows for the outcome table and return what was appended."""
     rows = audit.run_failure_log(_tables(spark, source_dir)["task_runs"])
-    path = f"{_output(spark, 'run_failure_log')}/run_failure"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _replaced(rows, f"{_output(spark, 'run_failure_log')}/run_failure", _as_of(spark))
 
 
 def failed_task_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,54 +319,68 @@ def run_outcome_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 # Statistics table jobs ----------------------------------------------------
 
 
+def _stats_output(spark: SparkSession, job: str) -> str:
+    """The daily jobs fill one statistics table; runs without an output folder have their own."""
+    base = spark.conf.get("medtally.output", None)
+    return f"{base.rstrip('/')}/statistics" if base else new_run_dir(spark, job)
+
+
 def _stats(spark: SparkSession, out: str) -> tuple[snapshot.StatsTable, RunLog]:
     return snapshot.StatsTable(spark, f"{out}/facility_stats", f"{out}/staging"), RunLog(spark, f"{out}/logs")
 
 
 def outpatient_report_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insert last month's outpatient report as today's statistics rows; returns the day's rows."""
-    out = _output(spark, "outpatient_report_load")
+    out = _stats_output(spark, "outpatient_report_load")
     stats, log = _stats(spark, out)
     return snapshot.outpatient_report_load(spark, _tables(spark, source_dir), stats, log, out, _as_of(spark), _facility(spark))
 
 
-def _two_day_target(spark: SparkSession, tables, out: str):
+def _loaded_target(spark: SparkSession, tables, out: str):
+    """The statistics table with today's outpatient rows; days already there are left alone.
+
+    A run without an output folder gets the day before as well, which shows that
+    an update leaves other days alone.
+    """
     stats, log = _stats(spark, out)
     as_of = _as_of(spark)
-    for day in (as_of - timedelta(days=1), as_of):
+    days = [as_of] if spark.conf.get("medtally.output", None) else [as_of - timedelta(days=1), as_of]
+    for day in days:
+        if stats.has_day(day.date()):
+            continue
         snapshot.outpatient_report_load(spark, tables, stats, log, out, day, None)
     return stats, log, as_of
 
 
 def inpatient_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill today's statistics rows with last month's inpatient counts, keyed on facility and month."""
-    out = _output(spark, "inpatient_report_update")
+    out = _stats_output(spark, "inpatient_report_update")
     t = _tables(spark, source_dir)
-    stats, log, as_of = _two_day_target(spark, t, out)
+    stats, log, as_of = _loaded_target(spark, t, out)
     return snapshot.inpatient_report_update(spark, t, stats, log, out, as_of, None)
 
 
 def lab_report_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill today's statistics rows with last month's lab counts, keyed on facility."""
-    out = _output(spark, "lab_report_update")
+    out = _stats_output(spark, "lab_report_update")
     t = _tables(spark, source_dir)
-    stats, log, as_of = _two_day_target(spark, t, out)
+    stats, log, as_of = _loaded_target(spark, t, out)
     return snapshot.lab_report_update(spark, t, stats, log, out, as_of, None)
 
 
 def update_current_day_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed update of today's rows from the inpatient report; every target row returned."""
-    out = _output(spark, "update_current_day_keyed")
+    out = _stats_output(spark, "update_current_day_keyed")
     t = _tables(spark, source_dir)
-    stats, log, as_of = _two_day_target(spark, t, out)
+    stats, log, as_of = _loaded_target(spark, t, out)
     return snapshot.inpatient_report_update(spark, t, stats, log, out, as_of, None, job="inpatient_keyed_update")
 
 
 def update_current_day_unkeyed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The original unkeyed update: every row of today takes the last inpatient row by month."""
-    out = _output(spark, "update_current_day_unkeyed")
+    out = _stats_output(spark, "update_current_day_unkeyed")
     t = _tables(spark, source_dir)
-    stats, log, as_of = _two_day_target(spark, t, out)
+    stats, log, as_of = _loaded_target(spark, t, out)
     return snapshot.inpatient_report_update(
         spark, t, stats, log, out, as_of, int(param(spark, "update_facility")), keys=None,
         job="inpatient_unkeyed_update",
@@ -380,14 +389,14 @@ def update_current_day_unkeyed(spark: SparkSession, source_dir: str) -> DataFram
 
 def facility_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write today's wide statistics rows (outpatient, inpatient, lab) in one plan."""
-    out = _output(spark, "facility_snapshot")
+    out = _stats_output(spark, "facility_snapshot")
     stats, log = _stats(spark, out)
     return snapshot.write_snapshot(spark, _tables(spark, source_dir), stats, log, _as_of(spark), _facility(spark))
 
 
 def facility_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the daily snapshots of a day range, one partition per day."""
-    out = _output(spark, "facility_snapshot_backfill")
+    out = _stats_output(spark, "facility_snapshot_backfill")
     stats, _ = _stats(spark, out)
     return snapshot.write_backfill(
         spark, _tables(spark, source_dir), stats, as_date(param(spark, "start_day")),
@@ -397,7 +406,7 @@ def facility_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFram
 
 def monthly_final_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last snapshot of each facility and report month over a backfilled range."""
-    out = _output(spark, "monthly_final_stats")
+    out = _stats_output(spark, "monthly_final_stats")
     stats, _ = _stats(spark, out)
     snapshots = snapshot.write_backfill(
         spark, _tables(spark, source_dir), stats, as_date(param(spark, "start_day")), as_date(param(spark, "end_day")), None
@@ -442,28 +451,27 @@ def recent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return sync.recent_rows(_tables(spark, source_dir)["patients"], _as_of(spark), _lookback(spark))
 
 
-def _catalog_list(catalog: DataFrame, table: str) -> list[str]:
-    rows = (
-        catalog.where(
-            (F.col("table_name") == table) & (F.col("scope_code") == config.SYNC_SCOPE) & F.col("column_names").isNotNull()
-        )
-        .select("column_names")
-        .limit(1)
-        .collect()
-    )
-    if not rows:
-        raise ValueError(f"no column list for {table!r} in scope {config.SYNC_SCOPE}")
-    return list(rows[0].column_names)
+def _catalog_list(catalog: DataFrame, table: str, width: int) -> list[str]:
+    """The column list that the copy job uses for ``table``."""
+    for entry in sync.catalog_plan(catalog, {table: width}):
+        if entry.table_name == table and entry.status is None:
+            return entry.columns
+    raise ValueError(f"{table!r} has no column list of {width} names in scope {config.SYNC_SCOPE}")
+
+
+def _replaced(rows: DataFrame, path: str, run) -> DataFrame:
+    """Write ``rows`` as the whole output of one run and read them back; a rerun replaces them."""
+    path = f"{path}/run={sync.window_key(run)}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def append_by_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the patients window, shaped by its catalog column list, to a target."""
     t = _tables(spark, source_dir)
-    columns = _catalog_list(t["sync_catalog"], "patients")
+    columns = _catalog_list(t["sync_catalog"], "patients", len(t["patients"].columns))
     shaped = sync.append_by_catalog(sync.recent_rows(t["patients"], _as_of(spark), _lookback(spark)), columns)
-    path = f"{_output(spark, 'append_by_catalog')}/patients"
-    shaped.write.mode("append").parquet(path)
-    return spark.read.schema(shaped.schema).parquet(path)
+    return _replaced(shaped, f"{_output(spark, 'append_by_catalog')}/patients", _as_of(spark))
 
 
 def empty_to_null_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -479,7 +487,7 @@ def decimal_to_double_patients(spark: SparkSession, source_dir: str) -> DataFram
 def staging_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients staged as delimited text with a header and read back unchanged."""
     patients = _tables(spark, source_dir)["patients"]
-    path = f"{_output(spark, 'staging_roundtrip')}/patients-csv"
+    path = f"{new_run_dir(spark, 'staging_roundtrip')}/patients-csv"
     csv_stage_write(patients, path)
     return csv_stage_read(spark, path, patients.schema)
 
@@ -487,15 +495,12 @@ def staging_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_load_to_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the patients window as text, then load it as the copy loader does."""
     t = _tables(spark, source_dir)
-    out = _output(spark, "staging_load_to_target")
     patients = t["patients"]
-    csv_stage_write(sync.recent_rows(patients, _as_of(spark), _lookback(spark)), f"{out}/staging/patients")
-    columns = _catalog_list(t["sync_catalog"], "patients")
-    staged = csv_stage_read(spark, f"{out}/staging/patients", patients.schema)
-    loaded = sync.append_by_catalog(staged, columns)
-    target_schema = patients.schema
-    append_rows(loaded, f"{out}/target/patients", schema=target_schema)
-    return read_or_empty(spark, f"{out}/target/patients", target_schema)
+    staging = f"{new_run_dir(spark, 'staging_load_to_target')}/patients"
+    csv_stage_write(sync.recent_rows(patients, _as_of(spark), _lookback(spark)), staging)
+    columns = _catalog_list(t["sync_catalog"], "patients", len(patients.columns))
+    loaded = sync.append_by_catalog(csv_stage_read(spark, staging, patients.schema), columns)
+    return _replaced(loaded, f"{_output(spark, 'staging_load_to_target')}/target/patients", _as_of(spark))
 
 
 def fanout_write(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,10 +510,12 @@ def fanout_write(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = sync.SyncTargets(spark, f"{out}/targets")
     patients = t["patients"]
     window = sync.recent_rows(patients, _as_of(spark), _lookback(spark))
-    write_all(
-        window, targets.paths("patients"), f"{out}/staging/patients",
+    outcomes = write_all(
+        window, targets.paths("patients"), f"{new_run_dir(spark, 'fanout_write')}/patients",
         partition={"sync_window": sync.window_key(_as_of(spark))},
     )
+    if failed := [f"{x.target}: {x.error}" for x in outcomes if not x.ok]:
+        raise RuntimeError("not every target was written; " + "; ".join(failed))
     parts = [
         targets.read(name, "patients", patients.schema).select(F.lit(name).alias("target"), *patients.columns)
         for name in targets.names
@@ -522,7 +529,7 @@ def catalog_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "catalog_sync")
     targets = sync.SyncTargets(spark, f"{out}/targets")
     return sync.catalog_sync(
-        spark, t["sync_catalog"], _sources(t), targets, f"{out}/staging", _as_of(spark), _lookback(spark),
+        spark, t["sync_catalog"], _sources(t), targets, new_run_dir(spark, "catalog_sync"), _as_of(spark), _lookback(spark),
         log=RunLog(spark, f"{out}/logs"),
     )
 
@@ -537,7 +544,7 @@ def catalog_sync_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _output(spark, "catalog_sync_backfill")
     targets = sync.SyncTargets(spark, f"{out}/targets")
     copied = sync.catalog_sync_backfill(
-        spark, t["sync_catalog"], _sources(t), targets, f"{out}/staging",
+        spark, t["sync_catalog"], _sources(t), targets, new_run_dir(spark, "catalog_sync_backfill"),
         param(spark, "sync_start"), param(spark, "sync_end"), as_interval(param(spark, "sync_window")),
     )
     return sync.delivered_counts(targets, copied, _schemas(t, copied))
@@ -554,7 +561,7 @@ def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = sync.catalog_plan(t["sync_catalog"], {n: len(df.columns) for n, df in sources.items()})
     for run_ts in str(param(spark, "run_times")).split(","):
         sync.catalog_sync_incremental(
-            spark, t["sync_catalog"], sources, targets, marks, f"{out}/staging", run_ts, log=log, plan=plan
+            spark, t["sync_catalog"], sources, targets, marks, new_run_dir(spark, "catalog_sync_incremental"), run_ts, log=log, plan=plan
         )
     names = [e.table_name for e in plan if e.status is None]
     return sync.delivered_counts(targets, names, _schemas(t, names))

@@ -1,10 +1,6 @@
 """Unions, joins, distinct counts and conditional sums.
 
-These are thin, named compositions of DataFrame calls.  The one with a policy
-of its own is :func:`lookup_join`: it ships a dimension to every executor only
-after checking that the dimension is below a row bound, and otherwise falls
-back to a shuffled join, so a dimension that grows with the data never turns
-into an oversized broadcast.
+These are thin, named compositions of DataFrame calls.
 """
 
 from __future__ import annotations
@@ -14,7 +10,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medtally.config import MAX_BROADCAST_ROWS
 
 
 def union_live_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
@@ -26,21 +21,6 @@ def union_live_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
     return live.unionByName(archive.select(*[F.col(f"`{c}`") for c in live.columns]))
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
-
-    The answer is remembered per logical plan for the life of the process, so
-    a dimension used by several reports of one run is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
 def run_concurrently(fn, items, max_workers: int = 8) -> list:
     """Apply ``fn`` to independent ``items`` from several driver threads.
 
@@ -57,53 +37,16 @@ def run_concurrently(fn, items, max_workers: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting it only below a checked size."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return fact.join(side, on=list(on) if not isinstance(on, str) else on, how=how)
-
-
-def project_alias(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
-    """Select, compute and rename: ``{output name: column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``fact`` to a dimension, which Spark broadcasts only while it is small in bytes."""
+    return fact.join(dim, on=on if isinstance(on, str) else list(on), how=how)
 
-def multi_key_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join several frames on the same keys, left to right."""
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.join(other, list(keys), how)
-    return out
 
 
-def order_by_month(df: DataFrame) -> DataFrame:
-    """Ascending month number, ignoring the year, nulls last."""
-    return df.orderBy(F.asc_nulls_last("month"))
 
 
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Conjunction of equalities; a ``None`` value means no condition."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        if value is not None:
-            cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
 
 
-def filter_not_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows where ``col`` differs from ``value``; nulls are dropped as in SQL."""
-    return df.where(F.col(col) != F.lit(value))
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
 
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` with at least one equal-keyed row in ``right``.
@@ -132,32 +75,10 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return keyed.join(right.select(*keys), on=list(keys), how="left_anti").unionByName(unkeyed)
 
 
-def distinct_rows(df: DataFrame, cols: Iterable[Column | str]) -> DataFrame:
-    """Multi-column ``DISTINCT``; nulls compare equal."""
-    return df.select(*cols).distinct()
-
-
-def grouped_count(df: DataFrame, keys: Sequence[Column | str], name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_non_null(df: DataFrame, keys: Sequence[Column | str], cols: dict[str, str]) -> DataFrame:
-    """Several null-skipping counts in one pass: ``{output: column}``."""
-    return df.groupBy(*keys).agg(*[F.count(F.col(c)).alias(out) for out, c in cols.items()])
-
-
-def reaggregate_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sums partial counts at a coarser grain."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def first_row(df: DataFrame, order_by: Sequence[Column | str], cols: Sequence[str]) -> DataFrame:
     """The first row by ``order_by``: at most one row, none for empty input."""
     return df.orderBy(*order_by).limit(1).select(*cols)
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

@@ -211,16 +211,20 @@ def length_of_stay_monthly(stays: DataFrame) -> DataFrame:
 
     An admission recorded under several departments is one admission: its
     stay runs from the earliest admission to the latest discharge of its
-    valid rows.  Admissions discharged before they were admitted are left out
+    valid rows, and it is discharged only when it is in every department.  Admissions discharged before they were admitted are left out
     (they are reported by the stay anomaly check).  The first aggregation is
     keyed by admission, so a busy facility spreads over many tasks.
     """
     per_admission = (
         valid_stays(stays)
-        .where(F.col("admission_no").isNotNull() & F.col("discharge_ts").isNotNull())
+        .where(F.col("admission_no").isNotNull())
         .groupBy("facility_code", "admission_no")
-        .agg(F.min("admit_ts").alias("admit_ts"), F.max("discharge_ts").alias("discharge_ts"))
-        .where(F.col("discharge_ts") >= F.col("admit_ts"))
+        .agg(
+            F.min("admit_ts").alias("admit_ts"),
+            F.max("discharge_ts").alias("discharge_ts"),
+            F.bool_or(F.col("discharge_ts").isNull()).alias("open"),
+        )
+        .where(~F.col("open") & (F.col("discharge_ts") >= F.col("admit_ts")))
         .select(
             "facility_code",
             F.year("discharge_ts").alias("year"),
@@ -377,8 +381,8 @@ FROM tuples GROUP BY ALL
 LENGTH_OF_STAY_MONTHLY_SQL = """
 WITH adm AS (
   SELECT facility_code, admission_no, min(admit_ts) AS admit_ts, max(discharge_ts) AS discharge_ts
-  FROM stays WHERE is_valid = 1 AND admission_no IS NOT NULL AND discharge_ts IS NOT NULL
-  GROUP BY ALL
+  FROM stays WHERE is_valid = 1 AND admission_no IS NOT NULL
+  GROUP BY ALL HAVING count(*) = count(discharge_ts)
 ), kept AS (
   SELECT facility_code, CAST(year(discharge_ts) AS INTEGER) AS year, CAST(month(discharge_ts) AS INTEGER) AS month,
          epoch_us(discharge_ts) - epoch_us(admit_ts) AS micros

@@ -81,6 +81,26 @@ class StatsTable:
             rows = parquet_stage_write(rows, f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}")
         replace_partitions(rows, self.path, ["snapshot_date"])
 
+    def replace_range(self, rows: DataFrame, start_day, end_day, facility: int | None = None) -> None:
+        """Make ``rows`` the whole content of every day from start to end.
+
+        Days without new rows end up empty.  With ``facility``, the other
+        facilities' rows of those days stay.
+        """
+        held = [day for day in days_between(start_day, end_day) if self.has_day(day)]
+        if not held:
+            return self.replace_days(rows, reads_table=False)
+        rows = as_stats_rows(rows)
+        if facility is not None:
+            others = self.read().where(F.col("snapshot_date").between(date_lit(held[0]), date_lit(held[-1])))
+            rows = rows.unionByName(others.where(~F.col("facility_code").eqNullSafe(F.lit(facility))))
+        rows = parquet_stage_write(rows, f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}")
+        filled = {row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()}
+        replace_partitions(rows, self.path, ["snapshot_date"])
+        for day in {as_date(day) for day in held} - filled:
+            nothing = rows.limit(0).drop("snapshot_date")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/snapshot_date={day.isoformat()}")
+
 
 def facility_snapshot(
     tables: Mapping[str, DataFrame], as_of, facility: int | None = None
@@ -277,7 +297,7 @@ def write_snapshot(
     as_of = as_datetime(as_of)
     try:
         snap = facility_snapshot(tables, as_of, facility)
-        stats.replace_days(snap, reads_table=False)
+        stats.replace_range(snap, as_of.date(), as_of.date(), facility)
         log.success("facility_snapshot", "write_snapshot", as_of)
     except Exception as exc:
         log.failure("facility_snapshot", "write_snapshot", as_of, f"{type(exc).__name__}: {exc}")
@@ -289,7 +309,7 @@ def write_backfill(
     spark: SparkSession, tables: Mapping[str, DataFrame], stats: StatsTable, start_day, end_day, facility: int | None = None
 ) -> DataFrame:
     """Replace the partitions of every day in the range; rerunning is idempotent."""
-    stats.replace_days(facility_snapshot_backfill(spark, tables, start_day, end_day, facility), reads_table=False)
+    stats.replace_range(facility_snapshot_backfill(spark, tables, start_day, end_day, facility), start_day, end_day, facility)
     lo, hi = as_date(start_day), as_date(end_day)
     return stats.read().where((F.col("snapshot_date") >= date_lit(lo)) & (F.col("snapshot_date") <= date_lit(hi)))
 

@@ -14,6 +14,7 @@ window, so a retry of the same window replaces rather than duplicates rows.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -33,7 +34,7 @@ from medtally.sources.staging import parquet_stage_write
 # Names the copy job accepts: only lower-case letters, digits and underscores.
 COPYABLE_NAME = r"^[a-z0-9_]+$"
 # A plain SQL identifier: lower-case letters, digits and underscores, not starting with a digit.
-IDENTIFIER_NAME = r"^[a-z_][a-z0-9_]*$"
+IDENTIFIER_NAME = r"\A[a-z_][a-z0-9_]*\z"
 
 STATUS_BAD_NAME = "bad_name"
 STATUS_NO_COLUMNS = "no_columns"
@@ -72,7 +73,7 @@ def catalog_validation(
     per_name = catalog.groupBy("table_name").agg(
         F.count(F.lit(1)).cast("int").alias("listings"),
         F.max(in_scope).alias("has_columns"),
-        F.max(F.when(in_scope, F.size("column_names"))).alias("list_length"),
+        F.size(F.max(F.when(in_scope, F.col("column_names")))).alias("list_length"),
     )
     columns = F.try_element_at(_column_count_map(source_columns), F.col("table_name"))
     exists = columns.isNotNull()
@@ -298,24 +299,14 @@ def _log_targets(log: RunLog, job: str, run_ts, errors: dict[str, list[str]]) ->
 def backfill_windows(df: DataFrame, start, end, lookback, ts: str = "entry_ts") -> DataFrame:
     """Rows with ``start <= ts <= end``, each tagged with exactly one window.
 
-    Windows are ``[start + k*L, start + (k+1)*L]``; a row on a shared boundary
-    goes to the later window, and a row at ``end`` to the last one, so every
-    row is delivered once.
+    Windows are ``[k*L, (k+1)*L)`` since 1970, whatever the range, so a row always
+    belongs to the same window and one on a boundary belongs to the later window.
     """
-    start, end = as_datetime(start), as_datetime(end)
     step = int(as_interval(lookback).total_seconds() * 1_000_000)
-    span = int((end - start).total_seconds() * 1_000_000)
-    last = max((span + step - 1) // step - 1, 0)
-    offset = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{start.isoformat(sep=' ')}', `{ts}`) div {step}")
-    k = F.least(offset.cast("long"), F.lit(last))
-    window_start = ts_lit(start)
-    rows = where_between(df, ts, start, end, closed_right=True).withColumn("_k", k)
-    return rows.withColumn(
-        "sync_window",
-        F.date_format(
-            F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step), window_start), "yyyyMMdd'T'HHmmssSSSSSS"
-        ),
-    ).drop("_k")
+    epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    number = F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)) / F.lit(step))
+    window = F.date_format(F.timestamp_add("MICROSECOND", number * F.lit(step), epoch), "yyyyMMdd'T'HHmmssSSSSSS")
+    return where_between(df, ts, as_datetime(start), as_datetime(end), closed_right=True).withColumn("sync_window", window)
 
 
 def catalog_sync_backfill(
@@ -330,18 +321,29 @@ def catalog_sync_backfill(
 ) -> list[str]:
     """Copy ``[start, end]`` in consecutive windows, each window a partition per target.
 
-    Rerunning any range replaces its windows' partitions, so nothing doubles.
-    Returns the names of the copied tables.
+    Rerunning any range replaces its rows and no others: where the range covers a
+    part of a window only, the window's other rows are kept.  Returns the names of
+    the copied tables.
     """
     source_columns = {name: len(df.columns) for name, df in sources.items()}
     entries = [e for e in catalog_plan(catalog, source_columns) if e.status is None]
 
     def copy(entry: CatalogEntry) -> str:
-        shaped = append_by_catalog(sources[entry.table_name], entry.columns)
-        tagged = backfill_windows(shaped, start, end, lookback)
-        staged = parquet_stage_write(tagged, f"{staging_root}/{entry.table_name}")
-        for path in targets.paths(entry.table_name).values():
-            replace_partitions(staged, path, ["sync_window"])
+        source = sources[entry.table_name]
+        tagged = backfill_windows(source, start, end, lookback)
+        shaped = append_by_catalog(tagged, [*entry.columns, "sync_window"])
+        root = f"{staging_root}/{entry.table_name}-{uuid.uuid4().hex[:12]}"
+        staged = parquet_stage_write(shaped, f"{root}/new")
+        entered = entry.columns[source.columns.index("entry_ts")]
+        edges = backfill_windows(
+            spark.createDataFrame([(as_datetime(start),), (as_datetime(end),)], "entry_ts timestamp_ntz"), start, end, lookback
+        )
+        edges = [row.sync_window for row in edges.collect()]
+        for target, path in targets.paths(entry.table_name).items():
+            held = read_or_empty(spark, path, staged.schema).where(F.col("sync_window").isin(edges))
+            outside = (F.col(f"`{entered}`") < ts_lit(start)) | (F.col(f"`{entered}`") > ts_lit(end))
+            kept = parquet_stage_write(held.where(outside), f"{root}/{target}")
+            replace_partitions(staged.unionByName(kept).hint("rebalance", "sync_window"), path, ["sync_window"])
         return entry.table_name
 
     return run_concurrently(copy, entries)

@@ -24,7 +24,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """A Parquet table read with ``schema``; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -38,24 +40,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
-def append_rows(df: DataFrame, path: str, mapping: Mapping[str, str] | None = None, schema: T.StructType | None = None) -> None:
-    """Append ``df`` to a Parquet table, optionally renaming and typing columns.
-
-    ``mapping`` maps target column to source column; target columns of
-    ``schema`` absent from the mapping are written as typed nulls.
-    """
-    if mapping is not None or schema is not None:
-        mapping = dict(mapping or {c: c for c in df.columns})
-        fields = schema.fields if schema is not None else [T.StructField(c, df.schema[s].dataType) for c, s in mapping.items()]
-        df = df.select(
-            *[
-                (F.col(f"`{mapping[f.name]}`") if f.name in mapping else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in fields
-            ]
-        )
-    df.write.mode("append").parquet(path)
-
-
 @dataclass
 class WriteOutcome:
     target: str
@@ -76,9 +60,13 @@ def fanout_write(
     With ``partition`` (column to value), each target's partition for that
     value is replaced, so repeating the run changes nothing.  Without it the
     rows are appended.  With ``skip_empty``, an empty extract writes nothing.
-    Errors are caught per target and reported.
+    Errors are caught per target and reported; an extract that cannot be staged
+    is reported for every target.
     """
-    staged, rows = parquet_stage_counted(df, staging_path)
+    try:
+        staged, rows = parquet_stage_counted(df, staging_path)
+    except Exception as exc:
+        return [WriteOutcome(name, False, 0, f"{type(exc).__name__}: {exc}") for name in targets]
     if skip_empty and rows == 0:
         return [WriteOutcome(name, True, 0) for name in targets]
 

@@ -8,6 +8,7 @@ microseconds and let quoted values span lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -30,14 +31,27 @@ WRITE_OPTIONS = {**_COMMON, "emptyValue": '""', "quoteAll": "false"}
 READ_OPTIONS = {**_COMMON, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
+def _text_columns(schema: T.StructType) -> set[str]:
+    return {field.name for field in schema if isinstance(field.dataType, T.StringType)}
+
+
 def csv_stage_write(df: DataFrame, path: str) -> None:
-    """Write ``df`` as delimited text with one header line per file."""
+    """Write ``df`` as delimited text with one header line per file.
+
+    A text's leading backslash is doubled, so that no text equals the null marker.
+    """
+    texts = _text_columns(df.schema)
+    quoted = lambda c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c)
+    df = df.select(*[quoted(df[f"`{c}`"]).alias(c) if c in texts else df[f"`{c}`"] for c in df.columns])
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def csv_stage_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read staged text with ``schema``; the header line is skipped, never inferred."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    texts = _text_columns(schema)
+    plain = lambda c: F.when(F.startswith(c, F.lit("\\")), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+    return df.select(*[plain(df[f"`{c}`"]).alias(c) if c in texts else df[f"`{c}`"] for c in df.columns])
 
 
 def parquet_stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -47,8 +61,6 @@ def parquet_stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     scans the staged rows to count them.
     """
     from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     seen = Observation("staged")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(seen.get.get("rows", 0))

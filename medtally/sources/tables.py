@@ -22,11 +22,6 @@ def _hadoop_status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath)
 
 
-# Table schemas seen in this process, by path.  Reading a table with a known
-# schema skips footer inference; its files are still listed on every read, so
-# newly appended files are always included.
-_SCHEMAS: dict[str, object] = {}
-
 
 class SourceTables:
     """Named Parquet tables under ``root``."""
@@ -52,12 +47,7 @@ class SourceTables:
             if path is None:
                 raise KeyError(f"no table {name!r} under {self.root}")
             try:
-                if path in _SCHEMAS:
-                    df = self.spark.read.schema(_SCHEMAS[path]).parquet(path)
-                else:
-                    df = self.spark.read.parquet(path)
-                    _SCHEMAS[path] = df.schema
-                self._cache[name] = df
+                self._cache[name] = self.spark.read.parquet(path)
             except AnalysisException as exc:
                 raise KeyError(f"table {name!r} cannot be read: {exc}") from exc
         return self._cache[name]
@@ -93,14 +83,15 @@ def write_by_month(df: DataFrame, path: str, ts: str = "entry_ts", mode: str = "
 
     Reports then list and read only the months their window needs; within a
     month, rows are sorted by ``ts`` so Parquet row-group statistics skip the
-    rest.  Rows without a time go to the null partition.
+    rest.  Rows without a time go to the null partition.  A month too large for
+    one task is split over several.
     """
     from pyspark.sql import functions as F
 
     part = f"{ts}_month"
     laid_out = df.withColumn(part, F.trunc(F.to_date(F.col(ts)), "month"))
     (
-        laid_out.repartition(part)
+        laid_out.hint("rebalance", part)
         .sortWithinPartitions(part, ts)
         .write.mode(mode)
         .partitionBy(part)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from helpers import bag, d, rows
 from medtally.functions import dates, values
-from medtally.operators.relational import multi_key_join, order_by_month, project_alias
 from medtally.operators.update import update_current_day
 from medtally.schemas import STATS_SCHEMA
 
@@ -46,16 +45,6 @@ def test_decode_and_case(spark):
     assert spark.range(1).select(text.alias("t"), size.alias("n")).collect()[0] == ("a, b", 2)
 
 
-def test_relational_helpers(spark):
-    a = spark.createDataFrame([(1, 12, 5)], "k int, month int, x int")
-    b = spark.createDataFrame([(1, 12, 6)], "k int, month int, y int")
-    joined = multi_key_join([a, b], ["k", "month"])
-    assert joined.collect()[0].asDict() == {"k": 1, "month": 12, "x": 5, "y": 6}
-    assert project_alias(a, {"key": "k", "double": F.col("x") * 2}).collect()[0] == (1, 10)
-    months = spark.createDataFrame([(12,), (None,), (1,)], "month int")
-    assert [r.month for r in order_by_month(months).collect()] == [1, 12, None]
-
-
 def test_update_current_day_keeps_other_days(spark):
     def stat(code, day, adm):
         return {"facility_code": code, "month": 2, "year": 2024, "admissions": adm, "snapshot_date": d(day)}

@@ -63,16 +63,6 @@ def test_overlap_and_repeats_by_brute_force(spark, tables):
     assert bag(quality.visits_repeated_rows(live, archive)) == repeats
 
 
-def test_lookup_join_falls_back_above_the_bound(spark):
-    fact = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
-    dim = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "k int, name string")
-    small = relational.lookup_join(fact, dim, "k", max_broadcast_rows=10)
-    big = relational.lookup_join(fact, dim, "k", max_broadcast_rows=2)
-    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
-    assert bag(small) == bag(big)
-
-
 def test_null_keys_are_kept_by_anti_join(spark):
     left = spark.createDataFrame([(1, 1), (None, 2), (3, 3)], "k int, v int")
     right = spark.createDataFrame([(1,), (None,)], "k int")

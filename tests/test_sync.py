@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from helpers import ts
+from helpers import bag, ts
 from medtally import config
 from medtally.functions.sqltext import render_sql
 from medtally.plans import sync
@@ -89,7 +89,7 @@ def test_backfill_windows_deliver_boundary_rows_once(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id bigint, entry_ts timestamp_ntz")
     tagged = sync.backfill_windows(df, start, end, step).collect()
     assert sorted(r.id for r in tagged) == sorted(i for i, t in enumerate(times) if t is not None and start <= t <= end)
-    assert len({r.sync_window for r in tagged}) == 6
+    assert len({r.sync_window for r in tagged}) == 7
 
 
 def test_backfill_job_counts(spark, items, catalog):
@@ -202,3 +202,36 @@ def test_fanout_targets_identical_and_repeat_changes_nothing(spark, tables):
     assert a.count() == window.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(window).count() == 0
+
+
+def test_backfill_reruns_leave_every_row_once(spark, items):
+    out = tempfile.mkdtemp(prefix="medtally-test-")
+    targets = sync.SyncTargets(spark, f"{out}/targets")
+    names = ["entered" if c == "entry_ts" else f"t_{c}" for c in items.columns]
+    catalog = spark.createDataFrame([("items", names, 100)], "table_name string, column_names array<string>, scope_code int")
+    day = datetime(2024, 3, 14)
+    ranges = [(0, 24), (0, 24), (12, 24), (6, 12), (23.9, 24), (24, 30)]
+    for a, b in ranges:
+        start, end = day + timedelta(hours=a), day + timedelta(hours=b)
+        sync.catalog_sync_backfill(spark, catalog, {"items": items}, targets, f"{out}/staging", start, end)
+    expected = sorted(r.id for r in items.collect() if r.entry_ts and day <= r.entry_ts <= day + timedelta(hours=30))
+    for target in config.SYNC_TARGETS:
+        assert sorted(r.t_id for r in targets.read(target, "items").collect()) == expected
+
+
+def test_staged_text_may_look_like_the_null_marker(spark):
+    df = spark.createDataFrame([("\\N",), ("\\",), ("\\\\N",), (None,), ("",), ("a\\N",)], "v string")
+    path = tempfile.mkdtemp(prefix="medtally-test-") + "/csv"
+    csv_stage_write(df, path)
+    assert bag(csv_stage_read(spark, path, df.schema)) == bag(df)
+
+
+def test_jobs_rerun_with_an_output_folder_return_the_same_rows(spark, sf_dir):
+    from medtally import jobs
+
+    spark.conf.set("medtally.output", tempfile.mkdtemp(prefix="medtally-test-"))
+    try:
+        for job in (jobs.append_by_catalog, jobs.staging_load_to_target, jobs.run_success_log, jobs.run_failure_log, jobs.facility_snapshot):
+            assert bag(job(spark, sf_dir)) == bag(job(spark, sf_dir))
+    finally:
+        spark.conf.unset("medtally.output")
