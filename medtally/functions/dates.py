@@ -112,16 +112,6 @@ def where_between(df: DataFrame, ts: str, lo, hi, closed_right: bool = False) ->
     return rows
 
 
-def previous_month_full(df: DataFrame, ts: str, as_of) -> DataFrame:
-    """Rows whose ``ts`` falls in the whole month before ``as_of``'s month."""
-    lo, hi = report_window(as_of, include_last_day=True)
-    return df.where(in_range(ts, lo, hi))
-
-
-def previous_month_short(df: DataFrame, ts: str, as_of) -> DataFrame:
-    """Rows of the previous month without its last day."""
-    lo, hi = report_window(as_of)
-    return df.where(in_range(ts, lo, hi))
 
 
 def trailing_window(as_of, lookback) -> tuple[datetime, datetime]:
@@ -129,15 +119,6 @@ def trailing_window(as_of, lookback) -> tuple[datetime, datetime]:
     return end - as_interval(lookback), end
 
 
-def trailing_interval(df: DataFrame, ts: str, as_of, lookback) -> DataFrame:
-    """Rows with ``as_of - lookback <= ts <= as_of`` (both ends closed)."""
-    lo, hi = trailing_window(as_of, lookback)
-    return df.where(in_range(ts, lo, hi, closed_right=True))
-
-
-def same_day(df: DataFrame, col: str, as_of) -> DataFrame:
-    """Rows whose ``col`` (a date or timestamp) falls on ``as_of``'s day."""
-    return df.where(F.to_date(F.col(col)) == date_lit(as_of))
 
 
 def is_last_day_of_month(col: Column | str) -> Column:
@@ -159,34 +140,3 @@ def days_between(start_day, end_day) -> list[date]:
 def trunc_day(col: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return F.to_date(F.col(col) if isinstance(col, str) else col)
-
-
-def trunc_month(col: Column | str) -> Column:
-    """The first day of the value's month."""
-    return F.trunc(trunc_day(col), "month")
-
-
-def add_months_col(col: Column | str, months: int) -> Column:
-    return F.add_months(trunc_day(col), months)
-
-
-def minus_days(col: Column | str, days: int) -> Column:
-    return F.date_sub(trunc_day(col), days)
-
-
-def minus_interval(col: Column | str, interval) -> Column:
-    """A timestamp moved back by ``interval`` (a timedelta or text such as ``'10 minutes'``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    seconds = int(as_interval(interval).total_seconds() * 1_000_000)
-    return F.timestamp_add("MICROSECOND", F.lit(-seconds), c)
-
-
-def month_and_year(col: Column | str) -> tuple[Column, Column]:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.month(c), F.year(c)
-
-
-def format_and_cast(col: Column | str, pattern: str, to: str = "int") -> Column:
-    """Format a date or timestamp with a Spark pattern (``'MM'``, ``'yyyy'``) and cast it."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, pattern).cast(to)

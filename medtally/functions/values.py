@@ -69,18 +69,3 @@ def run_message(task: Column | str, job: Column | str, ts: Column | str) -> Colu
         F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss"),
         F.lit("."),
     )
-
-
-def decode_value(col: Column | str, mapping: dict, default=None) -> Column:
-    """Map listed values to results, everything else (null included) to ``default``."""
-    c = _col(col)
-    out = None
-    for key, value in mapping.items():
-        out = F.when(c == F.lit(key), F.lit(value)) if out is None else out.when(c == F.lit(key), F.lit(value))
-    return F.lit(default) if out is None else out.otherwise(F.lit(default))
-
-
-def case_when(cond: Column, value, default=0) -> Column:
-    """Searched ``CASE``: ``value`` where ``cond`` holds, else ``default``."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return F.when(cond, v).otherwise(F.lit(default))

@@ -28,7 +28,7 @@ from medtally import config
 from medtally.functions.dates import as_date, as_datetime, as_interval
 from medtally.functions.values import decimal_to_double, empty_to_null
 from medtally.operators.relational import first_row, union_live_archive
-from medtally.plans import audit, inpatient, lab, outpatient, quality, snapshot, sync
+from medtally.plans import audit, continuity, inpatient, lab, outpatient, quality, snapshot, sync
 from medtally.plans.runlog import RunLog
 from medtally.session import new_run_dir
 from medtally.sources.sinks import fanout_write as write_all
@@ -242,6 +242,22 @@ def summary_compliance_by_department(spark: SparkSession, source_dir: str) -> Da
     return inpatient.summary_compliance_by_department(t["stays"], t["profiles"])
 
 
+def bed_occupancy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients in bed per facility, ward and day over the whole history."""
+    return continuity.bed_occupancy_daily(_tables(spark, source_dir)["stays"])
+
+
+def readmissions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ended admissions per facility and month, and those followed by another within 30 days."""
+    return continuity.readmissions_monthly(_tables(spark, source_dir)["stays"])
+
+
+def entry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a facility entered no visits, stays or lab requests."""
+    t = _tables(spark, source_dir)
+    return continuity.entry_gaps(t["visits"], t["visits_archive"], t["stays"], t["requisitions"])
+
+
 # Data quality -----------------------------------------------------------
 
 

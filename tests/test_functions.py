@@ -10,23 +10,6 @@ from medtally.operators.update import update_current_day
 from medtally.schemas import STATS_SCHEMA
 
 
-def test_date_helpers(spark):
-    df = spark.createDataFrame([(datetime(2024, 3, 15, 10, 5, 0, 123456),)], "ts timestamp_ntz")
-    r = df.select(
-        dates.trunc_day("ts").alias("day"),
-        dates.trunc_month("ts").alias("month_start"),
-        dates.add_months_col("ts", -1).alias("prev"),
-        dates.minus_days("ts", 1).alias("yesterday"),
-        dates.minus_interval("ts", "10 minutes").alias("earlier"),
-        dates.format_and_cast("ts", "MM").alias("mm"),
-        dates.format_and_cast("ts", "yyyy").alias("yyyy"),
-        *[c.alias(n) for c, n in zip(dates.month_and_year("ts"), ("m", "y"))],
-    ).collect()[0]
-    assert r.day == date(2024, 3, 15) and r.month_start == date(2024, 3, 1) and r.prev == date(2024, 2, 15)
-    assert r.yesterday == date(2024, 3, 14)
-    assert r.earlier == datetime(2024, 3, 15, 9, 55, 0, 123456)
-    assert (r.mm, r.yyyy, r.m, r.y) == (3, 2024, 3, 2024)
-
 
 def test_report_windows():
     assert dates.report_window("2024-03-15 00:00:00") == (datetime(2024, 2, 1), datetime(2024, 2, 29))
@@ -35,14 +18,6 @@ def test_report_windows():
     assert dates.as_interval("1 day") == timedelta(days=1)
 
 
-def test_decode_and_case(spark):
-    df = spark.createDataFrame([(2,), (1,), (None,)], "c int")
-    got = [r.x for r in df.select(values.decode_value("c", {2: 1}, 0).alias("x")).collect()]
-    assert got == [1, 0, 0]
-    got = [r.x for r in df.select(values.case_when(F.col("c") == 1, 5).alias("x")).collect()]
-    assert got == [0, 5, 0]
-    text, size = values.column_list_text(F.array(F.lit("a"), F.lit("b")))
-    assert spark.range(1).select(text.alias("t"), size.alias("n")).collect()[0] == ("a, b", 2)
 
 
 def test_update_current_day_keeps_other_days(spark):
