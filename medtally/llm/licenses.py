@@ -58,7 +58,8 @@ def _count_words(spaced: Column) -> Column:
 def phrase_columns(spaced: Column) -> dict[str, Column]:
     """Number of phrases, words before the first and last one, and their labels."""
     found = reduce(Column.__or__, [F.contains(spaced, F.lit(f" {phrase} ")) for phrase in PHRASES])
-    parts = F.split(spaced, f"(?= (?:{'|'.join(PHRASES)}) )")
+    # The mark in front keeps the first part where a text begins with a phrase.
+    parts = F.split(F.concat(F.lit("^"), spaced), f"(?= (?:{'|'.join(PHRASES)}) )")
     words = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
     return {
         "n_base": F.when(found, F.size(parts) - 1).otherwise(0).cast("long"),

@@ -190,6 +190,20 @@ def test_license_phrases_and_notices(spark, empty):
     assert licenses.with_licenses(empty).count() == 0
 
 
+def test_license_phrases_equal_a_scan_by_word(spark):
+    parts = ["MIT", "License", "apache", "LICENSE", "general", "Public", "license,", "\n", "-", "É", "\u212a", "\u0130", "mit license"]
+    draw = random.Random(4)
+    rows = [(0, "MIT License"), (1, "...Apache license"), *((i, " ".join(draw.choices(parts, k=draw.randrange(12)))) for i in range(2, 300))]
+    found = {r.doc_id: r for r in licenses.with_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        lowered = re.sub("[A-Z]", lambda c: c[0].lower(), text)
+        every = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        at = {j: label for phrase, label in licenses.PHRASES.items() for j in range(len(every)) if every[j : j + phrase.count(" ") + 1] == phrase.split()}
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(every), len(at), min(at, default=None), max(at, default=None)), text
+        assert r.base_labels == ",".join(sorted(set(at.values())))
+
+
 def test_shards_are_even_and_keep_copies_together(spark, empty):
     rows = [(i, passage(i % 500, 5 + i % 60), ["en", "de", None][i % 3], f"s{i % 7}", None, None, None) for i in range(600)]
     sized = sharding.with_size(spark.createDataFrame(rows, SCHEMA))
