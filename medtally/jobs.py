@@ -8,6 +8,8 @@ deployment sets them with ``--conf``:
 * ``medtally.facility``: one facility code, or unset for every facility;
 * ``medtally.lookback``: the copy window, such as ``10 minutes``;
 * ``medtally.start_day`` / ``medtally.end_day``: a backfill range;
+* ``medtally.daily_start`` / ``medtally.daily_end``: the days of a run of all daily jobs;
+* ``medtally.archive_cutoff``: visits entered before it move to the archive;
 * ``medtally.output``: where jobs write tables, logs and staging (default: a
   fresh run folder under ``spark.checkpoint.dir``);
 * ``medtally.max_files_per_trigger``: how many new source files a stream
@@ -28,7 +30,7 @@ from medtally import config
 from medtally.functions.dates import as_date, as_datetime, as_interval
 from medtally.functions.values import decimal_to_double, empty_to_null
 from medtally.operators.relational import first_row, union_live_archive
-from medtally.plans import audit, continuity, inpatient, lab, outpatient, quality, snapshot, sync
+from medtally.plans import archiving, audit, continuity, inpatient, lab, outpatient, quality, snapshot, sync
 from medtally.plans.runlog import RunLog
 from medtally.session import new_run_dir
 from medtally.sources.sinks import fanout_write as write_all
@@ -45,6 +47,9 @@ DEFAULTS = {
     "lookback": "1 day",
     "start_day": "2024-02-20",
     "end_day": "2024-04-05",
+    "daily_start": "2024-02-29",
+    "daily_end": "2024-03-02",
+    "archive_cutoff": "2024-01-01 00:00:00",
     "sync_start": "2024-03-14 00:00:00",
     "sync_end": "2024-03-15 00:00:00",
     "sync_window": "10 minutes",
@@ -430,6 +435,35 @@ def monthly_final_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.monthly_final_stats(snapshots)
 
 
+def daily_statistics_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the outpatient, inpatient and lab jobs day after day on one statistics table."""
+    out = _stats_output(spark, "daily_statistics_run")
+    stats, log = _stats(spark, out)
+    return snapshot.daily_statistics_run(
+        spark, _tables(spark, source_dir), stats, log, out, as_date(param(spark, "daily_start")), as_date(param(spark, "daily_end"))
+    )
+
+
+def failed_run_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the statistics rows of facilities and days whose report jobs failed for good."""
+    stats, _ = _stats(spark, _stats_output(spark, "failed_run_recovery"))
+    return snapshot.failed_run_recovery(spark, _tables(spark, source_dir), stats)
+
+
+def archive_old_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the live and archive visits as they are after old visits have moved; returns both.
+
+    The source tables stay as they are, so a run that was stopped can be repeated.
+    """
+    t = _tables(spark, source_dir)
+    moved = archiving.archive_old_visits(t["visits"], t["visits_archive"], param(spark, "archive_cutoff"), _as_of(spark))
+    out = _output(spark, "archive_old_visits")
+    live, archive = (_replaced(df, f"{out}/{name}", _as_of(spark)) for df, name in zip(moved, ("visits", "visits_archive"), strict=True))
+    named = lambda df, name: df.select(F.lit(name).alias("table_name"), *live.columns, "archived_ts")
+    live_rows = live.withColumn("archived_ts", F.lit(None).cast(archive.schema["archived_ts"].dataType))
+    return named(live_rows, "visits").unionByName(named(archive, "visits_archive"))
+
+
 # Catalog and copy jobs ------------------------------------------------------
 
 

@@ -34,6 +34,8 @@ from medtally.sources.staging import csv_stage_read, csv_stage_write, parquet_st
 
 INPATIENT_COLUMNS = ("admissions", "discharges", "summaries")
 LAB_COLUMNS = ("requests", "samples", "results")
+#: The jobs that fill the statistics table.
+REPORT_JOBS = ("outpatient_monthly", "inpatient_monthly", "lab_monthly")
 
 
 def as_stats_rows(df: DataFrame, snapshot_day=None) -> DataFrame:
@@ -94,6 +96,16 @@ class StatsTable:
         if facility is not None:
             others = self.read().where(F.col("snapshot_date").between(date_lit(held[0]), date_lit(held[-1])))
             rows = rows.unionByName(others.where(~F.col("facility_code").eqNullSafe(F.lit(facility))))
+        self._replace_held(rows, held)
+
+    def replace_rows(self, rows: DataFrame, pairs: DataFrame) -> None:
+        """Make ``rows`` the only ones of ``pairs`` (facility_code, snapshot_date); all others stay."""
+        days = [row.snapshot_date for row in pairs.select("snapshot_date").distinct().collect()]
+        others = self.read().where(F.col("snapshot_date").isin(days)).join(pairs, ["facility_code", "snapshot_date"], "left_anti")
+        self._replace_held(as_stats_rows(rows).unionByName(others.select(*STATS_COLUMNS)), [day for day in days if self.has_day(day)])
+
+    def _replace_held(self, rows: DataFrame, held: Sequence) -> None:
+        """Replace the days of ``rows``, and empty those of the ``held`` days that have none."""
         rows = parquet_stage_write(rows, f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}")
         filled = {row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()}
         replace_partitions(rows, self.path, ["snapshot_date"])
@@ -117,21 +129,9 @@ def facility_snapshot(
     return as_stats_rows(joined, as_datetime(as_of).date())
 
 
-def facility_snapshot_backfill(
-    spark: SparkSession, tables: Mapping[str, DataFrame], start_day, end_day, facility: int | None = None
-) -> DataFrame:
-    """The snapshots of every day in ``[start_day, end_day]`` in one plan.
-
-    A day's snapshot depends only on its month, so each report month is
-    computed once from the history reports, restricted to the months the
-    range needs, and joined to the range's days on the report month.  The
-    days table has one row per day of the range, a bound known before the
-    job runs, so it is broadcast.
-    """
-    days = days_between(start_day, end_day)
-    first_report = report_month(days[0])[0]
-    last_report = report_month(days[-1])[0]
-    lo, hi = first_report, shift_months(last_report, 1)
+def _month_statistics(tables: Mapping[str, DataFrame], first_day, last_day, facility: int | None = None) -> DataFrame:
+    """All measures per facility for each month that snapshots from first to last day report."""
+    lo, hi = report_month(first_day)[0], shift_months(report_month(last_day)[0], 1)
     visits = where_between(tables["visits"], "entry_ts", lo, hi)
     archive = where_between(tables["visits_archive"], "entry_ts", lo, hi)
     stays = where_between(tables["stays"], "entry_ts", lo, hi)
@@ -145,17 +145,28 @@ def facility_snapshot_backfill(
     lb = lab.lab_monthly_history(reqs, tables["facilities"], facility).select(
         "facility_code", "year", "month", *LAB_COLUMNS
     )
+    keys = ["facility_code", "year", "month"]
+    return op.join(inp, keys, "left").join(lb, keys, "left")
+
+
+def facility_snapshot_backfill(
+    spark: SparkSession, tables: Mapping[str, DataFrame], start_day, end_day, facility: int | None = None
+) -> DataFrame:
+    """The snapshots of every day in ``[start_day, end_day]`` in one plan.
+
+    A day's snapshot depends only on its month, so each report month is
+    computed once from the history reports, restricted to the months the
+    range needs, and joined to the range's days on the report month.  The
+    days table has one row per day of the range, a bound known before the
+    job runs, so it is broadcast.
+    """
+    days = days_between(start_day, end_day)
     calendar = spark.range(1).select(
         F.explode(F.sequence(date_lit(days[0]), date_lit(days[-1]), F.expr("INTERVAL 1 DAY"))).alias("snapshot_date")
     )
     report = F.add_months(F.trunc("snapshot_date", "month"), -1)
     calendar = calendar.select("snapshot_date", F.year(report).alias("year"), F.month(report).alias("month"))
-    joined = (
-        op.join(inp, ["facility_code", "year", "month"], "left")
-        .join(lb, ["facility_code", "year", "month"], "left")
-        .join(F.broadcast(calendar), ["year", "month"], "inner")
-    )
-    return as_stats_rows(joined)
+    return as_stats_rows(_month_statistics(tables, days[0], days[-1], facility).join(F.broadcast(calendar), ["year", "month"]))
 
 
 def monthly_final_stats(snapshots: DataFrame) -> DataFrame:
@@ -195,9 +206,9 @@ def outpatient_report_load(
 ) -> DataFrame:
     """Insert last month's outpatient report as the day's snapshot rows.
 
-    Rows already dated that day for the same facilities are replaced; other
-    facilities' rows of the day and all other days stay.  Returns the day's
-    rows after the run.
+    Rows already dated that day for the same facilities are replaced, but keep
+    the figures that the inpatient and lab jobs filled in; other facilities' rows
+    of the day and all other days stay.  Returns the day's rows after the run.
     """
     as_of = as_datetime(as_of)
     day = as_of.date()
@@ -210,8 +221,11 @@ def outpatient_report_load(
             spark, report, f"{run_dir}/staging/outpatient-{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
         )
         if stats.has_day(day):
-            kept = stats.read_day(day).join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
-            stats.replace_days(kept.unionByName(staged))
+            held, keys = stats.read_day(day), ["facility_code", "year", "month"]
+            others = held.join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
+            filled = held.select(*keys, *INPATIENT_COLUMNS, *LAB_COLUMNS).dropDuplicates(keys)
+            loaded = staged.drop(*INPATIENT_COLUMNS, *LAB_COLUMNS).join(filled, keys, "left")
+            stats.replace_days(others.unionByName(loaded))
         else:
             stats.replace_days(staged, reads_table=False)
         log.success(job, "load_report", as_of, *labels)
@@ -314,6 +328,52 @@ def write_backfill(
     return stats.read().where((F.col("snapshot_date") >= date_lit(lo)) & (F.col("snapshot_date") <= date_lit(hi)))
 
 
+def daily_statistics_run(
+    spark: SparkSession, tables: Mapping[str, DataFrame], stats: StatsTable, log: RunLog, run_dir: str, start_day, end_day
+) -> DataFrame:
+    """Run the outpatient, inpatient and lab jobs for every day in turn, as a scheduler would.
+
+    Returns the rows of those days, each with the figures of all three jobs.
+    """
+    for day in days_between(start_day, end_day):
+        for job in (outpatient_report_load, inpatient_report_update, lab_report_update):
+            job(spark, tables, stats, log, run_dir, day)
+    return stats.read().where(F.col("snapshot_date").between(date_lit(start_day), date_lit(end_day)))
+
+
+def lost_reports(task_runs: DataFrame) -> DataFrame:
+    """``facility_code`` and ``snapshot_date`` where a report task failed and never succeeded.
+
+    Run times are UTC; the day is that of the facilities, 5 hours 30 minutes ahead.
+    """
+    local_day = F.to_date(F.col("run_ts") + F.expr("INTERVAL '05:30' HOUR TO MINUTE"))
+    state = lambda name: F.max(F.coalesce(F.col("state") == name, F.lit(False)))
+    return (
+        task_runs.where(F.col("dag_id").isin(*REPORT_JOBS) & F.col("facility_code").isNotNull() & F.col("run_ts").isNotNull())
+        .groupBy(F.col("facility_code").cast("int").alias("facility_code"), local_day.alias("snapshot_date"), "dag_id", "task_id")
+        .agg(state("failed").alias("failed"), state("success").alias("succeeded"))
+        .where("failed and not succeeded")
+        .select("facility_code", "snapshot_date")
+        .distinct()
+    )
+
+
+def failed_run_recovery(spark: SparkSession, tables: Mapping[str, DataFrame], stats: StatsTable) -> DataFrame:
+    """Rebuild the statistics rows of the facilities and days whose report jobs were lost.
+
+    All lost days are computed in one plan, from the months they report.  A facility
+    without visits in that month gets no row.  Returns the rebuilt rows.
+    """
+    lost = parquet_stage_write(lost_reports(tables["task_runs"]), f"{stats.staging_root}/lost-{uuid.uuid4().hex[:12]}")
+    first, last = lost.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if first is None:
+        return stats.read().limit(0)
+    report = F.add_months(F.trunc("snapshot_date", "month"), -1)
+    wanted = lost.select("facility_code", "snapshot_date", F.year(report).alias("year"), F.month(report).alias("month"))
+    stats.replace_rows(_month_statistics(tables, first, last).join(wanted, ["facility_code", "year", "month"]), lost)
+    return stats.read().join(lost, ["facility_code", "snapshot_date"], "left_semi")
+
+
 _OUTPATIENT = outpatient.OUTPATIENT_MONTHLY_SQL
 _OUTPATIENT_DAY_BEFORE = _OUTPATIENT.replace("{as_of}", "({as_of} - INTERVAL 1 DAY)")
 _NULL_INPATIENT = "CAST(NULL AS BIGINT) AS admissions, CAST(NULL AS BIGINT) AS discharges, CAST(NULL AS BIGINT) AS summaries"
@@ -437,3 +497,18 @@ SELECT * FROM bf
 QUALIFY row_number() OVER (PARTITION BY facility_code, year, month ORDER BY snapshot_date DESC) = 1
 """
 )
+
+# Check query: the snapshot rows of facilities and days whose report tasks failed and never succeeded.
+FAILED_RUN_RECOVERY_SQL = (
+    "WITH bf AS ("
+    + FACILITY_SNAPSHOT_BACKFILL_SQL
+    + """), tasks AS (
+  SELECT facility_code, CAST(run_ts + INTERVAL 330 MINUTE AS DATE) AS snapshot_date
+  FROM task_runs
+  WHERE dag_id IN ('outpatient_monthly', 'inpatient_monthly', 'lab_monthly')
+  GROUP BY 1, 2, dag_id, task_id
+  HAVING count(*) FILTER (state = 'failed') > 0 AND count(*) FILTER (state = 'success') = 0
+)
+SELECT bf.* FROM bf SEMI JOIN tasks USING (facility_code, snapshot_date)
+"""
+)

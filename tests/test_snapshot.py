@@ -136,3 +136,38 @@ def test_failed_run_logs_a_failure(spark, tables):
         raise AssertionError("a report over a table without reg_flag must fail")
     failures = log.failures().collect()
     assert len(failures) == 1 and failures[0].job == "outpatient_monthly" and log.successes().count() == 0
+
+
+def test_daily_jobs_fill_one_table_and_may_be_repeated(spark, tables):
+    out, stats, log = fresh(spark)
+    start, end = date(2024, 2, 29), date(2024, 3, 1)
+    first = bag(snapshot.daily_statistics_run(spark, tables, stats, log, out, start, end))
+    assert first == bag(snapshot.facility_snapshot_backfill(spark, tables, start, end))
+    assert log.successes().count() == 6
+    snapshot.outpatient_report_load(spark, tables, stats, log, out, start)
+    assert bag(stats.read()) == first
+
+
+def test_recovery_rebuilds_lost_rows_only(spark, tables, duck):
+    out, stats, _ = fresh(spark)
+    params = {"start_day": date(2022, 12, 1), "end_day": date(2025, 2, 28), "facility": None}
+    assert assert_same_rows(snapshot.failed_run_recovery(spark, tables, stats), duck, render_sql(snapshot.FAILED_RUN_RECOVERY_SQL, **params))
+    lost = stats.read().orderBy("snapshot_date", "facility_code").first()
+    other = stats.read().where("facility_code <> 1").limit(1).selectExpr("* except (facility_code, snapshot_date)", "1 as facility_code", f"date'{lost.snapshot_date}' as snapshot_date")
+    spoiled = stats.read().where(F.col("snapshot_date") == lost.snapshot_date).withColumn("total_visits", F.lit(-1).cast("long"))
+    before = bag(stats.read())
+    stats.replace_days(spoiled.unionByName(other))
+    snapshot.failed_run_recovery(spark, tables, stats)
+    after = bag(stats.read())
+    assert before - after == {} and len(after - before) == 1
+
+
+def test_lost_reports_need_a_failure_and_no_success(spark, tables):
+    schema = tables["task_runs"].schema
+    run = lambda task, state, when, code=7: {"dag_id": "lab_monthly", "task_id": task, "state": state, "run_ts": when, "facility_code": code}
+    late, early = datetime(2024, 5, 1, 18, 30), datetime(2024, 5, 1, 18, 29)
+    table = rows(spark, schema, [
+        run("a", "failed", late), run("a", "success", early), run("b", "success", late), run("a", "failed", early, 8),
+        run("a", "success", early, 8), run("a", "skipped", late, 9), run("a", "failed", late, None),
+    ])
+    assert bag(snapshot.lost_reports(table)) == {(7, date(2024, 5, 2)): 1}
