@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    encoded = byte_bpe.with_decoded_text(byte_bpe.with_token_ids(docs, tokens), tokens)
+    encoded = byte_bpe.with_token_ids(docs, tokens, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     count = (F.octet_length("token_ids") / 4).cast("long")
     return encoded.select("doc_id", "source", "lang", count.alias("n_tokens"), "token_ids", same.alias("decodes"))

@@ -112,18 +112,25 @@ def _codec(model: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(model, pattern)
 
 
-def with_token_ids(docs: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the packed token ids of each whole text; a null text counts as empty."""
+def with_token_ids(docs: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the packed token ids of each whole text; a null text counts as empty.
+
+    With ``decoded``, also add the bytes that the ids decode to.  The process that
+    encoded a text decodes it, so a task needs one Python process, not two.
+    """
     model = build_model(tokens)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, decoded binary" if decoded else "ids binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(model, SPLIT_PATTERN)
         texts = texts.fillna("")
         groups = texts.groupby(texts.str.len().cumsum() // _GROUP_CHARACTERS)
-        return pd.Series([ids for _, group in groups for ids in codec.encode(list(group))], dtype=object)
+        found = pd.DataFrame({"ids": pd.Series([ids for _, group in groups for ids in codec.encode(list(group))], dtype=object)})
+        return found.assign(decoded=pd.Series(map(codec.decode, found["ids"]), dtype=object)) if decoded else found
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    kept = [c for c in docs.columns if c.lower() not in (ids.lower(), (decoded or ids).lower())]
+    added = [F.col("__encoded.ids").alias(ids), *([F.col("__encoded.decoded").alias(decoded)] if decoded else [])]
+    return docs.withColumn("__encoded", encode(F.col(text))).select(*kept, *added)
 
 
 def with_decoded_text(docs: DataFrame, tokens: list[bytes], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -142,8 +149,7 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     """Token count and SHA-256 of ids and decoded text, for each row of ``documents``."""
     tokens = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    encoded = with_token_ids(docs, tokens).select("doc_id", "token_ids")
-    return with_decoded_text(encoded, tokens).select(
+    return with_token_ids(docs, tokens, decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

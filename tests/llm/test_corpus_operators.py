@@ -63,8 +63,9 @@ def test_byte_bpe_equals_tiktoken_and_decodes_exactly(spark, docs, empty):
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     ranks = {token: i for i, token in enumerate(tokens)}
     expected = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = byte_bpe.with_decoded_text(byte_bpe.with_token_ids(docs, tokens), tokens)
-    for row in encoded.collect():
+    together = byte_bpe.with_token_ids(docs, tokens, decoded="decoded")
+    apart = byte_bpe.with_decoded_text(byte_bpe.with_token_ids(docs, tokens), tokens)
+    for row in together.collect() + apart.collect():
         assert np.frombuffer(row.token_ids, "<u4").tolist() == expected.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
     assert byte_bpe.with_token_ids(empty, tokens).count() == 0
