@@ -13,6 +13,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -121,12 +122,14 @@ def with_token_ids(docs: DataFrame, tokens: list[bytes], text: str = "text", ids
     model = build_model(tokens)
 
     @F.pandas_udf("ids binary, decoded binary" if decoded else "ids binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(model, SPLIT_PATTERN)
-        texts = texts.fillna("")
-        groups = texts.groupby(texts.str.len().cumsum() // _GROUP_CHARACTERS)
-        found = pd.DataFrame({"ids": pd.Series([ids for _, group in groups for ids in codec.encode(list(group))], dtype=object)})
-        return found.assign(decoded=pd.Series(map(codec.decode, found["ids"]), dtype=object)) if decoded else found
+        for texts in batches:
+            texts = texts.fillna("")
+            groups = texts.groupby(texts.str.len().cumsum() // _GROUP_CHARACTERS)
+            found = pd.DataFrame({"ids": pd.Series([ids for _, group in groups for ids in codec.encode(list(group))], dtype=object)})
+            yield found.assign(decoded=pd.Series(map(codec.decode, found["ids"]), dtype=object)) if decoded else found
+        codec.known.clear()  # the process lives on and serves other stages
 
     kept = [c for c in docs.columns if c.lower() not in (ids.lower(), (decoded or ids).lower())]
     added = [F.col("__encoded.ids").alias(ids), *([F.col("__encoded.decoded").alias(decoded)] if decoded else [])]

@@ -93,7 +93,7 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[first, :2], np.add.reduceat(spans[:, 2], first)])
 
 
-def _pack(texts: list[tuple[int, int, list[bytes]]], known: WordHashes, frequent: np.ndarray, window: int, buckets: int) -> pa.RecordBatch:
+def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.ndarray, window: int, buckets: int) -> pa.RecordBatch:
     """One compressed table of stretches for each bucket.
 
     Of equal stretches only the first travels; the others are known to be repeated
@@ -101,7 +101,8 @@ def _pack(texts: list[tuple[int, int, list[bytes]]], known: WordHashes, frequent
     """
     seen: dict[bytes, tuple[int, int]] = {}
     rows, repeated = [], []
-    for number, mark, words in sorted(texts, key=lambda x: x[:2]):
+    for number, mark, text in sorted(texts, key=lambda x: x[:2]):
+        words = text.split()
         keys, starts, counts = stretches(known.of(words), frequent, window)
         for key, start, n in zip(keys.tolist(), starts.tolist(), counts.tolist(), strict=True):
             packed = b" ".join(words[start : start + n + window - 1])
@@ -164,11 +165,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, texts, size = WordHashes(), [], 0
         for batch in batches:
-            for number, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                words = split_words(text.as_py())
+            for number, value in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                text = value.as_buffer().to_pybytes()
+                words = text.split()
                 if len(words) >= window:
-                    texts.append((number, _mark(words), words))
-                    size += len(text.as_buffer())
+                    texts.append((number, _mark(words), text))  # lists of words would take ten times the memory
+                    size += len(text)
                 if size >= PACK_BYTES:
                     yield _pack(texts, known, frequent, window, buckets)
                     texts, size = [], 0
