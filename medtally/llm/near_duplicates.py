@@ -27,6 +27,8 @@ from medtally.llm.words import WordHashes, mix, sequence_hashes, split_words
 BLOCK_TEXTS = 256
 #: N-grams that are counted at a time when two blocks are compared.
 _COLUMNS = 4096
+#: Texts whose n-gram sets a task holds before it hands them on.
+_SET_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,7 @@ def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity:
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in (whole.slice(i, _SET_ROWS) for whole in batches for i in range(0, whole.num_rows, _SET_ROWS)):
             sets = [ngram_hashes(split_words(x.as_py()), known, similarity.words).tobytes() for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())], names=[*batch.schema.names[:-1], "ngrams"])
 
