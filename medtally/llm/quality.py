@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs keep the loss of good documents under control.
 
-Every rule drops documents whose signal exceeds a cutoff.  For each stratum the
-strictest cutoff is chosen for which labelled good documents prove, by an exact
-binomial test, that the rule drops no more than its share of good documents.
-The error level is divided by the number of tests made (Bonferroni), so that all
-chosen cutoffs hold together with the stated confidence.
+A rule set drops documents of which any signal exceeds its cutoff.  The rule sets
+are nested: each one adds or tightens one cutoff.  For each stratum they are tried
+in this fixed order, and an exact binomial test on labelled good documents must
+prove that a rule set as a whole drops no more good documents than allowed.  The
+first one without proof ends the sequence, and the one before it is used.  As the
+order is fixed beforehand, every test may use the stratum's full error level; only
+the number of strata divides it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,13 +30,14 @@ MIN_WORDS = 20
 #: Base rule: most words, in percent, that may lie in repeated windows.
 MAX_REPEATED_PERCENT = 30
 
-#: Signals and the cutoffs that are tried, from lenient to strict.
+#: Signals and the cutoffs that are tried, from lenient to strict.  Signs of damaged text
+#: come first; repeats come last, since good texts have some and would end the sequence early.
 SIGNALS = {
     "symbols_per_word": (1.0, 0.5, 0.3, 0.2, 0.1, 0.05),
-    "repeated_lines_per_word": (0.2, 0.1, 0.05, 0.02, 0.01),
-    "repeated_words_share": (0.25, 0.2, 0.15, 0.1, 0.05),
     "long_words": (40.0, 30.0, 20.0, 15.0, 12.0),
     "short_words": (0.8, 0.6, 0.5, 0.4, 0.3),
+    "repeated_lines_per_word": (0.2, 0.1, 0.05, 0.02, 0.01),
+    "repeated_words_share": (0.25, 0.2, 0.15, 0.1, 0.05),
 }
 
 
@@ -114,39 +118,48 @@ class RiskLimit:
     confidence: float = 0.95
 
 
+def rule_sets() -> list[dict[str, float]]:
+    """Cutoffs by signal, each set stricter than the one before it by one cutoff."""
+    sets: list[dict[str, float]] = [{}]
+    for name, cutoffs in SIGNALS.items():
+        sets += [sets[-1] | {name: cutoff} for cutoff in cutoffs]
+    return sets[1:]
+
+
+def exceeds_any(cutoffs: dict[str, float]) -> Column:
+    """True where a signal exceeds its cutoff."""
+    values = signals()
+    return reduce(Column.__or__, [values[name] > cutoff for name, cutoff in cutoffs.items()], F.lit(False))
+
+
 def select_cutoffs(measured: DataFrame, good: Column, stratum: Column, limit: RiskLimit) -> dict[str, dict[str, float]]:
     """Cutoff of each signal by stratum, from ``measured`` rows that are labelled good.
 
-    Only counts for each stratum, signal and cutoff reach the driver.  A signal for
-    which no cutoff can be proven harmless in a stratum has no entry there.
+    Only counts for each stratum and rule set reach the driver.  A stratum has no
+    entry if not even the most lenient rule set can be proven harmless there.
     """
-    tried = [(name, cutoff) for name, cutoffs in SIGNALS.items() for cutoff in cutoffs]
-    values = signals()
+    tried = rule_sets()
     counts = (
         measured.where(good & ~base_failed())
         .groupBy(F.coalesce(stratum, F.lit("")).alias("stratum"))
-        .agg(F.count("*").alias("n"), *[F.count_if(values[name] > cutoff).alias(f"lost_{i}") for i, (name, cutoff) in enumerate(tried)])
+        .agg(F.count("*").alias("n"), *[F.count_if(exceeds_any(cutoffs)).alias(f"lost_{i}") for i, cutoffs in enumerate(tried)])
         .collect()
     )
-    share = limit.max_loss / len(SIGNALS)
-    level = (1 - limit.confidence) / max(len(tried) * len(counts), 1)
+    level = (1 - limit.confidence) / max(len(counts), 1)
     chosen: dict[str, dict[str, float]] = {}
     for row in counts:
-        for i, (name, cutoff) in enumerate(tried):
-            if binomial_tail(row[f"lost_{i}"], row["n"], share) <= level:
-                best = chosen.setdefault(row["stratum"], {})
-                best[name] = min(cutoff, best.get(name, cutoff))
+        for i, cutoffs in enumerate(tried):
+            if binomial_tail(row[f"lost_{i}"], row["n"], limit.max_loss) > level:
+                break
+            chosen[row["stratum"]] = cutoffs
     return chosen
 
 
 def exceeds_cutoffs(cutoffs: dict[str, dict[str, float]], stratum: Column) -> Column:
     """True where a document's signal exceeds its stratum's cutoff."""
-    values, fails = signals(), F.lit(False)
+    fails = F.lit(False)
     for name, chosen in cutoffs.items():
-        over = F.lit(False)
-        for signal, cutoff in chosen.items():
-            over = over | (values[signal] > cutoff)
-        fails = fails | ((F.coalesce(stratum, F.lit("")) == name) & over)
+        fails = fails | ((F.coalesce(stratum, F.lit("")) == name) & exceeds_any(chosen))
     return fails
 
 

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from medtally.llm import (
     byte_bpe,
@@ -124,6 +125,19 @@ def test_cutoffs_are_chosen_only_with_enough_evidence():
     assert quality.binomial_tail(10, 10, 0.5) == 1
 
 
+def test_small_strata_get_cutoffs_and_the_joint_loss_stays_limited(spark):
+    clean = (100, 500, 0, 0, 0)
+    rows = [(lang, *clean) for lang in ("de", "en", "fr") for _ in range(230)]
+    # Each kind of flaw alone is rare enough among the good texts of "es", but not both together.
+    rows += [("es", 100, 500, 200 * (i < 9), 0, 28 * (9 <= i < 18)) for i in range(1000)]
+    rows += [("it", *clean)] * 50
+    measured = spark.createDataFrame(rows, "lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    cutoffs = quality.select_cutoffs(measured, F.lit(True), measured.lang, quality.RiskLimit())
+    strictest = {name: tried[-1] for name, tried in quality.SIGNALS.items()}
+    assert cutoffs.pop("es") == {name: cutoff for name, cutoff in strictest.items() if name != "repeated_words_share"}
+    assert cutoffs == dict.fromkeys(("de", "en", "fr"), strictest)
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     sets = {}
     for i, text in enumerate(texts()):
