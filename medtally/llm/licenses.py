@@ -1,12 +1,14 @@
 """Licences named or quoted in texts.
 
-Plain phrases such as "mit license" are located word by word.  Besides, each line
-of a text is compared with the wording of known licence notices: a notice is
-found where a line holds at least a given share of its distinct words.  That is an
-exact set-similarity join.  Words are ordered by their frequency in the whole
-corpus, rarest first, so that a line can only reach the share if it has one of
-the notice's first few words (prefix filter), enough words at all (length filter)
-and enough left after the first word in common (positional filter).
+Plain phrases such as "mit license" are located word by word.  Besides, blocks of
+consecutive words are compared with the wording of known licence notices: a notice
+is found where a block holds at least a given share of its distinct words.  Blocks
+run across line breaks, as notices are often wrapped, and overlap, so that every
+notice lies whole in one of them.  That is an exact set-similarity join.  Words are
+ordered by their frequency in the whole corpus, rarest first, so that a block can
+only reach the share if it has one of the notice's first few words (prefix filter),
+enough words at all (length filter) and enough left after the first word in common
+(positional filter).  A text that fails these filters as a whole is not cut into blocks.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("public-domain", "this work is released into the public domain"),
 ]
-#: Least share of a notice's distinct words that a line must hold.
+#: Least share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
 #: Characters between words: all ASCII characters other than digits and letters.
@@ -77,31 +79,47 @@ def word_frequencies(docs: DataFrame, text: str, words: set[str]) -> dict[str, i
 
 
 def prefix_words(notice: str, frequency: dict[str, int], containment: float) -> tuple[list[str], int, int]:
-    """A notice's distinct words, rarest first, how many a line needs, and the prefix's length."""
+    """A notice's distinct words, rarest first, how many a block needs, and the prefix's length."""
     words = sorted(set(notice.split()), key=lambda word: (frequency[word], word))
     needed = math.ceil(containment * len(words) - 1e-9)
     return words, needed, len(words) - needed + 1
 
 
-def _held_share(line: Column, words: list[str], needed: int, prefix: int) -> Column:
-    """The share of ``words`` that a line holds, or 0 if it cannot hold as many as needed."""
-    held = [F.contains(line, F.lit(f" {word} ")) for word in words]
+def _can_hold(block: Column, words: list[str], needed: int, prefix: int) -> Column:
+    """Whether a block passes the prefix, positional and length filters."""
     possible = F.lit(False)
     for i in reversed(range(prefix)):  # the place of the first common word bounds the overlap
-        possible = F.when(held[i], len(words) - i >= needed).otherwise(possible)
-    overlap = reduce(Column.__add__, [x.cast("int") for x in held])
-    return F.when((_count_words(line) >= needed) & possible, overlap / len(words)).otherwise(0.0)
+        possible = F.when(F.contains(block, F.lit(f" {words[i]} ")), len(words) - i >= needed).otherwise(possible)
+    return possible & (_count_words(block) >= needed)
 
 
-def notice_scores(lines: Column, frequency: dict[str, int], notices: list[tuple[str, str]], containment: float) -> Column:
-    """Array of (label, share) for each notice that some line of a text contains.
+def _held_share(block: Column, words: list[str], needed: int, prefix: int) -> Column:
+    """The share of ``words`` that a block holds, or 0 if it cannot hold as many as needed."""
+    overlap = reduce(Column.__add__, [F.contains(block, F.lit(f" {word} ")).cast("int") for word in words])
+    return F.when(_can_hold(block, words, needed, prefix), overlap / len(words)).otherwise(0.0)
 
-    ``lines`` is an array of lines as :func:`spaced_words` writes them.
+
+def word_blocks(spaced: Column, length: int) -> Column:
+    """Blocks of twice ``length`` words, one every half ``length``.
+
+    Any run of one and a half times ``length`` words lies whole in a block, so a
+    notice may have some more words in between.
+    """
+    words = F.split(F.trim(spaced), " ")
+    starts = F.sequence(F.lit(1), F.size(words), F.lit(max(length // 2, 1)))
+    return F.transform(starts, lambda i: F.concat(F.lit(" "), F.array_join(F.slice(words, i, 2 * length), " "), F.lit(" ")))
+
+
+def notice_scores(spaced: Column, frequency: dict[str, int], notices: list[tuple[str, str]], containment: float) -> Column:
+    """Array of (label, share) for each notice that some block of a text contains.
+
+    ``spaced`` is the text as :func:`spaced_words` writes it.
     """
     found = []
     for label, notice in notices:
         form = prefix_words(notice, frequency, containment)
-        best = F.array_max(F.transform(lines, (lambda form: lambda line: _held_share(line, *form))(form)))
+        shares = F.transform(word_blocks(spaced, len(notice.split())), (lambda form: lambda block: _held_share(block, *form))(form))
+        best = F.when(_held_share(spaced, *form) >= containment - 1e-9, F.array_max(shares))
         found.append(F.when(best >= containment - 1e-9, F.struct(F.lit(label).alias("label"), best.alias("share"))))
     return F.array_compact(F.array(*found))
 
@@ -109,7 +127,7 @@ def notice_scores(lines: Column, frequency: dict[str, int], notices: list[tuple[
 def with_licenses(docs: DataFrame, text: str = "text", notices: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
     """Add word counts, phrase places, ``base_labels``, ``labels`` and ``score``.
 
-    ``score`` is the greatest share of a notice that a line holds, and 0 if none is
+    ``score`` is the greatest share of a notice that a block of words holds, and 0 if none is
     found.  A null text counts as empty.  New columns replace old ones of the same name.
     """
     docs = docs.drop("n_words", "n_base", "first_word", "last_word", "base", "base_labels", "labels", "score")
@@ -122,14 +140,13 @@ def with_licenses(docs: DataFrame, text: str = "text", notices: list[tuple[str,
         prefix |= set(words[:first])
     rare = F.lit(f" (?:{'|'.join(sorted(prefix))}) ")
     spaced = docs.withColumn("__spaced", spaced_words(F.col(text)))
-    lines = F.filter(F.transform(F.split(text, "\n"), spaced_words), lambda line: F.rlike(line, rare))
-    spaced = spaced.withColumn("__lines", F.when(F.rlike("__spaced", rare), lines))
+    spaced = spaced.withColumn("__candidate", F.when(F.rlike("__spaced", rare), F.col("__spaced")))
     base = phrase_columns(F.col("__spaced"))
     scored = spaced.select(
         *[docs[c] for c in docs.columns],
         _count_words(F.col("__spaced")).alias("n_words"),
         *[column.alias(name) for name, column in base.items()],
-        notice_scores(F.col("__lines"), frequency, notices, containment).alias("__found"),
+        notice_scores(F.col("__candidate"), frequency, notices, containment).alias("__found"),
     )
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (

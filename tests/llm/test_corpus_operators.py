@@ -205,6 +205,22 @@ def test_license_phrases_and_notices(spark, empty):
     assert licenses.with_licenses(empty).count() == 0
 
 
+def test_wrapped_notices_are_found_wherever_they_start(spark):
+    rows, expected = [], {}
+    for label, notice in licenses.NOTICES:
+        parts = notice.split()
+        for before in range(0, 60, 7):
+            wrapped = " ".join(parts[: len(parts) // 2]) + "\n# " + " ".join(parts[len(parts) // 2 :])
+            expected[len(rows)] = label
+            rows.append((len(rows), "stone " * before + wrapped + "\nriver" * 30))
+    spread = " ".join(word + " stone" * 20 for word in licenses.NOTICES[5][1].split())
+    expected[len(rows)] = ""
+    rows.append((len(rows), spread))
+    found = licenses.with_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == expected
+    assert all(r.score == 1 for r in found if r.labels)
+
+
 def test_license_phrases_equal_a_scan_by_word(spark):
     parts = ["MIT", "License", "apache", "LICENSE", "general", "Public", "license,", "\n", "-", "É", "\u212a", "\u0130", "mit license"]
     draw = random.Random(4)
