@@ -45,8 +45,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics get their target shares."""
-    return mixing.with_draw(mixing.with_margins(docs)).where("drawn").select(docs.columns)
+    """Draw documents, some more than once, so that sources, languages and topics get their target shares."""
+    drawn = mixing.with_draw(mixing.with_margins(docs))
+    return drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

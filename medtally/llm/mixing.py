@@ -2,8 +2,9 @@
 
 Token weights of all (source, language, topic) cells are raked by iterative
 proportional fitting: they are scaled to one set of target shares after the
-other until all hold at once.  A document is then drawn with the probability of
-its cell, by a hash of its id, so that the same documents are drawn every time.
+other until all hold at once.  A cell's weight sets how many copies of each of its
+documents the sample gets on average: whole copies, and one more for a share of the
+documents.  A hash of the id decides, so that the same documents are drawn every time.
 """
 
 from __future__ import annotations
@@ -72,20 +73,22 @@ def flattened_targets(cells: DataFrame, power: float = FLATTEN) -> dict[str, Dat
 
 
 def with_draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = 0.9, seed: int = 7) -> DataFrame:
-    """Add ``weight``, ``probability`` and ``drawn`` to rows with doc_id, tokens and the margins.
+    """Add ``weight``, ``rate`` and ``copies`` to rows with doc_id, tokens and the margins.
 
-    ``keep`` is the share of all tokens to draw.  A probability cannot pass 1, so
-    where a cell would need more than it has, the sample falls short of its target.
+    ``keep`` is the size of the sample as a share of all tokens.  ``rate`` is the mean
+    number of copies in a document's cell, and ``copies`` the document's own number.
+    Cells that need more tokens than they have get documents more than once.
     Nulls form groups of their own.  Rows without tokens weigh nothing and are drawn
     like the rest of their cell.  New columns replace old ones of the same name.
     """
-    docs = docs.drop("weight", "probability", "drawn")
+    docs = docs.drop("weight", "rate", "copies")
     cells = staged(docs.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing-tokens")
     weights = rake(cells, targets or flattened_targets(cells)).select(*[F.col(m).alias(f"__{m}") for m in MARGINS], "weight")
     same = [docs[m].eqNullSafe(weights[f"__{m}"]) for m in MARGINS]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     drawn = docs.join(weights, same, "left").drop(*[f"__{m}" for m in MARGINS])
-    return drawn.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * keep)).withColumn("drawn", chance < F.col("probability"))
+    more = chance < F.col("rate") - F.floor("rate")
+    return drawn.withColumn("rate", F.col("weight") * keep).withColumn("copies", (F.floor("rate") + more.cast("int")).cast("int"))
 
 
 def with_margins(docs: DataFrame) -> DataFrame:

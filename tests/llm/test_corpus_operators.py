@@ -263,6 +263,19 @@ def test_raking_reaches_all_target_shares(spark, empty):
     assert mixing.with_draw(mixing.with_margins(empty)).count() == 0
 
 
+def test_drawn_sample_reaches_its_target_shares(spark):
+    rows = [(i, "rare" if i % 50 == 0 else "hot", "en", "u" if i % 7 else "v", 100) for i in range(20_000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long")
+    shares = {"source": {"rare": 0.07, "hot": 0.93}, "lang": {"en": 1.0}, "topic": {"u": 0.7, "v": 0.3}}
+    targets = {m: spark.createDataFrame(list(s.items()), f"{m} string, share double") for m, s in shares.items()}
+    drawn = mixing.with_draw(table, targets).collect()
+    total = sum(r.tokens * r.copies for r in drawn)
+    assert total == pytest.approx(0.9 * 100 * len(rows), rel=0.02)
+    for margin, wanted in shares.items():
+        for value, share in wanted.items():
+            assert sum(r.tokens * r.copies for r in drawn if r[margin] == value) / total == pytest.approx(share, rel=0.04)
+
+
 def test_kept_words_digest(spark):
     table = spark.createDataFrame([(1, "a b  c")], "doc_id long, text string")
     kept = repeated_passages.without_repeated_passages(table).first().kept_words
