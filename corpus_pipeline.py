@@ -34,12 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred earlier; documents of which nothing is left go."""
-    kept = repeated_passages.without_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    """Cut passages that occurred earlier, keeping the layout of the rest; documents of which nothing is left go."""
+    kept = repeated_passages.without_repeated_passages(docs, layout=True).where("n_removed = 0 or n_removed < n_words")
     changed = F.col("n_removed") > 0
     return (
-        kept.withColumn("n_chars", F.when(changed, F.length("kept_words")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-        .withColumn("text", F.when(changed, F.col("kept_words")).otherwise(F.col("text")))
+        kept.withColumn("n_chars", F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        .withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
         .select(docs.columns)
     )
 

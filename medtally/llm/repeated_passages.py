@@ -13,7 +13,9 @@ frequent phrase nor a crowd of copies fills a bucket.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,7 @@ _CELLS = 1 << 16
 _FREQUENT = 1 / 4096
 
 _STRETCH = pa.schema([("key", pa.uint64()), ("id", pa.int64()), ("start", pa.int64()), ("windows", pa.int32()), ("words", pa.binary())])
+_WORD = re.compile(rb"[^ \t\n\r\v\f]+")
 _SPANS = "id long, start long, windows int"
 
 
@@ -181,24 +184,40 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return packs.groupBy("bucket").applyInArrow(lambda table: _repeated_in_bucket(table, window), _SPANS)
 
 
-def without_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_words(text: bytes, over: np.ndarray) -> bytes:
+    """``text`` without each run of words marked in ``over``; everything around a run stays as it is."""
+    edges = np.flatnonzero(np.diff(over.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+    places = [word.span() for word in _WORD.finditer(text)]
+    parts, end = [], 0
+    for first, after in edges.tolist():
+        parts.append(text[end : places[first][0]])
+        end = places[after - 1][1]
+    return b"".join([*parts, text[end:]])
+
+
+def without_repeated_passages(
+    docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text", layout: bool = False
+) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_words`` (joined by one space).
 
+    With ``layout``, ``kept_text`` takes the place of ``kept_words``: the text itself,
+    from which only the repeated passages are cut, with its line breaks and indentation.
     A word goes if a window that covers it also starts earlier.  Null texts have no
     words.  Rows without an id are kept whole and are not compared; repeated rows
     (same id and text) count as one document.  New columns replace old ones of the same name.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_words")
+    kept_name = "kept_text" if layout else "kept_words"
+    docs = docs.drop("n_words", "n_removed", kept_name)
     named = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     spans = repeated_spans(named, window).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("__spans"))
     joined = docs.join(spans.withColumnRenamed("id", "__id"), F.col(doc_id).cast("long") == F.col("__id"), "left").drop("__id")
 
-    @F.pandas_udf("n_words long, n_removed long, kept_words string")
+    @F.pandas_udf(f"n_words long, n_removed long, {kept_name} string")
     def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for value, found in zip(texts, spans, strict=True):
             words = split_words(value)
-            kept = words
+            over = np.zeros(len(words), bool)
             if found is not None and len(found):
                 mark, covered = _mark(words), np.zeros(len(words) + 1, np.int64)
                 for span in found:
@@ -206,9 +225,13 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str
                     if 0 <= start < len(words):
                         covered[start] += 1
                         covered[start + span["windows"] + window - 1] -= 1
-                kept = [word for word, over in zip(words, np.cumsum(covered).tolist(), strict=False) if not over]
-            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_words"])
+                over = np.cumsum(covered)[:-1] > 0
+            if layout:
+                kept = cut_words(value.encode("utf-8", "surrogatepass"), over) if over.any() else (value or "").encode("utf-8", "surrogatepass")
+            else:
+                kept = b" ".join(compress(words, (~over).tolist()))
+            rows.append((len(words), int(over.sum()), kept.decode("utf-8", "surrogatepass")))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", kept_name])
 
     return joined.withColumn("__kept", keep(text, "__spans")).select(*[c for c in docs.columns], "__kept.*")
 

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from medtally.llm import (
     byte_bpe,
     language,
@@ -276,6 +277,15 @@ def test_drawn_sample_reaches_its_target_shares(spark):
             assert sum(r.tokens * r.copies for r in drawn if r[margin] == value) / total == pytest.approx(share, rel=0.04)
 
 
+def test_layout_around_a_cut_passage_stays(spark):
+    shared = passage(2, 30)
+    rows = [(1, shared), (2, f"Title\n\n  * über\tone\n{shared}\n  * two \n"), (3, "a  b\n"), (4, None)]
+    table = spark.createDataFrame([(i, text, None, None, len(text or ""), None, None) for i, text in rows], SCHEMA)
+    kept = {r.doc_id: r for r in corpus_pipeline.remove_repeated_passages(spark, table, "").collect()}
+    assert {i: r.text for i, r in kept.items()} == {1: shared, 2: "Title\n\n  * über\tone\n\n  * two \n", 3: "a  b\n", 4: None}
+    assert kept[2].n_chars == len(kept[2].text)
+
+
 def test_kept_words_digest(spark):
     table = spark.createDataFrame([(1, "a b  c")], "doc_id long, text string")
     kept = repeated_passages.without_repeated_passages(table).first().kept_words
