@@ -52,12 +52,6 @@ def count_when(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def column_list_text(columns: Column | str) -> tuple[Column, Column]:
-    """The catalog column list as ``'a, b, c'`` text and its length."""
-    c = _col(columns)
-    return F.array_join(c, ", "), F.size(c)
-
-
 def run_message(task: Column | str, job: Column | str, ts: Column | str) -> Column:
     """The sentence a success log row carries."""
     return F.concat(

@@ -7,27 +7,32 @@ deployment sets them with ``--conf``:
 * ``medtally.as_of``: the run time (report jobs report the month before it);
 * ``medtally.facility``: one facility code, or unset for every facility;
 * ``medtally.lookback``: the copy window, such as ``10 minutes``;
-* ``medtally.start_day`` / ``medtally.end_day``: a backfill range;
+* ``medtally.start_day`` / ``medtally.end_day``: a backfill range (default: today);
 * ``medtally.daily_start`` / ``medtally.daily_end``: the days of a run of all daily jobs;
-* ``medtally.archive_cutoff``: visits entered before it move to the archive;
+* ``medtally.archive_cutoff``: visits entered before it move to the archive (default: this year's start);
+* ``medtally.sync_start`` / ``medtally.sync_end``: the copy backfill's range (default: the day up to now);
+* ``medtally.run_times``: the run times of incremental copies, separated by commas;
+* ``medtally.update_facility``: the facility whose rows the unkeyed update takes;
 * ``medtally.output``: where jobs write tables, logs and staging (default: a
   fresh run folder under ``spark.checkpoint.dir``);
 * ``medtally.max_files_per_trigger``: how many new source files a stream
-  takes per micro-batch (default: all available).
+  takes per micro-batch (default: 1000).
 
-Without settings the jobs run a reproducible example day, listed in
-``DEFAULTS``, so every job's output can be compared across runs.
+Without settings a job runs at the current time, for all facilities, with the copy
+job's 10-minute window.  ``RUN_PARAMETERS`` holds such defaults for the whole process;
+a caller that wants reproducible runs, such as a set of example queries, fixes a run
+time there once.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import as_date, as_datetime, as_interval
+from medtally.functions.dates import as_date, as_datetime, as_interval, run_clock
 from medtally.functions.values import decimal_to_double, empty_to_null
 from medtally.operators.relational import first_row, union_live_archive
 from medtally.plans import archiving, audit, continuity, inpatient, lab, outpatient, quality, snapshot, sync
@@ -39,38 +44,34 @@ from medtally.sources.tables import SourceTables
 from medtally.streaming import counts as stream_counts
 from medtally.streaming import sync as stream_sync
 
-DEFAULTS = {
-    "as_of": "2024-03-15 00:00:00",
-    "facility": None,
-    # The example copy runs look back one whole day, so a daily run copies
-    # every row entered that day (the historical 10-minute window misses most).
-    "lookback": "1 day",
-    "start_day": "2024-02-20",
-    "end_day": "2024-04-05",
-    "daily_start": "2024-02-29",
-    "daily_end": "2024-03-02",
-    "archive_cutoff": "2024-01-01 00:00:00",
-    "sync_start": "2024-03-14 00:00:00",
-    "sync_end": "2024-03-15 00:00:00",
-    "sync_window": "10 minutes",
-    "run_times": "2024-03-01 00:00:00,2024-03-08 00:00:00,2024-03-15 00:00:00",
-    "update_facility": 41207,
-    "max_files_per_trigger": None,
+#: Values of run parameters that the session configuration does not set.
+RUN_PARAMETERS = {
+    "lookback": config.DEFAULT_LOOKBACK,
+    "sync_window": config.DEFAULT_LOOKBACK,
+    # Bounds a stream's first batch, which would otherwise read the whole table at once.
+    "max_files_per_trigger": 1000,
 }
 
 
-def param(spark: SparkSession, name: str):
-    """A run parameter from the session configuration, else its example default."""
+def param(spark: SparkSession, name: str, default=None):
+    """A run parameter from the session configuration, else from ``RUN_PARAMETERS``, else ``default``."""
     value = spark.conf.get(f"medtally.{name}", None)
-    return DEFAULTS.get(name) if value in (None, "") else value
+    value = RUN_PARAMETERS.get(name) if value in (None, "") else value
+    return default if value is None else value
 
 
 def _as_of(spark):
-    return as_datetime(param(spark, "as_of"))
+    return run_clock(param(spark, "as_of"))
 
 
-def _facility(spark):
-    value = param(spark, "facility")
+def _days(spark, first: str = "start_day", last: str = "end_day"):
+    """The days of a range, which is the run day alone unless set."""
+    today = _as_of(spark)
+    return as_date(param(spark, first, today)), as_date(param(spark, last, today))
+
+
+def _facility(spark, name: str = "facility"):
+    value = param(spark, name)
     return None if value in (None, "", "null") else int(value)
 
 
@@ -403,7 +404,7 @@ def update_current_day_unkeyed(spark: SparkSession, source_dir: str) -> DataFram
     t = _tables(spark, source_dir)
     stats, log, as_of = _loaded_target(spark, t, out)
     return snapshot.inpatient_report_update(
-        spark, t, stats, log, out, as_of, int(param(spark, "update_facility")), keys=None,
+        spark, t, stats, log, out, as_of, _facility(spark, "update_facility"), keys=None,
         job="inpatient_unkeyed_update",
     )
 
@@ -420,8 +421,7 @@ def facility_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFram
     out = _stats_output(spark, "facility_snapshot_backfill")
     stats, _ = _stats(spark, out)
     return snapshot.write_backfill(
-        spark, _tables(spark, source_dir), stats, as_date(param(spark, "start_day")),
-        as_date(param(spark, "end_day")), _facility(spark),
+        spark, _tables(spark, source_dir), stats, *_days(spark), _facility(spark),
     )
 
 
@@ -430,7 +430,7 @@ def monthly_final_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _stats_output(spark, "monthly_final_stats")
     stats, _ = _stats(spark, out)
     snapshots = snapshot.write_backfill(
-        spark, _tables(spark, source_dir), stats, as_date(param(spark, "start_day")), as_date(param(spark, "end_day")), None
+        spark, _tables(spark, source_dir), stats, *_days(spark), None
     )
     return snapshot.monthly_final_stats(snapshots)
 
@@ -440,7 +440,7 @@ def daily_statistics_run(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _stats_output(spark, "daily_statistics_run")
     stats, log = _stats(spark, out)
     return snapshot.daily_statistics_run(
-        spark, _tables(spark, source_dir), stats, log, out, as_date(param(spark, "daily_start")), as_date(param(spark, "daily_end"))
+        spark, _tables(spark, source_dir), stats, log, out, *_days(spark, "daily_start", "daily_end")
     )
 
 
@@ -455,10 +455,11 @@ def archive_old_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The source tables stay as they are, so a run that was stopped can be repeated.
     """
-    t = _tables(spark, source_dir)
-    moved = archiving.archive_old_visits(t["visits"], t["visits_archive"], param(spark, "archive_cutoff"), _as_of(spark))
+    t, as_of = _tables(spark, source_dir), _as_of(spark)
+    cutoff = param(spark, "archive_cutoff", datetime(as_of.year, 1, 1))
+    moved = archiving.archive_old_visits(t["visits"], t["visits_archive"], cutoff, as_of)
     out = _output(spark, "archive_old_visits")
-    live, archive = (_replaced(df, f"{out}/{name}", _as_of(spark)) for df, name in zip(moved, ("visits", "visits_archive"), strict=True))
+    live, archive = (_replaced(df, f"{out}/{name}", as_of) for df, name in zip(moved, ("visits", "visits_archive"), strict=True))
     named = lambda df, name: df.select(F.lit(name).alias("table_name"), *live.columns, "archived_ts")
     live_rows = live.withColumn("archived_ts", F.lit(None).cast(archive.schema["archived_ts"].dataType))
     return named(live_rows, "visits").unionByName(named(archive, "visits_archive"))
@@ -518,10 +519,10 @@ def _replaced(rows: DataFrame, path: str, run) -> DataFrame:
 
 def append_by_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the patients window, shaped by its catalog column list, to a target."""
-    t = _tables(spark, source_dir)
+    t, as_of = _tables(spark, source_dir), _as_of(spark)
     columns = _catalog_list(t["sync_catalog"], "patients", len(t["patients"].columns))
-    shaped = sync.append_by_catalog(sync.recent_rows(t["patients"], _as_of(spark), _lookback(spark)), columns)
-    return _replaced(shaped, f"{_output(spark, 'append_by_catalog')}/patients", _as_of(spark))
+    shaped = sync.append_by_catalog(sync.recent_rows(t["patients"], as_of, _lookback(spark)), columns)
+    return _replaced(shaped, f"{_output(spark, 'append_by_catalog')}/patients", as_of)
 
 
 def empty_to_null_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -544,25 +545,25 @@ def staging_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_load_to_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the patients window as text, then load it as the copy loader does."""
-    t = _tables(spark, source_dir)
+    t, as_of = _tables(spark, source_dir), _as_of(spark)
     patients = t["patients"]
     staging = f"{new_run_dir(spark, 'staging_load_to_target')}/patients"
-    csv_stage_write(sync.recent_rows(patients, _as_of(spark), _lookback(spark)), staging)
+    csv_stage_write(sync.recent_rows(patients, as_of, _lookback(spark)), staging)
     columns = _catalog_list(t["sync_catalog"], "patients", len(patients.columns))
     loaded = sync.append_by_catalog(csv_stage_read(spark, staging, patients.schema), columns)
-    return _replaced(loaded, f"{_output(spark, 'staging_load_to_target')}/target/patients", _as_of(spark))
+    return _replaced(loaded, f"{_output(spark, 'staging_load_to_target')}/target/patients", as_of)
 
 
 def fanout_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the patients window to both targets and return their contents."""
-    t = _tables(spark, source_dir)
+    t, as_of = _tables(spark, source_dir), _as_of(spark)
     out = _output(spark, "fanout_write")
     targets = sync.SyncTargets(spark, f"{out}/targets")
     patients = t["patients"]
-    window = sync.recent_rows(patients, _as_of(spark), _lookback(spark))
+    window = sync.recent_rows(patients, as_of, _lookback(spark))
     outcomes = write_all(
         window, targets.paths("patients"), f"{new_run_dir(spark, 'fanout_write')}/patients",
-        partition={"sync_window": sync.window_key(_as_of(spark))},
+        partition={"sync_window": sync.window_key(as_of)},
     )
     if failed := [f"{x.target}: {x.error}" for x in outcomes if not x.ok]:
         raise RuntimeError("not every target was written; " + "; ".join(failed))
@@ -593,9 +594,10 @@ def catalog_sync_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     out = _output(spark, "catalog_sync_backfill")
     targets = sync.SyncTargets(spark, f"{out}/targets")
+    end = as_datetime(param(spark, "sync_end", _as_of(spark)))
     copied = sync.catalog_sync_backfill(
         spark, t["sync_catalog"], _sources(t), targets, new_run_dir(spark, "catalog_sync_backfill"),
-        param(spark, "sync_start"), param(spark, "sync_end"), as_interval(param(spark, "sync_window")),
+        param(spark, "sync_start", end - timedelta(days=1)), end, as_interval(param(spark, "sync_window")),
     )
     return sync.delivered_counts(targets, copied, _schemas(t, copied))
 
@@ -609,7 +611,7 @@ def catalog_sync_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     log = RunLog(spark, f"{out}/logs")
     sources = _sources(t)
     plan = sync.catalog_plan(t["sync_catalog"], {n: len(df.columns) for n, df in sources.items()})
-    for run_ts in str(param(spark, "run_times")).split(","):
+    for run_ts in str(param(spark, "run_times", _as_of(spark))).split(","):
         sync.catalog_sync_incremental(
             spark, t["sync_catalog"], sources, targets, marks, new_run_dir(spark, "catalog_sync_incremental"), run_ts, log=log, plan=plan
         )

@@ -102,10 +102,31 @@ def discharge_summaries_monthly(
     )
 
 
-def _combine(adm: DataFrame, dis: DataFrame, summ: DataFrame, facilities: DataFrame, keys: list[str]) -> DataFrame:
-    parts = adm.join(dis, keys, "inner").join(summ, keys, "inner")
+def _report(
+    kept: DataFrame, profiles: DataFrame, facilities: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Admissions, discharges, summaries and summary percentage in one pass over the stays.
+
+    Every stay is an admission event and, once it has ended, a discharge event.
+    Events of one admission, department and day are counted together first.  Only
+    months with admissions, discharges and summaries are reported.
+    """
+    summarised = final_summaries(profiles).distinct().withColumn("summarised", F.lit(True))
+    flagged = kept.join(summarised, MATCH_KEYS, "left")  # rows without an admission number still spread by patient
+    event = lambda ts, left: F.struct(F.to_date(ts).alias("day"), F.lit(left).alias("left"))
+    events = F.array_compact(F.array(event("admit_ts", False), F.when(F.col("discharge_ts").isNotNull(), event("discharge_ts", True))))
+    cases = (
+        flagged.select(*extra, "facility_code", "dept_code", "admission_no", "summarised", F.inline(events))
+        .groupBy(*extra, "facility_code", "dept_code", "admission_no", "day", "left")
+        .agg(F.count("admission_no").alias("rows"), F.max("summarised").alias("summarised"))
+    )
+    months = cases.groupBy(*extra, "facility_code", *_bucket("day")).agg(
+        F.count_if(~F.col("left")).alias("admissions"),
+        F.coalesce(F.sum(F.when(F.col("left"), F.col("rows"))), F.lit(0)).alias("discharges"),
+        F.count_if(F.col("left") & F.col("summarised")).alias("summaries"),
+    )
     names = facilities.select("facility_code", "facility_name")
-    return lookup_join(parts, names, "facility_code", how="left").withColumn(
+    return lookup_join(months.where("admissions > 0 and summaries > 0"), names, "facility_code", how="left").withColumn(
         "summary_pct", rounded_percent("summaries", "discharges")
     )
 
@@ -119,10 +140,7 @@ def inpatient_monthly(
     include_last_day: bool = False,
 ) -> DataFrame:
     """Previous month's admissions, discharges, summaries and summary percentage."""
-    kept = stays_entered(stays, as_of, facility, include_last_day)
-    report = _combine(
-        admissions_by_month(kept), discharges_by_month(kept), summaries_by_month(kept, profiles), facilities, PART_KEYS
-    )
+    report = _report(stays_entered(stays, as_of, facility, include_last_day), profiles, facilities)
     return report.select(
         "month", "year", "facility_code", "facility_name", "admissions", "discharges", "summaries", "summary_pct"
     )
@@ -143,15 +161,7 @@ def inpatient_monthly_history(
         .withColumn("report_year", F.year("entry_ts"))
         .withColumn("report_month", F.month("entry_ts"))
     )
-    keys = [*extra, *PART_KEYS]
-    report = _combine(
-        admissions_by_month(kept, extra),
-        discharges_by_month(kept, extra),
-        summaries_by_month(kept, profiles, extra),
-        facilities,
-        keys,
-    )
-    return report.select(
+    return _report(kept, profiles, facilities, extra).select(
         "report_year",
         "report_month",
         "facility_code",

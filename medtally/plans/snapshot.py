@@ -96,15 +96,15 @@ class StatsTable:
         if facility is not None:
             others = self.read().where(F.col("snapshot_date").between(date_lit(held[0]), date_lit(held[-1])))
             rows = rows.unionByName(others.where(~F.col("facility_code").eqNullSafe(F.lit(facility))))
-        self._replace_held(rows, held)
+        self.replace_held(rows, held)
 
     def replace_rows(self, rows: DataFrame, pairs: DataFrame) -> None:
         """Make ``rows`` the only ones of ``pairs`` (facility_code, snapshot_date); all others stay."""
         days = [row.snapshot_date for row in pairs.select("snapshot_date").distinct().collect()]
         others = self.read().where(F.col("snapshot_date").isin(days)).join(pairs, ["facility_code", "snapshot_date"], "left_anti")
-        self._replace_held(as_stats_rows(rows).unionByName(others.select(*STATS_COLUMNS)), [day for day in days if self.has_day(day)])
+        self.replace_held(as_stats_rows(rows).unionByName(others.select(*STATS_COLUMNS)), [day for day in days if self.has_day(day)])
 
-    def _replace_held(self, rows: DataFrame, held: Sequence) -> None:
+    def replace_held(self, rows: DataFrame, held: Sequence) -> None:
         """Replace the days of ``rows``, and empty those of the ``held`` days that have none."""
         rows = parquet_stage_write(rows, f"{self.staging_root}/stats-{uuid.uuid4().hex[:12]}")
         filled = {row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()}
@@ -206,9 +206,10 @@ def outpatient_report_load(
 ) -> DataFrame:
     """Insert last month's outpatient report as the day's snapshot rows.
 
-    Rows already dated that day for the same facilities are replaced, but keep
-    the figures that the inpatient and lab jobs filled in; other facilities' rows
-    of the day and all other days stay.  Returns the day's rows after the run.
+    A run for all facilities makes the report the whole day, so facilities that left it
+    go; a run for one facility replaces that facility's row.  The figures that the
+    inpatient and lab jobs filled in are kept, and so are all other days.  Returns the
+    day's rows after the run.
     """
     as_of = as_datetime(as_of)
     day = as_of.date()
@@ -222,10 +223,10 @@ def outpatient_report_load(
         )
         if stats.has_day(day):
             held, keys = stats.read_day(day), ["facility_code", "year", "month"]
-            others = held.join(staged.select("facility_code").distinct(), "facility_code", "left_anti")
+            others = held.where(~F.col("facility_code").eqNullSafe(F.lit(facility))) if facility is not None else held.limit(0)
             filled = held.select(*keys, *INPATIENT_COLUMNS, *LAB_COLUMNS).dropDuplicates(keys)
             loaded = staged.drop(*INPATIENT_COLUMNS, *LAB_COLUMNS).join(filled, keys, "left")
-            stats.replace_days(others.unionByName(loaded))
+            stats.replace_held(as_stats_rows(loaded).unionByName(others), [day])
         else:
             stats.replace_days(staged, reads_table=False)
         log.success(job, "load_report", as_of, *labels)

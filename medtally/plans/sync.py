@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally import config
-from medtally.functions.dates import as_datetime, as_interval, trailing_window, ts_lit, where_between
+from medtally.functions.dates import as_datetime, as_interval, in_range, trailing_window, ts_lit, where_between
 from medtally.functions.values import count_when, empty_to_null
 from medtally.operators.relational import run_concurrently
 from medtally.plans.runlog import RunLog
@@ -31,10 +31,8 @@ from medtally.schemas import SYNC_OUTCOME_SCHEMA
 from medtally.sources.sinks import fanout_write, read_or_empty, replace_partitions
 from medtally.sources.staging import parquet_stage_write
 
-# Names the copy job accepts: only lower-case letters, digits and underscores.
-COPYABLE_NAME = r"^[a-z0-9_]+$"
-# A plain SQL identifier: lower-case letters, digits and underscores, not starting with a digit.
-IDENTIFIER_NAME = r"\A[a-z_][a-z0-9_]*\z"
+# Names the copy job accepts: lower-case letters, digits and underscores, not starting with a digit.
+TABLE_NAME = r"[a-z_][a-z0-9_]*"
 
 STATUS_BAD_NAME = "bad_name"
 STATUS_NO_COLUMNS = "no_columns"
@@ -80,7 +78,7 @@ def catalog_validation(
     return per_name.select(
         "table_name",
         "listings",
-        F.col("table_name").rlike(IDENTIFIER_NAME).alias("valid_name"),
+        F.col("table_name").rlike(rf"\A{TABLE_NAME}\z").alias("valid_name"),
         F.coalesce(F.col("has_columns"), F.lit(False)).alias("has_columns"),
         exists.alias("table_exists"),
         F.when(F.col("has_columns") & exists, F.col("list_length") == columns).alias("arity_ok"),
@@ -114,7 +112,7 @@ def catalog_plan(
     plan = []
     for row in sorted(rows, key=lambda r: r.table_name):
         name, columns = row.table_name, row.columns
-        if not re.fullmatch(COPYABLE_NAME, name):
+        if not re.fullmatch(TABLE_NAME, name):
             status = STATUS_BAD_NAME
         elif columns is None:
             status = STATUS_NO_COLUMNS
@@ -321,29 +319,30 @@ def catalog_sync_backfill(
 ) -> list[str]:
     """Copy ``[start, end]`` in consecutive windows, each window a partition per target.
 
-    Rerunning any range replaces its rows and no others: where the range covers a
-    part of a window only, the window's other rows are kept.  Returns the names of
-    the copied tables.
+    Afterwards each target holds exactly the source rows of the range, whatever windows
+    earlier runs used: rows of the range are taken out of every partition that has any,
+    and rows outside it stay.  Returns the names of the copied tables.
     """
     source_columns = {name: len(df.columns) for name, df in sources.items()}
     entries = [e for e in catalog_plan(catalog, source_columns) if e.status is None]
 
     def copy(entry: CatalogEntry) -> str:
         source = sources[entry.table_name]
-        tagged = backfill_windows(source, start, end, lookback)
-        shaped = append_by_catalog(tagged, [*entry.columns, "sync_window"])
+        shaped = append_by_catalog(backfill_windows(source, start, end, lookback), [*entry.columns, "sync_window"])
         root = f"{staging_root}/{entry.table_name}-{uuid.uuid4().hex[:12]}"
         staged = parquet_stage_write(shaped, f"{root}/new")
-        entered = entry.columns[source.columns.index("entry_ts")]
-        edges = backfill_windows(
-            spark.createDataFrame([(as_datetime(start),), (as_datetime(end),)], "entry_ts timestamp_ntz"), start, end, lookback
-        )
-        edges = [row.sync_window for row in edges.collect()]
+        entered = F.col(f"`{entry.columns[source.columns.index('entry_ts')]}`")
+        inside = F.coalesce(in_range(entered, start, end, closed_right=True), F.lit(False))
         for target, path in targets.paths(entry.table_name).items():
-            held = read_or_empty(spark, path, staged.schema).where(F.col("sync_window").isin(edges))
-            outside = (F.col(f"`{entered}`") < ts_lit(start)) | (F.col(f"`{entered}`") > ts_lit(end))
-            kept = parquet_stage_write(held.where(outside), f"{root}/{target}")
-            replace_partitions(staged.unionByName(kept).hint("rebalance", "sync_window"), path, ["sync_window"])
+            held = read_or_empty(spark, path, staged.schema)
+            windows = staged.select("sync_window").union(held.where(inside).select("sync_window")).distinct()
+            windows = parquet_stage_write(windows, f"{root}/{target}-windows")
+            kept = held.where(~inside).join(windows, "sync_window", "left_semi").select(*staged.columns)
+            rows = staged.unionByName(parquet_stage_write(kept, f"{root}/{target}"))
+            emptied = windows.join(rows, "sync_window", "left_anti").collect()
+            replace_partitions(rows.hint("rebalance", "sync_window"), path, ["sync_window"])
+            nothing = rows.limit(0).drop("sync_window")
+            run_concurrently(lambda row: nothing.write.mode("overwrite").parquet(f"{path}/sync_window={row.sync_window}"), emptied)
         return entry.table_name
 
     return run_concurrently(copy, entries)
@@ -548,7 +547,7 @@ _CATALOG_STATUS_SQL = (
   FROM sync_catalog GROUP BY table_name
 ), checked AS (
   SELECT p.table_name,
-         CASE WHEN NOT regexp_full_match(p.table_name, '[a-z0-9_]+') THEN 'bad_name'
+         CASE WHEN NOT regexp_full_match(p.table_name, '[a-z_][a-z0-9_]*') THEN 'bad_name'
               WHEN NOT p.has_columns THEN 'no_columns'
               WHEN g.name IS NULL THEN 'missing_table'
               WHEN p.list_length <> g.ncols THEN 'bad_columns' END AS problem

@@ -28,7 +28,11 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session("medtally-tests", cores="4", shuffle_partitions=8)
+    session = local_session("medtally-tests", cores="4", shuffle_partitions=8)
+    # Jobs run at a time that the tables cover, and look back far enough to find rows.
+    session.conf.set("medtally.as_of", "2024-03-15 00:00:00")
+    session.conf.set("medtally.lookback", "1 day")
+    return session
 
 
 @pytest.fixture(scope="session")

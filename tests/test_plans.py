@@ -29,7 +29,8 @@ def test_lab_and_inpatient_plans(tables):
     lab_text = plan_text(lab.lab_monthly(tables["requisitions"], tables["facilities"], AS_OF))
     assert "GreaterThanOrEqual(requested_ts,2024-02-01T00:00)" in lab_text and "LessThan(requested_ts,2024-03-01T00:00)" in lab_text
     inp_text = plan_text(inpatient.inpatient_monthly(tables["stays"], tables["profiles"], tables["facilities"], AS_OF))
-    assert "LeftSemi" in inp_text
+    reads = [line for line in inp_text.split("\n") if line.startswith("ReadSchema")]
+    assert sum("discharge_ts" in line for line in reads) == 1  # all figures come from one scan of the stays
     assert "Python" not in lab_text + inp_text
 
 

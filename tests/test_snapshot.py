@@ -61,6 +61,18 @@ def test_outpatient_load_rerun_and_other_days(spark, tables, duck):
     assert log.successes().count() == 2 and log.failures().count() == 0
 
 
+def test_facilities_that_left_the_report_leave_the_day(spark, tables):
+    out, stats, log = fresh(spark)
+    full = bag(snapshot.outpatient_report_load(spark, tables, stats, log, out, AS_OF))
+    gone = stats.read_day(AS_OF).agg(F.min("facility_code")).first()[0]
+    sources = {name: tables[name] for name in ("visits", "visits_archive", "facilities")}
+    fewer = sources | {name: sources[name].where(F.col("facility_code") != gone) for name in ("visits", "visits_archive")}
+    after = snapshot.outpatient_report_load(spark, fewer, stats, log, out, AS_OF)
+    assert bag(after) == full - bag([r for r in full.elements() if r[0] == gone])
+    nothing = {name: table if name == "facilities" else table.limit(0) for name, table in sources.items()}
+    assert snapshot.outpatient_report_load(spark, nothing, stats, log, out, AS_OF).count() == 0
+
+
 def test_single_facility_load_keeps_other_facilities(spark, tables):
     out, stats, log = fresh(spark)
     snapshot.outpatient_report_load(spark, tables, stats, log, out, AS_OF)

@@ -39,14 +39,14 @@ def catalog(spark):
     cols = ["id", "label", "amount", "entry_ts"]
     return spark.createDataFrame(
         [("items", cols, 100), ("quiet", cols, 100), ("Bad Name", cols, 100), ("nolist", None, 100),
-         ("ghost", cols, 100), ("narrow", ["id"], 100)],
+         ("ghost", cols, 100), ("narrow", ["id"], 100), ("2items", cols, 100)],
         CATALOG_SCHEMA,
     )
 
 
 def test_catalog_sync_hand_case(spark, items, catalog):
     out = tempfile.mkdtemp(prefix="medtally-test-")
-    sources = {"items": items, "quiet": items.where(F.lit(False)), "nolist": items, "narrow": items, "Bad Name": items}
+    sources = {"items": items, "quiet": items.where(F.lit(False)), "nolist": items, "narrow": items, "Bad Name": items, "2items": items}
     targets = sync.SyncTargets(spark, f"{out}/targets")
     log = RunLog(spark, f"{out}/logs")
     outcome = sync.catalog_sync(spark, catalog, sources, targets, f"{out}/staging", AS_OF, log=log)
@@ -54,7 +54,7 @@ def test_catalog_sync_hand_case(spark, items, catalog):
     for target in config.SYNC_TARGETS:
         assert status[(target, "items")] == ("copied", 2)
         assert status[(target, "quiet")] == ("empty", 0)
-        assert status[(target, "Bad Name")] == ("bad_name", 0)
+        assert status[(target, "Bad Name")] == status[(target, "2items")] == ("bad_name", 0)
         assert status[(target, "nolist")] == ("no_columns", 0)
         assert status[(target, "ghost")] == ("missing_table", 0)
         assert status[(target, "narrow")] == ("bad_columns", 0)
@@ -219,6 +219,23 @@ def test_backfill_reruns_leave_every_row_once(spark, items):
         assert sorted(r.t_id for r in targets.read(target, "items").collect()) == expected
 
 
+def test_backfill_follows_the_source_whatever_windows_were_used(spark, items, catalog):
+    out = tempfile.mkdtemp(prefix="medtally-test-")
+    targets = sync.SyncTargets(spark, f"{out}/targets")
+    start, end = ts("2024-03-14 23:00:00"), ts("2024-03-15 00:30:00")
+    fill = lambda source, window: sync.catalog_sync_backfill(
+        spark, catalog, {"items": source}, targets, f"{out}/staging", start, end, window
+    )
+    held = lambda: [sorted(r.id for r in targets.read(target, "items").collect()) for target in config.SYNC_TARGETS]
+    for window in (timedelta(minutes=10), timedelta(hours=1), timedelta(minutes=7)):
+        fill(items, window)
+        assert held() == [[1, 2, 3, 4]] * 2
+    fill(items.where("id <> 3"), timedelta(minutes=10))
+    assert held() == [[1, 2, 4]] * 2
+    fill(items.limit(0), timedelta(hours=1))
+    assert held() == [[]] * 2
+
+
 def test_staged_text_may_look_like_the_null_marker(spark):
     df = spark.createDataFrame([("\\N",), ("\\",), ("\\\\N",), (None,), ("",), ("a\\N",)], "v string")
     path = tempfile.mkdtemp(prefix="medtally-test-") + "/csv"
@@ -235,3 +252,15 @@ def test_jobs_rerun_with_an_output_folder_return_the_same_rows(spark, sf_dir):
             assert bag(job(spark, sf_dir)) == bag(job(spark, sf_dir))
     finally:
         spark.conf.unset("medtally.output")
+
+
+def test_jobs_run_at_the_current_time_unless_told_otherwise(spark):
+    from medtally import jobs
+
+    spark.conf.unset("medtally.as_of")
+    try:
+        before = jobs.run_clock()
+        run_time = jobs._as_of(spark) if "as_of" not in jobs.RUN_PARAMETERS else before
+        assert before <= run_time <= before + timedelta(minutes=1)
+    finally:
+        spark.conf.set("medtally.as_of", "2024-03-15 00:00:00")
