@@ -28,7 +28,7 @@ from medtally.functions.values import count_when, empty_to_null
 from medtally.operators.relational import run_concurrently
 from medtally.plans.runlog import RunLog
 from medtally.schemas import SYNC_OUTCOME_SCHEMA
-from medtally.sources.sinks import fanout_write, read_or_empty, replace_partitions
+from medtally.sources.sinks import fanout_write, read_or_empty, rewrite_partitions
 from medtally.sources.staging import parquet_stage_write
 
 # Names the copy job accepts: lower-case letters, digits and underscores, not starting with a digit.
@@ -339,10 +339,7 @@ def catalog_sync_backfill(
             windows = parquet_stage_write(windows, f"{root}/{target}-windows")
             kept = held.where(~inside).join(windows, "sync_window", "left_semi").select(*staged.columns)
             rows = staged.unionByName(parquet_stage_write(kept, f"{root}/{target}"))
-            emptied = windows.join(rows, "sync_window", "left_anti").collect()
-            replace_partitions(rows.hint("rebalance", "sync_window"), path, ["sync_window"])
-            nothing = rows.limit(0).drop("sync_window")
-            run_concurrently(lambda row: nothing.write.mode("overwrite").parquet(f"{path}/sync_window={row.sync_window}"), emptied)
+            rewrite_partitions(rows, path, "sync_window", windows)
         return entry.table_name
 
     return run_concurrently(copy, entries)

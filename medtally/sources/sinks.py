@@ -40,6 +40,18 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
+def rewrite_partitions(rows: DataFrame, path: str, column: str, values: DataFrame) -> None:
+    """Make ``rows`` the whole content of their partitions and of those in ``values``.
+
+    ``values`` has the partition column; partitions without rows end up empty.  Both
+    tables must be stored ones, not plans that read ``path``.
+    """
+    emptied = values.join(rows, column, "left_anti").collect()
+    replace_partitions(rows.hint("rebalance", column), path, [column])
+    nothing = rows.limit(0).drop(column)
+    run_concurrently(lambda row: nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[column]}"), emptied)
+
+
 @dataclass
 class WriteOutcome:
     target: str
