@@ -35,7 +35,21 @@ from medtally import config
 from medtally.functions.dates import as_date, as_datetime, as_interval, run_clock
 from medtally.functions.values import decimal_to_double, empty_to_null
 from medtally.operators.relational import first_row, union_live_archive
-from medtally.plans import archiving, audit, continuity, inpatient, lab, outpatient, quality, snapshot, sync
+from medtally.plans import (
+    admissions,
+    archiving,
+    audit,
+    continuity,
+    forecast,
+    inpatient,
+    lab,
+    outpatient,
+    periods,
+    quality,
+    repair,
+    snapshot,
+    sync,
+)
 from medtally.plans.runlog import RunLog
 from medtally.session import new_run_dir
 from medtally.sources.sinks import fanout_write as write_all
@@ -264,6 +278,46 @@ def entry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return continuity.entry_gaps(t["visits"], t["visits_archive"], t["stays"], t["requisitions"])
 
 
+def entry_count_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a facility entered unusually few or many visits, stays or lab requests."""
+    t = _tables(spark, source_dir)
+    return continuity.entry_count_outliers(t["visits"], t["visits_archive"], t["stays"], t["requisitions"])
+
+
+def bed_occupancy_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected patients in bed per ward for the week after the latest admission date."""
+    return forecast.bed_occupancy_forecast(_tables(spark, source_dir)["stays"])
+
+
+def late_entry_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays and lab requests per facility and month so far, and as expected once late entries are in."""
+    t = _tables(spark, source_dir)
+    return forecast.late_entry_projection(t["stays"], t["requisitions"])
+
+
+def lab_requests_by_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab tests of each admission, and how many had no result at discharge."""
+    t = _tables(spark, source_dir)
+    return admissions.lab_requests_by_stay(t["stays"], t["requisitions"])
+
+
+def admissions_for_publication(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission counts without small groups; the number withheld is written beside them."""
+    t = _tables(spark, source_dir)
+    out, staging = _output(spark, "admissions_for_publication"), new_run_dir(spark, "admissions_for_publication")
+    published, withheld = admissions.admissions_for_publication(t["stays"], t["patients"], staging)
+    _replaced(spark.createDataFrame([(withheld,)], "withheld bigint"), f"{out}/withheld", _as_of(spark))
+    return published
+
+
+def distinct_patients_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct outpatients per facility for every period of whole months, from stored daily sketches."""
+    t = _tables(spark, source_dir)
+    path = f"{_output(spark, 'distinct_patients_any_period')}/daily_patients"
+    stored = periods.store_daily_patients(periods.daily_patients(t["visits"], t["visits_archive"]), path)
+    return periods.distinct_patients(stored, periods.month_periods(stored))
+
+
 # Data quality -----------------------------------------------------------
 
 
@@ -585,6 +639,14 @@ def catalog_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sync_target_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give both copy targets under ``medtally.output`` every source row exactly as often."""
+    t, out = _tables(spark, source_dir), _output(spark, "catalog_sync")
+    targets = sync.SyncTargets(spark, f"{out}/targets")
+    staging = new_run_dir(spark, "sync_target_repair")
+    return repair.repair_targets(spark, t["sync_catalog"], _sources(t), targets, staging, RunLog(spark, f"{out}/logs"))
+
+
 def _schemas(t: SourceTables, names) -> dict:
     return {n: t[n].schema for n in names}
 

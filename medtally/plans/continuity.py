@@ -94,6 +94,31 @@ def entry_gaps(visits: DataFrame, archive: DataFrame, stays: DataFrame, requisit
     return gaps.where("gap_end >= gap_start").select("source", "facility_code", "gap_start", "gap_end", length.alias("days"), "ongoing")
 
 
+def entry_count_outliers(
+    visits: DataFrame, archive: DataFrame, stays: DataFrame, requisitions: DataFrame, limit: float = 5, weeks: int = 8
+) -> DataFrame:
+    """Days on which a facility entered far more or fewer rows than on the same weekday before.
+
+    The baseline is the median of the ``weeks`` weeks before, and the median deviation from
+    it (at least 1) is the unit of ``score``; both shrug off single odd days.  Days without
+    rows count as 0 from a facility's first entry to the source's last one.
+    """
+    entered = lambda df, source: df.where("entry_ts IS NOT NULL").select(F.lit(source).alias("source"), "facility_code", F.to_date("entry_ts").alias("day"))
+    rows = entered(visits, "visits").union(entered(archive, "visits")).union(entered(stays, "stays")).union(entered(requisitions, "requisitions"))
+    counts = rows.groupBy("source", "facility_code", "day").agg(F.count("*").alias("entries"))
+    last = counts.groupBy("source").agg(F.max("day").alias("last"))
+    spans = counts.groupBy("source", "facility_code").agg(F.min("day").alias("first")).join(last, "source")
+    every = spans.select("source", "facility_code", F.explode(F.sequence("first", "last")).alias("day"))
+    filled = every.join(counts, ["source", "facility_code", "day"], "left").fillna(0, ["entries"])
+    before = Window.partitionBy("source", "facility_code", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    judged = filled.withColumn("before", F.collect_list("entries").over(before)).where(F.size("before") == weeks)
+    middle = lambda values: (F.get(F.array_sort(values), F.lit((weeks - 1) // 2)) + F.get(F.array_sort(values), F.lit(weeks // 2))) / 2
+    judged = judged.withColumn("expected", middle(F.col("before")))
+    spread = F.greatest(middle(F.transform("before", lambda n: F.abs(n - F.col("expected")))), F.lit(1.0))
+    judged = judged.withColumn("score", (F.col("entries") - F.col("expected")) / spread)
+    return judged.where(F.abs("score") > limit).select("source", "facility_code", "day", "entries", "expected", "score")
+
+
 # Check query: every day of the calendar joined to the stays that cover it.
 BED_OCCUPANCY_DAILY_SQL = """
 WITH kept AS (SELECT * FROM stays WHERE is_valid = 1),
@@ -134,3 +159,21 @@ silent AS (
 SELECT source, facility_code, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS days, max(day) = any_value(last) AS ongoing
 FROM runs GROUP BY source, facility_code, run
 """
+
+# Check query: each day of the calendar joined to the eight same weekdays before it.
+ENTRY_COUNT_OUTLIERS_SQL = """
+WITH entered AS (
+  SELECT 'visits' AS source, facility_code, entry_ts FROM visits UNION ALL SELECT 'visits', facility_code, entry_ts FROM visits_archive
+  UNION ALL SELECT 'stays', facility_code, entry_ts FROM stays UNION ALL SELECT 'requisitions', facility_code, entry_ts FROM requisitions
+), counts AS (SELECT source, facility_code, entry_ts::DATE AS day, count(*) AS n FROM entered WHERE entry_ts IS NOT NULL GROUP BY ALL),
+last AS (SELECT source, max(day) AS last FROM counts GROUP BY ALL),
+span AS (SELECT source, facility_code, min(day) AS first, any_value(last) AS last FROM counts JOIN last USING (source) GROUP BY ALL),
+days AS (SELECT source, facility_code, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (SELECT source, facility_code, day, coalesce(n, 0) AS n FROM days LEFT JOIN counts USING (source, facility_code, day)),
+pairs AS (
+  SELECT f.*, b.n AS before FROM filled f JOIN filled b
+  ON b.source = f.source AND b.facility_code = f.facility_code AND b.day < f.day AND b.day >= f.day - 56 AND (f.day - b.day) % 7 = 0
+), expected AS (SELECT source, facility_code, day, n, median(before) AS m, list(before) AS l FROM pairs GROUP BY ALL HAVING count(*) = 8),
+spread AS (SELECT *, greatest(1, (SELECT median(abs(x - m)) FROM unnest(l) AS u(x))) AS s FROM expected)
+SELECT source, facility_code, day, n AS entries, m AS expected, (n - m) / s AS score FROM spread WHERE abs(n - m) > 5 * s
+"""

@@ -24,6 +24,8 @@ def test_reports_match_check_sql(given):
     assert assert_same_rows(continuity.readmissions_monthly(t["stays"]), con, continuity.READMISSIONS_MONTHLY_SQL) > 10
     gaps = continuity.entry_gaps(t["visits"], t["visits_archive"], t["stays"], t["requisitions"])
     assert assert_same_rows(gaps, con, continuity.ENTRY_GAPS_SQL) > 10
+    outliers = continuity.entry_count_outliers(t["visits"], t["visits_archive"], t["stays"], t["requisitions"])
+    assert assert_same_rows(outliers, con, continuity.ENTRY_COUNT_OUTLIERS_SQL) > 10
 
 
 def test_overlapping_departments_count_once(spark):
