@@ -1,24 +1,28 @@
 """Licences named or quoted in texts.
 
 Plain phrases such as "mit license" are located word by word.  Besides, blocks of
-consecutive words are compared with the wording of known licence notices: a notice
-is found where a block holds at least a given share of its distinct words.  Blocks
-run across line breaks, as notices are often wrapped, and overlap, so that every
-notice lies whole in one of them.  That is an exact set-similarity join.  Words are
-ordered by their frequency in the whole corpus, rarest first, so that a block can
-only reach the share if it has one of the notice's first few words (prefix filter),
-enough words at all (length filter) and enough left after the first word in common
-(positional filter).  A text that fails these filters as a whole is not cut into blocks.
+consecutive words are joined with the wording of known licence notices: a notice is
+found where a block holds at least a given share of its distinct words.  Blocks run
+across line breaks, as notices are often wrapped, and overlap, so that every notice lies
+whole in one of them.
+
+The join is exact.  Words are ordered by their frequency in the whole corpus, rarest
+first.  A block can only reach the share if it has one of the notice's first few words
+(prefix filter), if it has enough of the notices' words at all (length filter), and if
+after the first word in common enough words are left on both sides (positional filter).
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medtally.llm.storage import staged
+
 #: Phrases whose places are counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -78,82 +82,98 @@ def word_frequencies(docs: DataFrame, text: str, words: set[str]) -> dict[str, i
     return dict.fromkeys(words, 0) | {row["word"]: row["count"] for row in counts}
 
 
-def prefix_words(notice: str, frequency: dict[str, int], containment: float) -> tuple[list[str], int, int]:
-    """A notice's distinct words, rarest first, how many a block needs, and the prefix's length."""
-    words = sorted(set(notice.split()), key=lambda word: (frequency[word], word))
-    needed = math.ceil(containment * len(words) - 1e-9)
-    return words, needed, len(words) - needed + 1
+@dataclass(frozen=True)
+class Notice:
+    """A notice's distinct words as places in the global order, and what a block needs to hold."""
 
+    label: str
+    stride: int
+    words: list[int]
+    needed: int
 
-def _can_hold(block: Column, words: list[str], needed: int, prefix: int) -> Column:
-    """Whether a block passes the prefix, positional and length filters."""
-    possible = F.lit(False)
-    for i in reversed(range(prefix)):  # the place of the first common word bounds the overlap
-        possible = F.when(F.contains(block, F.lit(f" {words[i]} ")), len(words) - i >= needed).otherwise(possible)
-    return possible & (_count_words(block) >= needed)
+    @property
+    def prefix(self) -> list[int]:
+        return self.words[: len(self.words) - self.needed + 1]
 
 
-def _held_share(block: Column, words: list[str], needed: int, prefix: int) -> Column:
-    """The share of ``words`` that a block holds, or 0 if it cannot hold as many as needed."""
-    overlap = reduce(Column.__add__, [F.contains(block, F.lit(f" {word} ")).cast("int") for word in words])
-    return F.when(_can_hold(block, words, needed, prefix), overlap / len(words)).otherwise(0.0)
+def order_notices(notices: list[tuple[str, str]], frequency: dict[str, int], containment: float) -> tuple[list[str], list[Notice]]:
+    """All notices' words, rarest first, and the notices by those places.
 
+    Notices are compared with blocks of twice ``stride`` words, one every ``stride``, so a
+    notice may have half as many other words in between.
+    """
+    order = sorted(frequency, key=lambda word: (frequency[word], word))
+    place = {word: i for i, word in enumerate(order)}
+    found = []
+    for label, notice in notices:
+        words = sorted({place[word] for word in notice.split()})
+        stride = max(16, 1 << math.ceil(math.log2(1.5 * len(notice.split()))))
+        found.append(Notice(label, stride, words, math.ceil(containment * len(words) - 1e-9)))
+    return order, found
 
-def word_blocks(spaced: Column, length: int) -> Column:
-    """Blocks of twice ``length`` words, one every half ``length``.
 
-    Any run of one and a half times ``length`` words lies whole in a block, so a
-    notice may have some more words in between.
-    """
-    words = F.split(F.trim(spaced), " ")
-    starts = F.sequence(F.lit(1), F.size(words), F.lit(max(length // 2, 1)))
-    return F.transform(starts, lambda i: F.concat(F.lit(" "), F.array_join(F.slice(words, i, 2 * length), " "), F.lit(" ")))
+def word_blocks(spaced: Column, stride: int) -> Column:
+    """Blocks of twice ``stride`` words, one every ``stride``; any run of ``stride`` words lies whole in one."""
+    parts = F.regexp_extract_all(spaced, F.lit(f"(?: [^ ]++){{1,{stride}}}+"), 0)
+    return F.zip_with(parts, F.slice(parts, 2, 1 << 30), lambda part, after: F.concat(part, F.coalesce(after, F.lit(""))))
 
 
-def notice_scores(spaced: Column, frequency: dict[str, int], notices: list[tuple[str, str]], containment: float) -> Column:
-    """Array of (label, share) for each notice that some block of a text contains.
+def promising_blocks(spaced: Column, order: list[str], notices: list[Notice]) -> Column:
+    """The blocks (stride and text) of a text that have a word of some notice's prefix."""
+    every = []
+    for stride in sorted({notice.stride for notice in notices}):
+        rare = F.array(*[F.lit(order[i]) for i in sorted({i for notice in notices if notice.stride == stride for i in notice.prefix})])
+        some = F.filter(word_blocks(spaced, stride), (lambda rare: lambda block: F.arrays_overlap(F.split(block, " "), rare))(rare))
+        some = F.when(F.arrays_overlap(F.split(spaced, " "), rare), some).otherwise(F.array().cast("array<string>"))
+        every.append(F.transform(some, (lambda stride: lambda block: F.struct(F.lit(stride).alias("stride"), block.alias("block")))(stride)))
+    return F.concat(*every)
 
-    ``spaced`` is the text as :func:`spaced_words` writes it.
+
+def join_notices(blocks: DataFrame, order: list[str], notices: list[Notice]) -> DataFrame:
+    """``__row``, ``found`` (labels) and ``share`` (the greatest) for rows with a block that holds a notice.
+
+    ``blocks`` has __row, place, stride and block.
     """
-    found = []
-    for label, notice in notices:
-        form = prefix_words(notice, frequency, containment)
-        shares = F.transform(word_blocks(spaced, len(notice.split())), (lambda form: lambda block: _held_share(block, *form))(form))
-        best = F.when(_held_share(spaced, *form) >= containment - 1e-9, F.array_max(shares))
-        found.append(F.when(best >= containment - 1e-9, F.struct(F.lit(label).alias("label"), best.alias("share"))))
-    return F.array_compact(F.array(*found))
+    spark = blocks.sparkSession
+    places = staged(spark.createDataFrame(list(enumerate(order)), "at int, word string"), "notice-words")
+    firsts = [(n.stride, at, i, n.needed, n.words, n.label) for n in notices for i, at in enumerate(n.prefix)]
+    firsts = staged(spark.createDataFrame(firsts, "stride int, at int, i int, needed int, words array<int>, label string"), "notice-prefixes")
+    words = blocks.select("__row", "place", "stride", F.explode(F.array_distinct(F.split("block", " "))).alias("word")).join(places, "word")
+    held = words.groupBy("__row", "place", "stride").agg(F.array_sort(F.collect_list("at")).alias("held"))
+    met = held.select("__row", "stride", "held", F.posexplode("held").alias("j", "at")).join(firsts, ["stride", "at"])
+    left = F.least(F.size("words") - F.col("i"), F.size("held") - F.col("j"))  # words from the common one on, on both sides
+    common = F.size(F.array_intersect("held", "words"))
+    shares = met.where((F.size("held") >= F.col("needed")) & (left >= F.col("needed"))).withColumn("common", common).where("common >= needed")
+    return shares.groupBy("__row").agg(F.collect_set("label").alias("found"), F.max(F.col("common") / F.size("words")).alias("share"))
 
 
 def with_licenses(docs: DataFrame, text: str = "text", notices: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
-    """Add word counts, phrase places, ``base_labels``, ``labels`` and ``score``.
+    """Word counts, phrase places, ``base_labels``, ``labels`` and ``score`` in place of the text.
 
     ``score`` is the greatest share of a notice that a block of words holds, and 0 if none is
     found.  A null text counts as empty.  New columns replace old ones of the same name.
     """
     docs = docs.drop("n_words", "n_base", "first_word", "last_word", "base", "base_labels", "labels", "score")
     notices = notices or NOTICES
-    vocabulary = {word for _, notice in notices for word in notice.split()}
-    frequency = word_frequencies(docs, text, vocabulary)
-    prefix = set()
-    for _, notice in notices:
-        words, _, first = prefix_words(notice, frequency, containment)
-        prefix |= set(words[:first])
-    rare = F.lit(f" (?:{'|'.join(sorted(prefix))}) ")
+    order, ordered = order_notices(notices, word_frequencies(docs, text, {word for _, notice in notices for word in notice.split()}), containment)
+    kept = [c for c in docs.columns if c != text]
     spaced = docs.withColumn("__spaced", spaced_words(F.col(text)))
-    spaced = spaced.withColumn("__candidate", F.when(F.rlike("__spaced", rare), F.col("__spaced")))
-    base = phrase_columns(F.col("__spaced"))
-    scored = spaced.select(
-        *[docs[c] for c in docs.columns],
+    scanned = spaced.select(
+        *kept,
         _count_words(F.col("__spaced")).alias("n_words"),
-        *[column.alias(name) for name, column in base.items()],
-        notice_scores(F.col("__candidate"), frequency, notices, containment).alias("__found"),
+        *[column.alias(name) for name, column in phrase_columns(F.col("__spaced")).items()],
+        promising_blocks(F.col("__spaced"), order, ordered).alias("__blocks"),
+        F.monotonically_increasing_id().alias("__row"),
     )
-    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    return (
-        scored.withColumn("base_labels", joined(F.col("base")))
-        .withColumn("labels", joined(F.concat("base", F.coalesce(F.col("__found.label"), F.array().cast("array<string>")))))
-        .withColumn("score", F.coalesce(F.array_max("__found.share"), F.lit(0.0)))
-        .drop("base", "__found")
+    scanned = staged(scanned, "license-blocks")
+    blocks = scanned.where(F.size("__blocks") > 0).select("__row", F.posexplode("__blocks").alias("place", "b")).select("__row", "place", "b.*")
+    joined = scanned.drop("__blocks").join(staged(join_notices(blocks, order, ordered), "license-notices"), "__row", "left")
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return joined.select(
+        *kept, "n_words", "n_base", "first_word", "last_word",
+        listed(F.col("base")).alias("base_labels"),
+        listed(F.concat("base", F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
+        F.coalesce("share", F.lit(0.0)).alias("score"),
     )
 
 

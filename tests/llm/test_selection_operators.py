@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,44 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from medtally.llm import resampling, url_filters, vector_codes
+from medtally.llm import licenses, resampling, url_filters, vector_codes
+
+# Licences -------------------------------------------------------------
+
+
+def test_notices_equal_a_comparison_of_all_blocks(spark):
+    notices = [("a", "red green blue white"), ("b", "one two three four five six seven eight nine ten one"), ("a", "red stone"), ("c", "the end")]
+    words = sorted({w for _, notice in notices for w in notice.split()}) + ["sand", "dust"]
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(words, k=draw.choice([0, 3, 12, 50, 200]))) for _ in range(120)]
+    texts += ["sand " * draw.randrange(40) + notice.replace(" ", "\n", 3) + " dust" * 50 for _, notice in notices for _ in range(6)]
+    expected = {}
+    for i, text in enumerate(texts):
+        found, best = set(), 0
+        for label, notice in notices:
+            wanted, stride = set(notice.split()), 32 if len(notice.split()) > 10 else 16
+            parts = text.split()
+            for start in range(0, len(parts), stride):
+                share = len(wanted & set(parts[start : start + 2 * stride])) / len(wanted)
+                if share >= 0.7:
+                    found.add(label)
+                    best = max(best, share)
+        expected[i] = (",".join(sorted(found)), best)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = licenses.with_licenses(table, notices=notices, containment=0.7).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == expected
+
+
+def test_a_long_text_takes_time_in_proportion(spark):
+    seconds = []
+    for n in (20_000, 20_000, 200_000):
+        text = "stone license river " * n
+        table = spark.createDataFrame([(1, text + licenses.NOTICES[5][1])], "doc_id long, text string")
+        start = time.perf_counter()
+        assert licenses.with_licenses(table).first().labels == "bsd"
+        seconds.append(time.perf_counter() - start)
+    assert seconds[2] < 10 * seconds[1] + 10
+
 
 # Resampling -------------------------------------------------------------
 
