@@ -21,6 +21,7 @@ FLATTEN = 0.9
 #: Cells whose weights one task may scale.
 CELLS_PER_TASK = 100_000
 ROUNDS = 10
+_TOKEN = r" ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++"
 
 
 def text_topic(text: Column) -> Column:
@@ -36,9 +37,13 @@ def text_topic(text: Column) -> Column:
     )
 
 
-def token_estimate(text: Column) -> Column:
-    """Tokens of a text at four bytes each, rounded up; 0 for null."""
-    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)
+def token_count(text: Column) -> Column:
+    """Words, numbers, stretches of punctuation and of white space in a text; 0 for null.
+
+    These are the parts that byte-level tokenizers cut a text into first, so a language
+    weighs the same whether its letters take one, two or three bytes.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("long")
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
@@ -93,7 +98,7 @@ def with_draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep
 
 def with_margins(docs: DataFrame) -> DataFrame:
     """Add ``tokens`` and ``topic``, which the texts themselves yield."""
-    return docs.withColumn("tokens", token_estimate(F.col("text"))).withColumn("topic", text_topic(F.col("text")))
+    return docs.withColumn("tokens", token_count(F.col("text"))).withColumn("topic", text_topic(F.col("text")))
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
