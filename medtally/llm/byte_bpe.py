@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from medtally.llm.storage import release_memory
+
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -129,7 +131,9 @@ def with_token_ids(docs: DataFrame, tokens: list[bytes], text: str = "text", ids
             groups = texts.groupby(texts.str.len().cumsum() // _GROUP_CHARACTERS)
             found = pd.DataFrame({"ids": pd.Series([ids for _, group in groups for ids in codec.encode(list(group))], dtype=object)})
             yield found.assign(decoded=pd.Series(map(codec.decode, found["ids"]), dtype=object)) if decoded else found
-        codec.known.clear()  # the process lives on and serves other stages
+        del codec
+        _codec.cache_clear()
+        release_memory()
 
     kept = [c for c in docs.columns if c.lower() not in (ids.lower(), (decoded or ids).lower())]
     added = [F.col("__encoded.ids").alias(ids), *([F.col("__encoded.decoded").alias(decoded)] if decoded else [])]

@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medtally.llm.storage import release_memory
+
 #: Trigrams are hashed to this many features.
 FEATURES = 1 << 13
 #: Most binary classifiers; few languages need fewer.
@@ -137,8 +139,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     """
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score", "ambiguous"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score", "ambiguous"])
+        release_memory()
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "ambiguous")]
     return docs.select(*[docs[c] for c in kept], predict(docs[text]).alias("__language")).select(*kept, "__language.*")

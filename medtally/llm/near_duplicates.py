@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally.llm.groups import connected_groups
-from medtally.llm.storage import staged
+from medtally.llm.storage import release_memory, staged
 from medtally.llm.words import WordHashes, mix, sequence_hashes, split_words
 
 #: Texts of a block; the n-gram sets of two blocks are compared in one task.
@@ -69,10 +69,13 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bands, rows = similarity.bands()
 
     @F.pandas_udf("array<long>")
-    def signature(texts: pd.Series) -> pd.Series:
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordHashes()
-        sets = (ngram_hashes(split_words(text), known, similarity.words) for text in texts)
-        return pd.Series([band_hashes(ngrams, bands, rows) if len(ngrams) else None for ngrams in sets], dtype=object)
+        for texts in batches:
+            sets = (ngram_hashes(split_words(text), known, similarity.words) for text in texts)
+            yield pd.Series([band_hashes(ngrams, bands, rows) if len(ngrams) else None for ngrams in sets], dtype=object)
+        known.clear()
+        release_memory()
 
     return docs.select("id", F.md5("text").alias("text_key"), signature("text").alias("bands"))
 
@@ -155,6 +158,8 @@ def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity:
         for batch in (whole.slice(i, _SET_ROWS) for whole in batches for i in range(0, whole.num_rows, _SET_ROWS)):
             sets = [ngram_hashes(split_words(x.as_py()), known, similarity.words).tobytes() for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())], names=[*batch.schema.names[:-1], "ngrams"])
+        known.clear()
+        release_memory()
 
     wanted = docs.join(members, "id").select("id", "root", "copies", "blocks", "block", "text")
     wanted = wanted.mapInArrow(ngrams, "id long, root long, copies long, blocks int, block int, ngrams binary").dropDuplicates(["id"])

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medtally.llm.storage import staged
+from medtally.llm.storage import release_memory, staged
 from medtally.llm.words import WordHashes, sequence_hashes, split_words
 
 WINDOW = 20
@@ -179,6 +179,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     texts, size = [], 0
         if texts:
             yield _pack(texts, known, frequent, window, buckets)
+        texts.clear()
+        known.clear()
+        release_memory()
 
     packs = docs.where("id is not null and text is not null").select("id", "text").mapInArrow(pack, "bucket long, pack binary")
     return packs.groupBy("bucket").applyInArrow(lambda table: _repeated_in_bucket(table, window), _SPANS)
