@@ -14,6 +14,7 @@ frequent phrase nor a crowd of copies fills a bucket.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import compress
 
@@ -100,34 +101,41 @@ def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.n
     """One compressed table of stretches for each bucket.
 
     Of equal stretches only the first travels; the others are known to be repeated
-    and travel as spans without words.
+    and travel as spans without words.  ``texts`` is used up.
     """
-    seen: dict[bytes, tuple[int, int]] = {}
-    rows, repeated = [], []
-    for number, mark, text in sorted(texts, key=lambda x: x[:2]):
+    texts.sort(key=lambda x: x[:2], reverse=True)
+    seen: dict[bytes, int] = {}
+    keys, at, counts, packed, repeated = array("Q"), array("q"), array("q"), [], array("q")
+    while texts:  # texts, stretches and tables of them are never all held at once
+        number, mark, text = texts.pop()
         words = text.split()
-        keys, starts, counts = stretches(known.of(words), frequent, window)
-        for key, start, n in zip(keys.tolist(), starts.tolist(), counts.tolist(), strict=True):
-            packed = b" ".join(words[start : start + n + window - 1])
-            at = (number, mark + start)
-            first = seen.setdefault(packed, at)
-            if first is at:
-                rows.append((key, *at, n, packed))
-            elif first != at:
-                repeated.append((*at, n))
-    rows += [(number % buckets, number, start, n, b"") for number, start, n in _merged(np.array(repeated, np.int64).reshape(-1, 3)).tolist()]
-    table = pa.table(list(map(list, zip(*rows, strict=True))) or [[]] * 5, schema=_STRETCH)
-    bucket = table["key"].to_numpy() % np.uint64(buckets)
+        for key, start, n in zip(*(x.tolist() for x in stretches(known.of(words), frequent, window)), strict=True):
+            stretch = b" ".join(words[start : start + n + window - 1])
+            first = seen.setdefault(stretch, len(packed))
+            if first == len(packed):
+                keys.append(key)
+                at.extend((number, mark + start))
+                counts.append(n)
+                packed.append(stretch)
+            elif at[2 * first : 2 * first + 2] != array("q", (number, mark + start)):
+                repeated.extend((number, mark + start, n))
+    seen.clear()
+    spans = _merged(np.array(repeated, np.int64).reshape(-1, 3))
+    places = np.concatenate([np.array(at, np.int64).reshape(-1, 2), spans[:, :2]])
+    windows = np.concatenate([np.array(counts, np.int64), spans[:, 2]]).astype(np.int32)
+    key = np.concatenate([np.array(keys, np.uint64), (spans[:, 0] % buckets).astype(np.uint64)])
+    packed += [b""] * len(spans)
+    bucket = key % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    table, bucket = table.take(order).combine_chunks(), bucket[order]
-    edges = [*np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets))).tolist(), len(bucket)]
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets)))
     packs = []
-    for a, b in zip(edges, edges[1:], strict=False):
+    for rows in np.split(order, edges[1:]) if len(order) else []:
         sink = pa.BufferOutputStream()
+        part = [key[rows], places[rows, 0], places[rows, 1], windows[rows], [packed[i] for i in rows.tolist()]]
         with pa.ipc.new_stream(sink, _STRETCH, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(table.slice(a, b - a))
+            writer.write_table(pa.table(part, schema=_STRETCH))
         packs.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]].astype(np.int64)), pa.array(packs, pa.binary())], names=["bucket", "pack"])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges].astype(np.int64)), pa.array(packs, pa.binary())], names=["bucket", "pack"])
 
 
 def _repeated_in_bucket(packed: pa.Table, window: int) -> pa.Table:
@@ -176,10 +184,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     size += len(text)
                 if size >= PACK_BYTES:
                     yield _pack(texts, known, frequent, window, buckets)
-                    texts, size = [], 0
+                    size = 0
         if texts:
             yield _pack(texts, known, frequent, window, buckets)
-        texts.clear()
         known.clear()
         release_memory()
 
