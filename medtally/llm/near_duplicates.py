@@ -23,8 +23,9 @@ from medtally.llm.groups import connected_groups
 from medtally.llm.storage import release_memory, staged
 from medtally.llm.words import WordHashes, mix, sequence_hashes, split_words
 
-#: Texts of a block; the n-gram sets of two blocks are compared in one task.
+#: Texts and n-grams of a block, about; the n-gram sets of two blocks are compared in one task.
 BLOCK_TEXTS = 256
+BLOCK_NGRAMS = 1_000_000
 #: N-grams that are counted at a time when two blocks are compared.
 _COLUMNS = 4096
 #: Texts whose n-gram sets a task holds before it hands them on.
@@ -65,19 +66,19 @@ def band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Band hashes of each row's text; null for texts without words."""
+    """Band hashes of each row's text, null for texts without words, and its number of n-grams."""
     bands, rows = similarity.bands()
 
-    @F.pandas_udf("array<long>")
-    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("bands array<long>, size long")
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for texts in batches:
             sets = (ngram_hashes(split_words(text), known, similarity.words) for text in texts)
-            yield pd.Series([band_hashes(ngrams, bands, rows) if len(ngrams) else None for ngrams in sets], dtype=object)
+            yield pd.DataFrame([(band_hashes(x, bands, rows) if len(x) else None, len(x)) for x in sets], columns=["bands", "size"])
         known.clear()
         release_memory()
 
-    return docs.select("id", F.md5("text").alias("text_key"), signature("text").alias("bands"))
+    return docs.select("id", F.md5("text").alias("text_key"), signature("text").alias("signed")).select("id", "text_key", "signed.*")
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -125,7 +126,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity | None = None, doc
     similarity = similarity or Similarity()
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     signed = staged(_signatures(docs, similarity), "signatures")
-    texts = signed.where("bands is not null").groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    texts = signed.where("bands is not null").groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("size").alias("size"))
     texts = staged(texts, "distinct-texts")
     banded = texts.select("id", F.explode("bands").alias("band"))
     first = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
@@ -148,10 +149,11 @@ def similar_documents(docs: DataFrame, similarity: Similarity | None = None, doc
 
 def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Exact links among the texts of each candidate group: id, root and links."""
-    groups = staged(candidates.groupBy("root").agg(F.count("*").alias("members")), "candidate-groups")
-    members = candidates.join(groups, "root").join(texts.select("id", "copies"), "id")
-    blocks = F.ceil(F.col("members") / BLOCK_TEXTS).cast("int")
-    members = staged(members.select("id", "root", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")), "candidates")
+    members = candidates.join(texts.select("id", "copies", "size"), "id")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int")
+    members = members.join(staged(members.groupBy("root").agg(blocks.alias("blocks")), "candidate-groups"), "root")
+    blocks = F.col("blocks")
+    members = staged(members.select("id", "root", "copies", "blocks", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")), "candidates")
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()

@@ -82,11 +82,23 @@ def grow_tree(texts: DataFrame, shards: int) -> Column:
     return texts.withColumn("shard", shard).select("text_crc32", "shard")
 
 
+def heavy_texts(texts: DataFrame, shards: int) -> list[int]:
+    """The checksums of texts whose copies fill a shard: those with more than an equal part of what is left."""
+    left, found = texts.agg(F.sum("size")).first()[0] or 0, []
+    for row in texts.orderBy(F.desc("size"), "text_crc32").limit(shards - 1).collect():
+        if row["size"] * (shards - len(found)) <= left:
+            break
+        found.append(row["text_crc32"])
+        left -= row["size"]
+    return found
+
+
 def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, each row's place in its shard, without gaps.
 
     ``docs`` needs doc_id, lang, source and the columns of :func:`with_size`.  Nulls
-    are values like others.  A text whose copies outweigh a shard fills one by itself.
+    are values like others.  A text whose copies outweigh a shard fills one by itself,
+    and the other texts share the other shards equally.
     """
     texts = docs.groupBy("text_crc32").agg(
         F.sum("size").alias("size"),
@@ -95,7 +107,11 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
         _spread(F.min("lang")).alias("language"),
     )
     docs = docs.drop("shard", "slot")
-    placed = docs.join(grow_tree(staged(texts, "shard-texts"), shards), "text_crc32")
+    texts = staged(texts, "shard-texts")
+    heavy = heavy_texts(texts, shards)
+    own = texts.where(F.col("text_crc32").isin(heavy)).select("text_crc32", (shards - F.array_position(F.array(*map(F.lit, heavy)), F.col("text_crc32"))).cast("int").alias("shard"))
+    leaves = grow_tree(texts.where(~F.col("text_crc32").isin(heavy)), shards - len(heavy))
+    placed = docs.join(leaves.unionByName(own) if heavy else leaves, "text_crc32")
     placed = staged(placed.withColumn("__group", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_GROUPS)).cast("int")), "shards")
     counts = placed.groupBy("shard", "__group").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from medtally.llm import licenses, resampling, url_filters, vector_codes
+from medtally.llm import licenses, resampling, sharding, url_filters, vector_codes
 
 # Licences -------------------------------------------------------------
 
@@ -51,6 +51,19 @@ def test_a_long_text_takes_time_in_proportion(spark):
     assert seconds[2] < 10 * seconds[1] + 10
 
 
+# Shards -------------------------------------------------------------
+
+
+def test_frequent_texts_leave_equal_shards_to_the_others(spark):
+    rows = [(i, "en", "web", "one text " * 20) for i in range(900)] + [(1000 + i, "en", None, f"text {i} " * 20) for i in range(2100)]
+    docs = sharding.with_size(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"))
+    placed = sharding.with_shards(docs.drop("text"), 8).groupBy("shard").agg(F.sum("size").alias("size"), F.count_distinct("text_crc32").alias("texts")).collect()
+    assert len(placed) == 8
+    assert [r.shard for r in placed if r.texts == 1] == [7]
+    others = [r["size"] for r in placed if r.texts > 1]
+    assert max(others) < 1.15 * min(others)
+
+
 # Resampling -------------------------------------------------------------
 
 WORDS = ["Stone", "river", "ÉCOLE", "x", "日本", "a1", "night-time", "K\u212a", "long" * 40]
