@@ -104,34 +104,37 @@ def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.n
     and travel as spans without words.  ``texts`` is used up.
     """
     texts.sort(key=lambda x: x[:2], reverse=True)
-    seen: dict[bytes, int] = {}
-    keys, at, counts, packed, repeated = array("Q"), array("q"), array("q"), [], array("q")
-    while texts:  # texts, stretches and tables of them are never all held at once
+    seen: dict[int, int] = {}
+    keys, at, counts, found, repeated, lines = array("Q"), array("q"), array("q"), array("q"), array("q"), []
+    while texts:  # stretches stay places in their texts until their bucket is written
         number, mark, text = texts.pop()
         words = text.split()
-        for key, start, n in zip(*(x.tolist() for x in stretches(known.of(words), frequent, window)), strict=True):
-            stretch = b" ".join(words[start : start + n + window - 1])
-            first = seen.setdefault(stretch, len(packed))
-            if first == len(packed):
-                keys.append(key)
-                at.extend((number, mark + start))
-                counts.append(n)
-                packed.append(stretch)
-            elif at[2 * first : 2 * first + 2] != array("q", (number, mark + start)):
-                repeated.extend((number, mark + start, n))
+        lines.append(line := b" ".join(words))
+        begins = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
+        key, start, n = stretches(known.of(words), frequent, window)
+        columns = (key, start, n, begins[start], begins[start + n + window - 1] - 1)
+        for k, i, many, a, b in zip(*(column.tolist() for column in columns), strict=True):
+            place = seen.setdefault(xxhash.xxh3_128_intdigest(line[a:b]), len(keys))
+            if place == len(keys):
+                keys.append(k)
+                at.extend((number, mark + i))
+                counts.append(many)
+                found.extend((len(lines) - 1, a, b))
+            elif (at[2 * place], at[2 * place + 1]) != (number, mark + i):
+                repeated.extend((number, mark + i, many))
     seen.clear()
     spans = _merged(np.array(repeated, np.int64).reshape(-1, 3))
     places = np.concatenate([np.array(at, np.int64).reshape(-1, 2), spans[:, :2]])
     windows = np.concatenate([np.array(counts, np.int64), spans[:, 2]]).astype(np.int32)
     key = np.concatenate([np.array(keys, np.uint64), (spans[:, 0] % buckets).astype(np.uint64)])
-    packed += [b""] * len(spans)
+    found = np.concatenate([np.array(found, np.int64).reshape(-1, 3), np.zeros((len(spans), 3), np.int64)])
     bucket = key % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets)))
     packs = []
     for rows in np.split(order, edges[1:]) if len(order) else []:
         sink = pa.BufferOutputStream()
-        part = [key[rows], places[rows, 0], places[rows, 1], windows[rows], [packed[i] for i in rows.tolist()]]
+        part = [key[rows], places[rows, 0], places[rows, 1], windows[rows], [lines[i][a:b] for i, a, b in found[rows].tolist()]]
         with pa.ipc.new_stream(sink, _STRETCH, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(pa.table(part, schema=_STRETCH))
         packs.append(sink.getvalue().to_pybytes())
