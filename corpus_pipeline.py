@@ -19,8 +19,14 @@ from medtally.llm.storage import staged
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Give Python tasks a thousand texts at a time, as texts can be long and each is held several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of no known language; ``lang`` becomes the one found."""
+    hand_over_in_small_batches(spark)
     found = language.with_language(docs, language.learn_from_documents(docs))
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
@@ -28,6 +34,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
+    hand_over_in_small_batches(spark)
     classes = near_duplicates.similar_documents(docs)
     others = staged(classes.where("doc_id <> class_id").select("doc_id"), "near-duplicates")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
@@ -35,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier, keeping the layout of the rest; documents of which nothing is left go."""
+    hand_over_in_small_batches(spark)
     kept = repeated_passages.without_repeated_passages(docs, layout=True).where("n_removed = 0 or n_removed < n_words")
     changed = F.col("n_removed") > 0
     return (
@@ -52,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
+    hand_over_in_small_batches(spark)
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     encoded = byte_bpe.with_token_ids(docs, tokens, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
