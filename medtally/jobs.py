@@ -46,6 +46,7 @@ from medtally.plans import (
     outpatient,
     periods,
     quality,
+    registry,
     repair,
     snapshot,
     sync,
@@ -318,6 +319,11 @@ def distinct_patients_any_period(spark: SparkSession, source_dir: str) -> DataFr
     return periods.distinct_patients(stored, periods.month_periods(stored))
 
 
+def patient_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of registry entries that probably describe the same person."""
+    return registry.patient_links(_tables(spark, source_dir)["patients"], new_run_dir(spark, "patient_links"))
+
+
 # Data quality -----------------------------------------------------------
 
 
