@@ -189,6 +189,16 @@ def lab_monthly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return lab.lab_monthly_history(t["requisitions"], t["facilities"])
 
 
+def lab_report_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month's lab figures at the end of each day on which they changed.
+
+    With ``medtally.change_day`` set, only that day's changes are added to the stored history.
+    """
+    t = _tables(spark, source_dir)
+    changes = lab.lab_changes(t["requisitions"], t["facilities"], param(spark, "change_day"))
+    return lab.store_revisions(changes, f"{_output(spark, 'lab_report_revisions')}/lab_history")
+
+
 def lab_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab requests, samples and results per facility and request day."""
     return lab.lab_daily_counts(_tables(spark, source_dir)["requisitions"])

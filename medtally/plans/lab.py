@@ -9,12 +9,17 @@ the whole previous month (its last day included) and ignores ``is_valid``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from medtally.functions.dates import report_window, where_between
+from medtally.functions.dates import as_date, as_datetime, date_lit, in_range, report_window, where_between
 from medtally.operators.relational import lookup_join
+from medtally.sources.sinks import read_or_empty, replace_partitions
 
 LAB_MEASURES = ("requests", "samples", "results")
 
@@ -141,6 +146,52 @@ def lab_turnaround_percentiles(requisitions: DataFrame, accuracy: int = 10_000)
     )
 
 
+REVISION_KEYS = ["facility_code", "year", "month"]
+
+
+def lab_changes(requisitions: DataFrame, facilities: DataFrame, day=None) -> DataFrame:
+    """By how much each facility's monthly lab figures grew on each ``change_day``, or on ``day`` alone.
+
+    A request counts from its entry on, a sample and a result from when they were both made
+    and entered.  For one day, only rows with a time on that day are read.
+    """
+    rows = requisitions.join(facilities.select("facility_code").distinct(), "facility_code", "left_semi")
+    times = ["entry_ts", "collected_ts", "validated_ts"]
+    if day is not None:
+        start, end = as_datetime(as_date(day).isoformat()), as_datetime(as_date(day).isoformat()) + timedelta(days=1)
+        rows = rows.where(reduce(Column.__or__, [in_range(ts, start, end) for ts in times]))
+    since = lambda ts: F.greatest(F.to_date("entry_ts"), F.to_date(ts))
+    change = lambda counted, ts, figure: F.when(
+        F.col(counted).isNotNull(), F.struct(since(ts).alias("change_day"), *[F.lit(int(f == figure)).alias(f) for f in LAB_MEASURES])
+    )
+    changes = F.array_compact(F.array(*[change(c, ts, f) for c, ts, f in zip(["requisition_no", *times[1:]], times, LAB_MEASURES, strict=True)]))
+    found = rows.select("facility_code", F.year("requested_ts").alias("year"), F.month("requested_ts").alias("month"), F.inline(changes))
+    if day is not None:
+        found = found.where(F.col("change_day") == date_lit(day))
+    return found.groupBy(*REVISION_KEYS, "change_day").agg(*[F.sum(f).alias(f) for f in LAB_MEASURES])
+
+
+def store_revisions(changes: DataFrame, path: str) -> DataFrame:
+    """Add changes to the stored history at ``path``; returns the whole history.
+
+    The history has each month's totals at the end of every day on which one changed.  Only
+    the totals before the first new day are read, never the requisitions behind them, and
+    the new days replace what was stored for them, so they may be taken in again.
+    """
+    schema = T.StructType([*[T.StructField(k, T.IntegerType()) for k in REVISION_KEYS], *[T.StructField(f, T.LongType()) for f in LAB_MEASURES], T.StructField("change_day", T.DateType())])
+    stored = read_or_empty(changes.sparkSession, path, schema)
+    first = changes.agg(F.min("change_day")).first()[0]
+    if first is None:
+        return stored
+    before = stored.where(F.col("change_day") < date_lit(first)).groupBy(*REVISION_KEYS).agg(*[F.max(f).alias(f) for f in LAB_MEASURES])
+    so_far = Window.partitionBy(*REVISION_KEYS).orderBy(F.col("change_day").asc_nulls_first())
+    both = changes.unionByName(before.withColumn("change_day", F.lit(None).cast("date")))
+    totals = both.select(*REVISION_KEYS, *[F.sum(f).over(so_far).alias(f) for f in LAB_MEASURES], "change_day").where("change_day IS NOT NULL")
+    # New days are later than all that is read here or replace their own partitions, so nothing is overwritten while it is read.
+    replace_partitions(totals.hint("rebalance", "change_day"), path, ["change_day"])
+    return read_or_empty(changes.sparkSession, path, schema)
+
+
 # Check query: the previous month's lab report (whole month).
 LAB_MONTHLY_SQL = """
 WITH bounds AS (
@@ -230,3 +281,16 @@ SELECT facility_code, test_code, year, month, CAST(count(*) AS BIGINT) AS result
        CAST(max(micros) AS DOUBLE) / 3600000000 AS max_turnaround_hours
 FROM r GROUP BY ALL
 """
+
+# Check query: every change from the day on which it counts, summed up over the days.
+LAB_REPORT_REVISIONS_SQL = """
+WITH known AS (SELECT r.*, year(requested_ts) AS y, month(requested_ts) AS m FROM requisitions r SEMI JOIN facilities USING (facility_code)),
+changes AS (
+  SELECT facility_code, y, m, entry_ts::DATE AS d, 1 AS a, 0 AS b, 0 AS c FROM known WHERE requisition_no IS NOT NULL
+  UNION ALL SELECT facility_code, y, m, greatest(entry_ts::DATE, collected_ts::DATE), 0, 1, 0 FROM known WHERE collected_ts IS NOT NULL
+  UNION ALL SELECT facility_code, y, m, greatest(entry_ts::DATE, validated_ts::DATE), 0, 0, 1 FROM known WHERE validated_ts IS NOT NULL
+), daily AS (SELECT facility_code, y, m, d, sum(a) AS a, sum(b) AS b, sum(c) AS c FROM changes GROUP BY ALL)
+SELECT facility_code, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, d AS change_day,
+       CAST(sum(a) OVER w AS BIGINT) AS requests, CAST(sum(b) OVER w AS BIGINT) AS samples, CAST(sum(c) OVER w AS BIGINT) AS results
+FROM daily WINDOW w AS (PARTITION BY facility_code, y, m ORDER BY d)
+"""
