@@ -25,9 +25,15 @@ def hand_over_in_small_batches(spark: SparkSession) -> None:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or of no known language; ``lang`` becomes the one found."""
+    """Drop documents without letters or of no known language; ``lang`` becomes the one found.
+
+    If no document names its language, there is none to learn: all documents with letters stay as they are.
+    """
     hand_over_in_small_batches(spark)
-    found = language.with_language(docs, language.learn_from_documents(docs))
+    model = language.learn_from_documents(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.with_language(docs, model)
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
@@ -53,9 +59,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, some more than once, so that sources, languages and topics get their target shares."""
-    drawn = mixing.with_draw(mixing.with_margins(docs))
-    return drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Draw documents, some more than once, so that sources, languages and topics get their target shares.
+
+    The documents travel whole beside the columns that the draw adds, so none of their own is replaced.
+    """
+    drawn = mixing.with_draw(mixing.with_margins(docs.withColumn("__document", F.struct("*"))))
+    return drawn.select(F.explode(F.array_repeat("__document", F.col("copies"))).alias("__document")).select("__document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

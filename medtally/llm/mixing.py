@@ -97,8 +97,9 @@ def with_draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep
 
 
 def with_margins(docs: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``topic``, which the texts themselves yield."""
-    return docs.withColumn("tokens", token_count(F.col("text"))).withColumn("topic", text_topic(F.col("text")))
+    """Add ``tokens`` and, if the table has none of its own, ``topic``, both taken from the texts."""
+    topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"))
+    return docs.withColumn("tokens", token_count(F.col("text"))).withColumn("topic", topic)
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
