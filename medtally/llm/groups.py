@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from medtally.llm.storage import staged
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal sets of edges, without a shuffle of them."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38, 0)"))).first())
+
+
 def connected_groups(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Columns ``id`` and ``root`` (the smallest id of its group) for every id in an edge.
 
@@ -17,6 +22,7 @@ def connected_groups(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     edges = edges.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("root")).where("id <> root").distinct()
     edges = staged(edges, "groups")
+    before = _digest(edges)
     while True:
         both = edges.union(edges.select("root", "id")).toDF("at", "next")
         least = staged(both.groupBy("at").agg(F.least("at", F.min("next")).alias("root")), "groups")
@@ -26,6 +32,7 @@ def connected_groups(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         small = large.join(least, "id").select(F.col("root").alias("id"), F.col("least").alias("root"))
         small = small.where("id <> root").union(least.toDF("id", "root")).distinct()
         small = staged(small, "groups")
-        if small.exceptAll(edges).isEmpty() and edges.exceptAll(small).isEmpty():
+        after = _digest(small)
+        if after == before:
             return small.union(small.select("root", "root").distinct())
-        edges = small
+        edges, before = small, after

@@ -6,6 +6,10 @@ similar.  The numbers of bands and of hashes in each are chosen so that a pair a
 the threshold agrees in some band with the target recall.  Texts connected by
 such agreements are then compared exactly, on their full n-gram sets, in blocks
 whose pairs are counted within a task and never written out.
+
+In a large corpus, agreements by chance can chain texts together that have little in
+common.  Crowded groups are therefore banded again with more and longer bands, which
+similar texts still share but chance rarely does, before anything is compared.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from medtally.llm.words import WordHashes, mix, sequence_hashes, split_words
 #: Texts and n-grams of a block, about; the n-gram sets of two blocks are compared in one task.
 BLOCK_TEXTS = 256
 BLOCK_NGRAMS = 1_000_000
+#: Texts from which a candidate group is banded again, and the hashes in each of its longer bands.
+CROWD_TEXTS = 16 * BLOCK_TEXTS
+CROWD_ROWS = 12
 #: N-grams that are counted at a time when two blocks are compared.
 _COLUMNS = 4096
 #: Texts whose n-gram sets a task holds before it hands them on.
@@ -40,13 +47,14 @@ class Similarity:
     threshold: float = 0.8
     recall: float = 0.9995
 
+    def bands_of(self, rows: int) -> int:
+        """Bands of ``rows`` hashes that a pair at the threshold needs, to agree in one with the target recall."""
+        return int(np.ceil(np.log(1 - self.recall) / np.log(1 - self.threshold**rows))) if self.threshold < 1 else 1
+
     def bands(self) -> tuple[int, int]:
         """Bands and hashes in each: the longest bands that need at most 200 hashes."""
-        for rows in range(12, 0, -1):
-            bands = int(np.ceil(np.log(1 - self.recall) / np.log(1 - self.threshold**rows)))
-            if bands * rows <= 200:
-                break
-        return bands, rows
+        rows = next((rows for rows in range(12, 1, -1) if self.bands_of(rows) * rows <= 200), 1)
+        return self.bands_of(rows), rows
 
 
 def ngram_hashes(words: list[bytes], known: WordHashes, n: int) -> np.ndarray:
@@ -58,22 +66,22 @@ def band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash for each band of a text's minimum hashes."""
     factors = np.random.default_rng(11).integers(1 << 62, size=(bands * rows, 1), dtype=np.uint64) | np.uint64(1)
     least = np.full(bands * rows, np.iinfo(np.uint64).max)
-    for i in range(0, len(ngrams), 256):  # small pieces stay in the processor's cache
-        np.minimum(least, (ngrams[i : i + 256] * factors).min(axis=1), out=least)
+    piece = max(1, 40_000 // len(least))  # small pieces stay in the processor's cache
+    for i in range(0, len(ngrams), piece):
+        np.minimum(least, (ngrams[i : i + piece] * factors).min(axis=1), out=least)
     least = mix(least).reshape(bands, rows)
     place = np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
     return mix((least * place).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """Band hashes of each row's text, null for texts without words, and its number of n-grams."""
-    bands, rows = similarity.bands()
 
     @F.pandas_udf("bands array<long>, size long")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for texts in batches:
-            sets = (ngram_hashes(split_words(text), known, similarity.words) for text in texts)
+            sets = (ngram_hashes(split_words(text), known, words) for text in texts)
             yield pd.DataFrame([(band_hashes(x, bands, rows) if len(x) else None, len(x)) for x in sets], columns=["bands", "size"])
         known.clear()
         release_memory()
@@ -81,6 +89,28 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select("id", F.md5("text").alias("text_key"), signature("text").alias("signed")).select("id", "text_key", "signed.*")
 
 
+def _connected_by_bands(texts: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of the texts (id, bands) that agree in a band with others; each group has one root."""
+    banded = texts.select("id", F.explode("bands").alias("band"))
+    first = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
+    agreeing = banded.join(staged(first, "bands"), "band").where("id <> first").select("id", "first")
+    return connected_groups(agreeing, "id", "first")
+
+
+def candidate_groups(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``id`` and ``root`` of texts that may be similar to another one of their group.
+
+    ``docs`` has id and text; ``texts`` has the id and bands of each distinct text.
+    """
+    groups = _connected_by_bands(texts)
+    crowds = staged(groups.groupBy("root").count().where(F.col("count") >= CROWD_TEXTS).select("root"), "crowds")
+    if crowds.isEmpty():
+        return groups
+    crowded = docs.join(groups.join(crowds, "root").select("id"), "id")
+    signed = _signatures(crowded, similarity.words, similarity.bands_of(CROWD_ROWS), CROWD_ROWS)
+    return groups.join(crowds, "root", "left_anti").select("id", "root").union(_connected_by_bands(staged(signed, "crowd-signatures")))
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Links of each text among two blocks of one group, and the local groups they form."""
     blocks = table["block"].to_numpy()
@@ -125,13 +155,10 @@ def similar_documents(docs: DataFrame, similarity: Similarity | None = None, doc
     """
     similarity = similarity or Similarity()
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    signed = staged(_signatures(docs, similarity), "signatures")
+    signed = staged(_signatures(docs, similarity.words, *similarity.bands()), "signatures")
     texts = signed.where("bands is not null").groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("size").alias("size"))
     texts = staged(texts, "distinct-texts")
-    banded = texts.select("id", F.explode("bands").alias("band"))
-    first = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
-    agreeing = banded.join(staged(first, "bands"), "band").where("id <> first").select("id", "first")
-    candidates = connected_groups(agreeing, "id", "first")
+    candidates = candidate_groups(docs, texts, similarity)
     links = staged(_links(docs, texts, candidates, similarity), "links")
     roots = connected_groups(links, "id", "root")
     per_text = (

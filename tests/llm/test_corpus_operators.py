@@ -139,7 +139,9 @@ def test_small_strata_get_cutoffs_and_the_joint_loss_stays_limited(spark):
     assert cutoffs == dict.fromkeys(("de", "en", "fr"), strictest)
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty):
+@pytest.mark.parametrize("crowd", [2, 4096])
+def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", crowd)
     sets = {}
     for i, text in enumerate(texts()):
         found = words(text)
@@ -163,6 +165,25 @@ def test_near_duplicates_are_counted_across_blocks(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates.similar_documents(table).collect()} == {(i, 0, 9) for i in range(10)}
 
 
+def test_texts_chained_by_chance_are_not_compared_as_one_group(spark, monkeypatch):
+    long = passage(12, 6000).split()  # each text shares much with the next, but only one pair is similar
+    rows = [(i, " ".join(long[i * 40 : i * 40 + 150])) for i in range(90)]
+    rows.append((90, rows[40][1] + " one more"))
+    table = spark.createDataFrame(rows, "id long, text string")
+    similarity = near_duplicates.Similarity()
+    signed = near_duplicates._signatures(table, similarity.words, *similarity.bands()).select("id", "bands")
+    largest = {}
+    for crowd in (3, 4096):
+        monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", crowd)
+        found = {r.id: r.root for r in near_duplicates.candidate_groups(table, signed, similarity).collect()}
+        largest[crowd] = max(Counter(found.values()).values())
+        assert found[40] == found[90]
+    assert 2 * largest[3] < largest[4096]
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 3)
+    classes = near_duplicates.similar_documents(table.withColumnRenamed("id", "doc_id")).where("n_links > 0").collect()
+    assert {tuple(r) for r in classes} == {(40, 40, 1), (90, 40, 1)}
+
+
 @pytest.mark.parametrize("bucket", [200, 8_000_000])
 def test_repeated_passages_equal_a_scan_in_order(docs, empty, monkeypatch, bucket):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket)
