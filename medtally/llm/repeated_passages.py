@@ -36,6 +36,9 @@ GROUP = 4
 BUCKET_BYTES = 8_000_000
 #: Bytes of text whose stretches a task packs together.
 PACK_BYTES = 16_000_000
+#: Bytes of packed stretches that leave a task at a time, and stretches whose words are looked at together.
+_SENT_BYTES = 1_000_000
+_LOOKED_AT = 4096
 #: Counters for word groups, and the share of all groups from which one is frequent.
 _CELLS = 1 << 16
 _FREQUENT = 1 / 4096
@@ -63,6 +66,8 @@ def frequent_groups(docs: DataFrame) -> tuple[np.ndarray, int]:
         often = np.flatnonzero(cells > cells.sum() * _FREQUENT / 2)
         found = {"cell": [*often.tolist(), -1, -2], "n": [*cells[often].tolist(), int(cells.sum()), size]}
         yield pa.RecordBatch.from_pydict(found, pa.schema([("cell", pa.int32()), ("n", pa.int64())]))
+        known.clear()
+        release_memory()
 
     counts = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     counts = staged(counts, "word-groups")
@@ -97,8 +102,8 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[first, :2], np.add.reduceat(spans[:, 2], first)])
 
 
-def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.ndarray, window: int, buckets: int) -> pa.RecordBatch:
-    """One compressed table of stretches for each bucket.
+def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.ndarray, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """One compressed table of stretches for each bucket, a few at a time.
 
     Of equal stretches only the first travels; the others are known to be repeated
     and travel as spans without words.  ``texts`` is used up.
@@ -131,36 +136,44 @@ def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.n
     bucket = key % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets)))
-    packs = []
+    sent = lambda packs: pa.RecordBatch.from_arrays([pa.array([x for x, _ in packs], pa.int64()), pa.array([x for _, x in packs], pa.binary())], names=["bucket", "pack"])
+    packs, size = [], 0
     for rows in np.split(order, edges[1:]) if len(order) else []:
         sink = pa.BufferOutputStream()
         part = [key[rows], places[rows, 0], places[rows, 1], windows[rows], [lines[i][a:b] for i, a, b in found[rows].tolist()]]
         with pa.ipc.new_stream(sink, _STRETCH, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(pa.table(part, schema=_STRETCH))
-        packs.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges].astype(np.int64)), pa.array(packs, pa.binary())], names=["bucket", "pack"])
+        packs.append((int(bucket[rows[0]]), sink.getvalue().to_pybytes()))
+        size += len(packs[-1][1])
+        if size >= _SENT_BYTES:
+            yield sent(packs)
+            packs, size = [], 0
+    yield sent(packs)
 
 
 def _repeated_in_bucket(packed: pa.Table, window: int) -> pa.Table:
     """Spans of windows in one bucket whose words start earlier as well."""
     table = pa.concat_tables(pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in packed["pack"])
     key, number, start, windows = (table[name].to_numpy() for name in ("key", "id", "start", "windows"))
-    known = pa.compute.equal(pa.compute.binary_length(table["words"]), 0).to_numpy()
+    stretch = table["words"].combine_chunks()
+    del table
+    known = pa.compute.equal(pa.compute.binary_length(stretch), 0).to_numpy(zero_copy_only=False)
     spans = [np.column_stack([number[known], start[known], windows[known]])]
     order = np.lexsort([start, number, key])
     order = order[~known[order]]
     same = key[order][1:] == key[order][:-1]
     met = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(order) else np.zeros(0, bool)
     order = order[met]  # a minimiser that came once has no window twice
-    found, last, seen = [], None, {}
-    for i, text in zip(order.tolist(), table["words"].take(order).to_pylist(), strict=True):
-        if key[i] != last:
-            last, seen = key[i], {}
-        words, document, place = text.split(), int(number[i]), int(start[i])
-        for j in range(int(windows[i])):
-            at = (document, place + j)
-            if seen.setdefault(b" ".join(words[j : j + window]), at) != at:
-                found.append((*at, 1))
+    found, last, seen = array("q"), None, {}
+    for part in np.split(order, range(_LOOKED_AT, len(order), _LOOKED_AT)):  # all words at once would take several times the memory
+        for i, text in zip(part.tolist(), stretch.take(pa.array(part)).to_pylist(), strict=True):
+            if key[i] != last:
+                last, seen = key[i], {}
+            words, document, place = text.split(), int(number[i]), int(start[i])
+            for j in range(int(windows[i])):
+                at = (document, place + j)
+                if seen.setdefault(b" ".join(words[j : j + window]), at) != at:
+                    found.extend((*at, 1))
     spans.append(np.array(found, np.int64).reshape(-1, 3))
     columns = _merged(np.concatenate(spans).astype(np.int64)).T
     return pa.table({"id": columns[0], "start": columns[1], "windows": columns[2].astype(np.int32)})
@@ -186,15 +199,20 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     texts.append((number, _mark(words), text))  # lists of words would take ten times the memory
                     size += len(text)
                 if size >= PACK_BYTES:
-                    yield _pack(texts, known, frequent, window, buckets)
+                    yield from _pack(texts, known, frequent, window, buckets)
                     size = 0
         if texts:
-            yield _pack(texts, known, frequent, window, buckets)
+            yield from _pack(texts, known, frequent, window, buckets)
         known.clear()
         release_memory()
 
+    def repeated(table: pa.Table) -> pa.Table:
+        spans = _repeated_in_bucket(table, window)
+        release_memory()
+        return spans
+
     packs = docs.where("id is not null and text is not null").select("id", "text").mapInArrow(pack, "bucket long, pack binary")
-    return packs.groupBy("bucket").applyInArrow(lambda table: _repeated_in_bucket(table, window), _SPANS)
+    return packs.groupBy("bucket").applyInArrow(repeated, _SPANS)
 
 
 def cut_words(text: bytes, over: np.ndarray) -> bytes:
@@ -244,6 +262,7 @@ def without_repeated_passages(
             else:
                 kept = b" ".join(compress(words, (~over).tolist()))
             rows.append((len(words), int(over.sum()), kept.decode("utf-8", "surrogatepass")))
+        release_memory()
         return pd.DataFrame(rows, columns=["n_words", "n_removed", kept_name])
 
     return joined.withColumn("__kept", keep(text, "__spans")).select(*[c for c in docs.columns], "__kept.*")

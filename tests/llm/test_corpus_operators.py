@@ -25,6 +25,7 @@ from medtally.llm import (
     sharding,
     vector_search,
 )
+from medtally.llm.words import WordHashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, root string"
 WORDS = ["alpha", "beta", "gamma", "delta", "omega", "über", "naïve", "日本", "x", "stone", "river", "cloud"]
@@ -200,6 +201,17 @@ def test_repeated_passages_equal_a_scan_in_order(docs, empty, monkeypatch, bucke
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_packed_stretches_leave_a_task_in_small_pieces(monkeypatch):
+    draw = random.Random(5)
+    texts = [(i, 0, " ".join(draw.choices("abcdefghijklmnop", k=400)).encode()) for i in range(50)]
+    pack = lambda: repeated_passages._pack(list(texts), WordHashes(), np.zeros(1 << 16, bool), 20, 16)
+    whole = [row for batch in pack() for row in batch.to_pylist()]
+    monkeypatch.setattr(repeated_passages, "_SENT_BYTES", 1)
+    pieces = list(pack())
+    assert [row for piece in pieces for row in piece.to_pylist()] == whole and len(whole) == 16
+    assert max(piece.num_rows for piece in pieces) == 1
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [draw.integers(-300, 300, 6).tolist() for _ in range(80)] + [[5] * 6] * 8
