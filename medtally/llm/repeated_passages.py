@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import compress
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtally.llm.storage import release_memory, staged
-from medtally.llm.words import WordHashes, sequence_hashes, split_words
+from medtally.llm.words import WordHashes, sequence_hashes, split_words, word_begins
 
 WINDOW = 20
 #: Words of a minimiser.
@@ -39,6 +40,8 @@ PACK_BYTES = 16_000_000
 #: Bytes of packed stretches that leave a task at a time, and stretches whose words are looked at together.
 _SENT_BYTES = 1_000_000
 _LOOKED_AT = 4096
+#: Bytes of short texts whose words are hashed together.
+_HASHED_BYTES = 250_000
 #: Counters for word groups, and the share of all groups from which one is frequent.
 _CELLS = 1 << 16
 _FREQUENT = 1 / 4096
@@ -48,6 +51,36 @@ _WORD = re.compile(rb"[^ \t\n\r\v\f]+")
 _SPANS = "id long, start long, windows int"
 
 
+class _Joined(NamedTuple):
+    """Texts of one line each, joined by spaces: where words begin, and the number of words up to each text's end."""
+
+    texts: list[tuple]
+    line: bytes
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+def _joined(texts: Iterable[tuple]) -> Iterator[_Joined]:
+    """Join short texts, the last item of each tuple, since working on each alone would cost more than its words."""
+    some, size = [], 0
+    for text in chain(texts, [None]):
+        if text is not None:
+            some.append(text)
+            size += len(text[-1]) + 1
+        if some and (text is None or size >= _HASHED_BYTES):
+            line = b" ".join([x[-1] for x in some])
+            begins = word_begins(line)
+            yield _Joined([x[:-1] for x in some], line, begins, np.searchsorted(begins, np.cumsum([len(x[-1]) + 1 for x in some])))
+            some, size = [], 0
+
+
+def _within_texts(ends: np.ndarray, length: int) -> np.ndarray:
+    """Which runs of ``length`` consecutive words lie in one text; every text has as many words."""
+    within = np.ones(ends[-1] - length + 1, bool)
+    within[(ends[:-1, None] - np.arange(1, length)).ravel()] = False
+    return within
+
+
 def frequent_groups(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Which counters belong to frequent word groups, and the bytes of all texts.
 
@@ -58,11 +91,20 @@ def frequent_groups(docs: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, cells, size = WordHashes(), np.zeros(_CELLS, np.int64), 0
-        for batch in batches:
-            for text in batch["text"]:
-                words = split_words(text.as_py())
-                size += sum(map(len, words)) + len(words)
-                cells += np.bincount(sequence_hashes(known.of(words), GROUP) % _CELLS, minlength=_CELLS) if len(words) >= WINDOW else 0
+
+        def lines() -> Iterator[tuple[bytes]]:
+            nonlocal size
+            for text in (text for batch in batches for text in batch["text"] if text.is_valid):
+                words = text.as_buffer().to_pybytes().split()
+                line = b" ".join(words)
+                size += len(line) + 1 if words else 0
+                if len(words) >= WINDOW:
+                    yield (line,)
+
+        for joined in _joined(lines()):
+            groups = sequence_hashes(known.of_line(joined.line, joined.begins), GROUP)
+            whole = _within_texts(joined.ends, GROUP)
+            cells += np.bincount((groups[whole] & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS)
         often = np.flatnonzero(cells > cells.sum() * _FREQUENT / 2)
         found = {"cell": [*often.tolist(), -1, -2], "n": [*cells[often].tolist(), int(cells.sum()), size]}
         yield pa.RecordBatch.from_pydict(found, pa.schema([("cell", pa.int32()), ("n", pa.int64())]))
@@ -78,18 +120,20 @@ def frequent_groups(docs: DataFrame) -> tuple[np.ndarray, int]:
     return frequent, totals.get(-2, 0)
 
 
-def stretches(hashes: np.ndarray, frequent: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, first window and number of windows of each stretch of a text."""
+def stretches(hashes: np.ndarray, ends: np.ndarray, frequent: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser, first window and number of windows of each stretch of the texts that end before the words ``ends``."""
     groups = sequence_hashes(hashes, GROUP)
     high = np.uint64(0xFFFFFFFF00000000)
-    rank = np.where(frequent[groups % _CELLS], high, (groups >> np.uint64(1)) & high) | np.arange(len(groups), dtype=np.uint64)
+    rank = np.where(frequent[groups & np.uint64(_CELLS - 1)], high, (groups >> np.uint64(1)) & high) | np.arange(len(groups), dtype=np.uint64)
     least, width, wanted = rank, 1, window - GROUP + 1
     while width < wanted:  # the smallest rank, leftmost first, among ever more places
         step = min(width, wanted - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    place = np.where(_within_texts(ends, window), (least & np.uint64(0xFFFFFFFF)).astype(np.int64), -1)
     start = np.flatnonzero(np.diff(place, prepend=-1))
-    return groups[place[start]], start, np.diff(start, append=len(place))
+    many = np.diff(start, append=len(place))
+    inside = place[start] >= 0
+    return groups[place[start[inside]]], start[inside], many[inside]
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
@@ -102,6 +146,16 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[first, :2], np.add.reduceat(spans[:, 2], first)])
 
 
+def _first_equal(digests: np.ndarray) -> np.ndarray:
+    """The first row with the same two numbers, for each row."""
+    order = np.lexsort(digests.T)
+    opens = np.ones(len(order), bool)
+    opens[1:] = (digests[order[1:]] != digests[order[:-1]]).any(axis=1)
+    first = np.empty_like(order)
+    first[order] = order[np.flatnonzero(opens)][np.cumsum(opens) - 1]
+    return first
+
+
 def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.ndarray, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One compressed table of stretches for each bucket, a few at a time.
 
@@ -109,30 +163,26 @@ def _pack(texts: list[tuple[int, int, bytes]], known: WordHashes, frequent: np.n
     and travel as spans without words.  ``texts`` is used up.
     """
     texts.sort(key=lambda x: x[:2], reverse=True)
-    seen: dict[int, int] = {}
-    keys, at, counts, found, repeated, lines = array("Q"), array("q"), array("q"), array("q"), array("q"), []
-    while texts:  # stretches stay places in their texts until their bucket is written
-        number, mark, text = texts.pop()
-        words = text.split()
-        lines.append(line := b" ".join(words))
-        begins = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
-        key, start, n = stretches(known.of(words), frequent, window)
-        columns = (key, start, n, begins[start], begins[start + n + window - 1] - 1)
-        for k, i, many, a, b in zip(*(column.tolist() for column in columns), strict=True):
-            place = seen.setdefault(xxhash.xxh3_128_intdigest(line[a:b]), len(keys))
-            if place == len(keys):
-                keys.append(k)
-                at.extend((number, mark + i))
-                counts.append(many)
-                found.extend((len(lines) - 1, a, b))
-            elif (at[2 * place], at[2 * place + 1]) != (number, mark + i):
-                repeated.extend((number, mark + i, many))
-    seen.clear()
-    spans = _merged(np.array(repeated, np.int64).reshape(-1, 3))
-    places = np.concatenate([np.array(at, np.int64).reshape(-1, 2), spans[:, :2]])
-    windows = np.concatenate([np.array(counts, np.int64), spans[:, 2]]).astype(np.int32)
-    key = np.concatenate([np.array(keys, np.uint64), (spans[:, 0] % buckets).astype(np.uint64)])
-    found = np.concatenate([np.array(found, np.int64).reshape(-1, 3), np.zeros((len(spans), 3), np.int64)])
+    lines, parts = [], [np.empty((0, 9), np.int64)]
+    for joined in _joined(texts.pop() for _ in range(len(texts))):  # stretches stay places in their texts until their bucket is written
+        key, start, n = stretches(known.of_line(joined.line, joined.begins), joined.ends, frequent, window)
+        text = np.searchsorted(joined.ends, start, side="right")
+        number, mark = np.array(joined.texts, np.int64)[text].T
+        place = mark + start - np.concatenate([[0], joined.ends])[text]
+        a, b = joined.begins[start], joined.begins[start + n + window - 1] - 1
+        digests = b"".join([xxhash.xxh3_128_digest(joined.line[i:j]) for i, j in zip(a.tolist(), b.tolist(), strict=True)])
+        parts.append(np.column_stack([number, place, n, key.view(np.int64), np.full(len(n), len(lines)), a, b, np.frombuffer(digests, np.int64).reshape(-1, 2)]))
+        lines.append(joined.line)
+    rows = np.concatenate(parts)
+    del parts
+    first = _first_equal(rows[:, 7:])
+    new = first == np.arange(len(rows))
+    spans = _merged(rows[(rows[:, :2] != rows[first, :2]).any(axis=1), :3])  # a text that came twice does not repeat itself
+    rows = rows[new, :7]
+    places = np.concatenate([rows[:, :2], spans[:, :2]])
+    windows = np.concatenate([rows[:, 2], spans[:, 2]]).astype(np.int32)
+    key = np.concatenate([rows[:, 3].view(np.uint64), (spans[:, 0] % buckets).astype(np.uint64)])
+    found = np.concatenate([rows[:, 4:], np.zeros((len(spans), 3), np.int64)])
     bucket = key % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(buckets)))
@@ -179,9 +229,9 @@ def _repeated_in_bucket(packed: pa.Table, window: int) -> pa.Table:
     return pa.table({"id": columns[0], "start": columns[1], "windows": columns[2].astype(np.int32)})
 
 
-def _mark(words: list[bytes]) -> int:
+def _mark(line: bytes) -> int:
     """Tells different texts under one id apart; added to the places of words."""
-    return (xxhash.xxh3_64_intdigest(b" ".join(words)) & 0x3FFFFFFF) << 32
+    return (xxhash.xxh3_64_intdigest(line) & 0x3FFFFFFF) << 32
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -193,11 +243,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known, texts, size = WordHashes(), [], 0
         for batch in batches:
             for number, value in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                text = value.as_buffer().to_pybytes()
-                words = text.split()
+                words = value.as_buffer().to_pybytes().split()
                 if len(words) >= window:
-                    texts.append((number, _mark(words), text))  # lists of words would take ten times the memory
-                    size += len(text)
+                    line = b" ".join(words)
+                    texts.append((number, _mark(line), line))  # lists of words would take ten times the memory
+                    size += len(line)
                 if size >= PACK_BYTES:
                     yield from _pack(texts, known, frequent, window, buckets)
                     size = 0
@@ -250,7 +300,7 @@ def without_repeated_passages(
             words = split_words(value)
             over = np.zeros(len(words), bool)
             if found is not None and len(found):
-                mark, covered = _mark(words), np.zeros(len(words) + 1, np.int64)
+                mark, covered = _mark(b" ".join(words)), np.zeros(len(words) + 1, np.int64)
                 for span in found:
                     start = span["start"] - mark
                     if 0 <= start < len(words):

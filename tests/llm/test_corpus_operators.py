@@ -25,7 +25,7 @@ from medtally.llm import (
     sharding,
     vector_search,
 )
-from medtally.llm.words import WordHashes
+from medtally.llm.words import WordHashes, word_begins
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, root string"
 WORDS = ["alpha", "beta", "gamma", "delta", "omega", "über", "naïve", "日本", "x", "stone", "river", "cloud"]
@@ -212,6 +212,25 @@ def test_packed_stretches_leave_a_task_in_small_pieces(monkeypatch):
     assert max(piece.num_rows for piece in pieces) == 1
 
 
+def test_words_of_many_texts_are_hashed_at_once():
+    draw = random.Random(6)  # the words are made up for the test, as is the NUL character in one
+    texts = [(i, 0, " ".join(draw.choices(["a", "b\0", "b", "c" * 8, "c" * 9, "ü" * 32], k=30)).encode()) for i in range(50)]
+    known = WordHashes()
+    assert sum(batch.num_rows for batch in repeated_passages._pack(texts, known, np.zeros(1 << 16, bool), 20, 4)) == 4
+    assert not known  # no word was looked up by itself
+
+
+def test_hash_of_a_word_in_a_line_depends_on_that_word_alone():
+    # made up for the test: words of all lengths, and some with NUL characters
+    listed = [(letter * n).encode() for letter in "xyü" for n in range(1, 150)] + [b"x\0", b"\0", b"\0\0"]
+    hashes = {}
+    for order in (listed, listed[::-1], listed[1::2] + listed[::2]):
+        line = b" ".join(order)
+        for word, value in zip(order, WordHashes().of_line(line, word_begins(line)).tolist(), strict=True):
+            assert hashes.setdefault(word, value) == value
+    assert len(set(hashes.values())) == len(listed)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [draw.integers(-300, 300, 6).tolist() for _ in range(80)] + [[5] * 6] * 8
